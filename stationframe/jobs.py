@@ -152,3 +152,123 @@ def semantics_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = load_feeds(spark, data_dir, DAILY_FEEDS)
     return feat.semantics_diff(feat.feature_table(feeds, semantics=CORRECTED),
                                feat.feature_table(feeds, semantics=LITERAL))
+
+
+# Data quality -----------------------------------------------------------------
+
+def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    from .plans import quality, twin
+    feeds = load_feeds(spark, data_dir, (*DAILY_FEEDS, "twin_humidity"))
+    feeds["twin_humidity"] = twin.workbook_readings(feeds["twin_humidity"])
+    return {f: quality.missing_profile(df, f, quality.CHECKED_COLUMNS[f]) for f, df in feeds.items()}
+
+
+def feed_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.feed_row_counts(_profiles(spark, data_dir))
+
+
+def feed_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.feed_null_counts(_profiles(spark, data_dir))
+
+
+def value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.value_rejects(load_feeds(spark, data_dir, DAILY_FEEDS))
+
+
+def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.date_rejects(load_feeds(spark, data_dir, DAILY_FEEDS))
+
+
+def duplicate_station_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.duplicate_station_days(load_feeds(spark, data_dir, ("rain_log", "temp_log")))
+
+
+def date_format_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.date_format_detection(load_feeds(spark, data_dir, ("temp_log", "wind_log")))
+
+
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.calendar_coverage(quality.feed_days(load_feeds(spark, data_dir, DAILY_FEEDS)))
+
+
+def calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.calendar_gaps(quality.feed_days(load_feeds(spark, data_dir, DAILY_FEEDS)))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.late_arrival_report(load_feeds(spark, data_dir, ("humidity_log", "wind_log", "phenomena_log")))
+
+
+def rain_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.class_balance(rain.rain_daily(load_feed(spark, data_dir, "rain_log")), "rainy")
+
+
+def thunder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from pyspark.sql import functions as F
+    from .plans import quality
+    s = quality.flag_summary(thunder.thunder_daily(load_feed(spark, data_dir, "phenomena_log")), "thunder")
+    return s.select("station_id", "days", F.col("flagged").alias("thunder_days"),
+                    F.col("unflagged").alias("quiet_days"), F.col("pct").alias("pct_thunder"))
+
+
+def feed_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    from .plans import quality
+    return quality.first_days(rain.rain_daily(load_feed(spark, data_dir, "rain_log")), n)
+
+
+def wind_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.wind_variant_diff(load_feed(spark, data_dir, "wind_log"))
+
+
+def thunder_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import quality
+    return quality.thunder_variant_diff(load_feed(spark, data_dir, "phenomena_log"))
+
+
+# Two-observatory humidity workbooks ---------------------------------------------
+
+DEFAULT_OWNER = "stationframe"
+DEFAULT_RUN_DATE = __import__("datetime").date(2025, 1, 1)
+
+
+def workbook_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import twin
+    return twin.workbook_readings(load_feed(spark, data_dir, "twin_humidity"))
+
+
+def humid_days(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    from .plans import twin
+    return twin.humid_days(workbook_readings(spark, data_dir), owner, run_date)
+
+
+def humid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import twin
+    return twin.humid_summary(humid_days(spark, data_dir))
+
+
+def humidity_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import twin
+    return twin.humidity_disagreements(humid_days(spark, data_dir))
+
+
+def humidity_agreement_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+    from .plans import twin
+    return twin.agreement_report(humid_days(spark, data_dir, run_date=run_date), run_date)
+
+
+# Cuts published for banding later days -------------------------------------------
+
+def temperature_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.bands import range_cuts
+    return range_cuts(temp.temperature_features(load_feed(spark, data_dir, "temp_log")), "tmean", ["station_id"])
