@@ -272,3 +272,51 @@ def humidity_agreement_report(spark: SparkSession, data_dir: str, run_date=DEFAU
 def temperature_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     from .operators.bands import range_cuts
     return range_cuts(temp.temperature_features(load_feed(spark, data_dir, "temp_log")), "tmean", ["station_id"])
+
+
+# Streams ----------------------------------------------------------------------
+
+def humidity_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming.daily import humidity_stream
+    return humidity_stream(spark, data_dir)
+
+
+def thunder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming.daily import thunder_stream as run
+    return run(spark, data_dir)
+
+
+def wind_sector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming.daily import wind_stream
+    return wind_stream(spark, data_dir)
+
+
+def rain_tomorrow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .streaming.rain import rain_tomorrow_stream as run
+    return run(spark, data_dir)
+
+
+# Incremental maintenance, merges and fills ------------------------------------
+
+def daily_rollups_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .session import new_run_dir
+    from .streaming.incremental import daily_rollups_incremental as run
+    return run(spark, data_dir, new_run_dir(spark, "daily_rollups"))
+
+
+def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .session import new_run_dir
+    from .streaming.merge import feature_table_merge as run
+    return run(spark, data_dir, new_run_dir(spark, "feature_table"))
+
+
+def temperature_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .operators.impute import line_fill
+    readings = temp.temperature_readings(load_feed(spark, data_dir, "temp_log"))
+    return line_fill(readings, "tmax", "tmin", ["station_id"]) \
+        .select("station_id", "day", "tmax", "tmin", "tmax_filled", "tmin_filled")
+
+
+def phenomena_dates_guessed(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans.guessing import phenomena_dates_guessed as run
+    return run(load_feed(spark, data_dir, "phenomena_log"))
