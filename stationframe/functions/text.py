@@ -26,9 +26,14 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# White space stripped around readings: space, tab, line feed, carriage
+# return, form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing white space of any kind (tabs included)."""
-    return F.regexp_replace(col_of(c), r"^\s+|\s+$", "")
+    return F.trim(col_of(c), F.lit(WHITE_SPACE))
 
 
 def is_missing(c: Column | str) -> Column:

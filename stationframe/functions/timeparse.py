@@ -1,15 +1,14 @@
 """Reading the day and time texts of station feeds.
 
-Every spelling is a regular expression with a group per calendar field.  A
-text is readable in a spelling when the whole text matches it *and* the
-fields name a real date and time; the value is then built with
-``try_make_timestamp_ntz`` so no time zone is involved and impossible dates
-(31/4, 29/2 of a common year, hour 24) read as null instead of failing.
+A text is readable in a spelling when the whole text matches the
+spelling's regular expression *and* its fields name a real date and time.
+Impossible dates (31/4, 29/2 of a common year) and times (hour 24) read as
+null instead of failing the job, and no time zone is involved.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,85 +19,73 @@ _D = r"([0-9]{1,2})"
 _Y = r"([0-9]{4})"
 
 
+def _field(text: Column, sep: str, n: int) -> Column:
+    """The n-th ``sep``-separated field of ``text`` (1-based), by plain substring search."""
+    return F.substring_index(F.substring_index(text, sep, n), sep, -1)
+
+
 @dataclass(frozen=True)
 class Spelling:
-    """A day-first (or ISO) date and time spelling.
+    """A date spelling, optionally followed by a space and H:mm or H:mm:ss.
 
-    ``groups`` maps each calendar field (y, M, d, H, m, s) to the number of
-    its capturing group in ``pattern``; missing time fields are zero.
+    ``pattern`` is the regular expression the whole text must match.  The
+    fields are then cut out with plain substring search (no further regular
+    expressions) and combined with ``try_make_timestamp_ntz``, which gives
+    null for impossible dates and times and never involves a time zone.
     """
 
     name: str
     pattern: str
-    groups: dict = field(default_factory=dict)
+    sep: str = "/"
+    year_first: bool = False
 
     def matches(self, c: Column | str) -> Column:
         return col_of(c).rlike(self.pattern)
 
-    def _field(self, c: Column, key: str) -> Column:
-        idx = self.groups.get(key)
-        if idx is None:
-            return F.lit(0)
-        raw = F.regexp_extract(c, self.pattern, idx)
-        value = F.nullif(raw, F.lit("")).try_cast("int")
-        return value if key in ("y", "M", "d") else F.coalesce(value, F.lit(0))
-
     def parse(self, c: Column | str) -> Column:
         """The text as a zone-less timestamp, or null when it is not readable."""
         c = col_of(c)
-        ts = F.call_function(
-            "try_make_timestamp_ntz",
-            self._field(c, "y"),
-            self._field(c, "M"),
-            self._field(c, "d"),
-            self._field(c, "H"),
-            self._field(c, "m"),
-            self._field(c, "s"),
-        )
-        return F.when(self.matches(c), ts)
+        date = F.substring_index(c, " ", 1)
+        a, month, b = (_field(date, self.sep, i).try_cast("int") for i in (1, 2, 3))
+        year, day = (a, b) if self.year_first else (b, a)
+        timed = F.instr(c, " ") > 0
+        clock = F.substring_index(c, " ", -1)
+        colons = F.length(clock) - F.length(F.replace(clock, F.lit(":"), F.lit("")))
+        hour = F.when(timed, _field(clock, ":", 1).try_cast("int")).otherwise(F.lit(0))
+        minute = F.when(timed, _field(clock, ":", 2).try_cast("int")).otherwise(F.lit(0))
+        sec = F.when(timed & (colons == 2), _field(clock, ":", 3).try_cast("int")).otherwise(F.lit(0))
+        ts = F.call_function("try_make_timestamp_ntz", year, month, day, hour, minute, sec)
+        return F.when(self.matches(c) & (sec < 60), ts)
 
 
 # d/M/yyyy: the daily feeds (rain gauges, temperature sheets).
-DAY_SLASH = Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$", {"d": 1, "M": 2, "y": 3})
+DAY_SLASH = Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$")
 
 # d/M/yyyy H:mm: sub-daily readings as the feature jobs read them.
-MINUTE_SLASH = Spelling(
-    "d/M/yyyy H:mm",
-    rf"^{_D}/{_D}/{_Y} {_D}:{_D}$",
-    {"d": 1, "M": 2, "y": 3, "H": 4, "m": 5},
-)
+MINUTE_SLASH = Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_D}$")
 
 # d/M/yyyy with an optional H:mm: the wind script's day-first reading.
-DAY_OPTIONAL_MINUTE = Spelling(
-    "d/M/yyyy[ H:mm]",
-    rf"^{_D}/{_D}/{_Y}(?: {_D}:{_D})?$",
-    {"d": 1, "M": 2, "y": 3, "H": 4, "m": 5},
-)
+DAY_OPTIONAL_MINUTE = Spelling("d/M/yyyy[ H:mm]", rf"^{_D}/{_D}/{_Y}(?: {_D}:{_D})?$")
 
 # Present-weather reports mix spellings: day first with '/' or '-' and an
 # optional H:mm or H:mm:ss, or ISO yyyy-MM-dd with an optional time.
-DAY_FIRST_MIXED = Spelling(
-    "d/M/yyyy|d-M-yyyy[ H:mm[:ss]]",
-    rf"^{_D}([/-]){_D}\2{_Y}(?: {_D}:{_D}(?::{_D})?)?$",
-    {"d": 1, "M": 3, "y": 4, "H": 5, "m": 6, "s": 7},
-)
-ISO_MIXED = Spelling(
-    "yyyy-MM-dd[ HH:mm[:ss]]",
-    rf"^{_Y}-{_D}-{_D}(?: {_D}:{_D}(?::{_D})?)?$",
-    {"y": 1, "M": 2, "d": 3, "H": 4, "m": 5, "s": 6},
+_CLOCK = rf"(?: {_D}:{_D}(?::{_D})?)?"
+PHENOMENA_SPELLINGS = (
+    Spelling("d/M/yyyy[ H:mm[:ss]]", rf"^{_D}/{_D}/{_Y}{_CLOCK}$"),
+    Spelling("d-M-yyyy[ H:mm[:ss]]", rf"^{_D}-{_D}-{_Y}{_CLOCK}$", sep="-"),
+    Spelling("yyyy-MM-dd[ HH:mm[:ss]]", rf"^{_Y}-{_D}-{_D}{_CLOCK}$", sep="-", year_first=True),
 )
-PHENOMENA_SPELLINGS = (DAY_FIRST_MIXED, ISO_MIXED)
 
 # Candidates for inferring a column's single spelling, in order of preference
 # (day, month and hour take 1-2 digits, minutes exactly 2, years 4).
 _MM = r"([0-9]{2})"
 FORMAT_CANDIDATES = (
-    Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$", {"d": 1, "M": 2, "y": 3}),
-    Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_MM}$", {"d": 1, "M": 2, "y": 3, "H": 4, "m": 5}),
-    Spelling("d-M-yyyy", rf"^{_D}-{_D}-{_Y}$", {"d": 1, "M": 2, "y": 3}),
-    Spelling("d-M-yyyy H:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_MM}$", {"d": 1, "M": 2, "y": 3, "H": 4, "m": 5}),
-    Spelling("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", {"y": 1, "M": 2, "d": 3}),
-    Spelling("yyyy-M-d H:mm", rf"^{_Y}-{_D}-{_D} {_D}:{_MM}$", {"y": 1, "M": 2, "d": 3, "H": 4, "m": 5}),
+    Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$"),
+    Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_MM}$"),
+    Spelling("d-M-yyyy", rf"^{_D}-{_D}-{_Y}$", sep="-"),
+    Spelling("d-M-yyyy H:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_MM}$", sep="-"),
+    Spelling("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", sep="-", year_first=True),
+    Spelling("yyyy-M-d H:mm", rf"^{_Y}-{_D}-{_D} {_D}:{_MM}$", sep="-", year_first=True),
 )
 
 

@@ -16,21 +16,25 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
                      day: str = "day") -> DataFrame:
     """One row per ``(keys, day)``; repeated deliveries of equal values count once.
 
-    Values are compared null-safely as a tuple.  A key holding two different
-    tuples makes the job fail with the feed's name, station and day: the
-    daily jobs must never pick one reading silently.
+    Values are compared null-safely.  A key holding two different readings
+    makes the job fail with the feed's name, station and day: the daily jobs
+    must never pick one reading silently.  The check uses min, max and
+    counts per value, which Spark aggregates with a hash map map-side, and
+    it is attached to the day column so that no projection can prune it.
     """
-    tup = F.struct(*[F.col(v) for v in values])
-    grouped = df.groupBy(*keys, day).agg(F.min(tup).alias("_lo"), F.max(tup).alias("_hi"))
+    aggs = [F.count(F.lit(1)).alias("_rows")]
+    for v in values:
+        aggs += [F.min(v).alias(f"_min_{v}"), F.max(v).alias(f"_max_{v}"), F.count(v).alias(f"_n_{v}")]
+    grouped = df.groupBy(*keys, day).agg(*aggs)
+    conflict = F.lit(False)
+    for v in values:
+        mixed_nulls = (F.col(f"_n_{v}") > 0) & (F.col(f"_n_{v}") < F.col("_rows"))
+        conflict = conflict | (F.col(f"_min_{v}") != F.col(f"_max_{v}")) | mixed_nulls
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keys + [day]])
-    checked = grouped.withColumn(
-        "_lo",
-        F.when(
-            ~F.col("_lo").eqNullSafe(F.col("_hi")),
-            F.raise_error(F.concat(F.lit(f"feed '{feed}': conflicting readings for "), where)),
-        ).otherwise(F.col("_lo")),
-    )
-    return checked.select(*keys, day, *[F.col("_lo")[v].alias(v) for v in values])
+    checked_day = F.when(
+        conflict, F.raise_error(F.concat(F.lit(f"feed '{feed}': conflicting readings for "), where))
+    ).otherwise(F.col(day))
+    return grouped.select(*keys, checked_day.cast("date").alias(day), *[F.col(f"_min_{v}").alias(v) for v in values])
 
 
 def station_means(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
@@ -58,3 +62,16 @@ def fill_with_station_mean(df: DataFrame, keys: list[str], cols: list[str]) -> D
     for c in cols:
         filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
     return filled.drop(*[f"_mean_{c}" for c in cols])
+
+
+def per_day(rows: DataFrame, keys: list[str], aggs: list, day: str = "day") -> DataFrame:
+    """``groupBy(*keys, day).agg(*aggs)`` over rows whose day may be null.
+
+    Rows whose time text could not be read have a null day; their group is
+    dropped after the aggregation by a count of days.  Filtering the rows
+    first would make the optimizer copy the whole time parse into the scan's
+    filter and evaluate it twice per row; a filter on an aggregate cannot be
+    pushed down, so each text is parsed once.
+    """
+    grouped = rows.groupBy(*keys, day).agg(*aggs, F.count(day).alias("_dated"))
+    return grouped.where(F.col("_dated") > 0).drop("_dated")

@@ -10,11 +10,18 @@ def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str
     """``out`` is ``flag`` of the same station on ``day + 1``.
 
     Days whose next calendar day is absent (gaps, each station's last day)
-    are dropped.  Expressed as an equi-join on (station, day + 1), so it
-    shuffles by station-day and never gathers a station in one task.
+    are dropped.  Every daily row is offered twice, as itself and as the
+    "next day" of ``day - 1``, and one aggregation on (station, day) pairs
+    them up: a single shuffle on the station-day, no station gathered in one
+    task, and the daily table computed once for both roles.
     """
-    nxt = df.select(*keys, F.date_sub(F.col(day), 1).alias(day), F.col(flag).alias(out))
-    return df.join(nxt, [*keys, day], "inner")
+    carried = [c for c in df.columns if c not in (*keys, day)]
+    own = df.select(*keys, day, *carried, F.lit(None).cast(df.schema[flag].dataType).alias("_next"))
+    nxt = df.select(*keys, F.date_sub(F.col(day), 1).alias(day),
+                    *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in carried], F.col(flag).alias("_next"))
+    both = own.unionByName(nxt).groupBy(*keys, day).agg(
+        *[F.max(c).alias(c) for c in carried], F.max("_next").alias(out), F.count(F.col(flag)).alias("_own"))
+    return both.where((F.col("_own") > 0) & F.col(out).isNotNull()).select(*keys, day, *carried, out)
 
 
 def next_row_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str = "day") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import to_number
 from ..functions.timeparse import MINUTE_SLASH
 from ..operators.bands import band_by_range, range_cuts
+from ..operators.daily import per_day
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 
 
@@ -17,17 +18,19 @@ def humidity_readings(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     The reading is the trimmed text as a number, else null; values above
     100 are kept as delivered.
     """
+    return humidity_rows(humidity_log, keys).where(F.col("ts").isNotNull())
+
+
+def humidity_rows(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """Every row with its typed time (null when unreadable), day and reading."""
     ts = MINUTE_SLASH.parse("ts_text")
-    return (
-        humidity_log.select(*keys, ts.alias("ts"), to_number("humidity_text").alias("humidity"), "received_at")
-        .where(F.col("ts").isNotNull())
+    return humidity_log.select(*keys, ts.alias("ts"), to_number("humidity_text").alias("humidity"), "received_at") \
         .select(*keys, "ts", F.to_date("ts").alias("day"), "humidity", "received_at")
-    )
 
 
 def humidity_daily(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Mean of each station-day's non-null readings (null when it has none)."""
-    return humidity_readings(humidity_log, keys).groupBy(*keys, "day").agg(F.avg("humidity").alias("humidity"))
+    return per_day(humidity_rows(humidity_log, keys), keys, [F.avg("humidity").alias("humidity")])
 
 
 def humidity_features(humidity_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.text import is_blank, to_number
 from ..functions.timeparse import DAY_SLASH, PHENOMENA_SPELLINGS, parse_any
+from ..operators.daily import per_day
 from .common import CORRECTED, STATION_KEYS, check_semantics
 
 THUNDERSTORM = 17.0
@@ -18,11 +19,15 @@ def phenomena_readings(phenomena_log: DataFrame, keys=STATION_KEYS, spellings=PH
     code is the trimmed code text as a number ('017' and '17.0' are 17);
     thunder is 1 for code 17, else 0.
     """
+    return phenomena_rows(phenomena_log, keys, spellings).where(F.col("ts").isNotNull())
+
+
+def phenomena_rows(phenomena_log: DataFrame, keys=STATION_KEYS, spellings=PHENOMENA_SPELLINGS) -> DataFrame:
+    """Every report with its typed time (null when unreadable), code and flag."""
     ts = parse_any("ts_text", spellings)
     code = to_number("code_text")
     return (
         phenomena_log.select(*keys, ts.alias("ts"), code.alias("code"), "remark", "received_at")
-        .where(F.col("ts").isNotNull())
         .select(*keys, "ts", F.to_date("ts").alias("day"), "code",
                 F.when(F.col("code") == THUNDERSTORM, 1).otherwise(0).cast("int").alias("thunder"),
                 "remark", "received_at")
@@ -36,8 +41,8 @@ def thunder_daily(phenomena_log: DataFrame, keys=STATION_KEYS, semantics: str =
     so timed reports are lost.
     """
     spellings = PHENOMENA_SPELLINGS if check_semantics(semantics) == CORRECTED else (DAY_SLASH,)
-    readings = phenomena_readings(phenomena_log, keys, spellings)
-    return readings.groupBy(*keys, "day").agg(F.max("thunder").alias("thunder"))
+    rows = phenomena_rows(phenomena_log, keys, spellings)
+    return per_day(rows, keys, [F.max("thunder").alias("thunder")])
 
 
 def phenomena_time_quarantine(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:

@@ -14,15 +14,20 @@ from pyspark.sql import functions as F
 from ..functions.labels import compass_sector
 from ..functions.text import is_blank, is_missing, to_number
 from ..functions.timeparse import DAY_OPTIONAL_MINUTE, MINUTE_SLASH
+from ..operators.daily import per_day
 from .common import STATION_KEYS
 
 
 def wind_readings(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """One row per row with a readable d/M/yyyy H:mm time: degrees and sector."""
+    return wind_rows(wind_log, keys).where(F.col("ts").isNotNull())
+
+
+def wind_rows(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """Every row with its typed time (null when unreadable), degrees and sector."""
     ts = MINUTE_SLASH.parse("ts_text")
     return (
         wind_log.select(*keys, ts.alias("ts"), to_number("direction_text").alias("degrees"), "received_at")
-        .where(F.col("ts").isNotNull())
         .select(*keys, "ts", F.to_date("ts").alias("day"), "degrees",
                 compass_sector("degrees").alias("sector"), "received_at")
     )
@@ -34,15 +39,13 @@ def wind_features(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     ``mode`` keeps a small map (at most eight sectors) per group and merges
     partial maps across tasks, so a busy station-day costs no extra shuffle.
     """
-    return wind_readings(wind_log, keys).groupBy(*keys, "day").agg(
-        F.mode("sector", deterministic=True).alias("wind_sector")
-    )
+    return per_day(wind_rows(wind_log, keys), keys, [F.mode("sector", deterministic=True).alias("wind_sector")])
 
 
 def _script_rows(wind_log: DataFrame, keys) -> DataFrame:
     ts = DAY_OPTIONAL_MINUTE.parse("ts_text")
     text = F.when(~is_missing("direction_text"), F.col("direction_text"))
-    return wind_log.select(*keys, F.to_date(ts).alias("day"), text.alias("direction")).where(F.col("day").isNotNull())
+    return wind_log.select(*keys, F.to_date(ts).alias("day"), text.alias("direction"))
 
 
 def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
@@ -51,9 +54,7 @@ def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     Texts compare exactly; ties go to the smallest text in code-point order,
     so '100' beats '90'.
     """
-    days = _script_rows(wind_log, keys).groupBy(*keys, "day").agg(
-        F.mode("direction", deterministic=True).alias("wind_mode")
-    )
+    days = per_day(_script_rows(wind_log, keys), keys, [F.mode("direction", deterministic=True).alias("wind_mode")])
     deg = to_number("wind_mode")
     return days.select(*keys, "day", "wind_mode", deg.alias("wind_deg"), compass_sector(deg).alias("wind_sector"))
 
