@@ -20,7 +20,7 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
     makes the job fail with the feed's name, station and day: the daily jobs
     must never pick one reading silently.  The check uses min, max and
     counts per value, which Spark aggregates with a hash map map-side, and
-    it is attached to the day column so that no projection can prune it.
+    it is a filter, so no projection or count can prune it away.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for v in values:
@@ -31,10 +31,10 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
         mixed_nulls = (F.col(f"_n_{v}") > 0) & (F.col(f"_n_{v}") < F.col("_rows"))
         conflict = conflict | (F.col(f"_min_{v}") != F.col(f"_max_{v}")) | mixed_nulls
     where = F.concat_ws(" ", *[F.concat(F.lit(f"{k}="), F.col(k).cast("string")) for k in keys + [day]])
-    checked_day = F.when(
+    check = F.when(
         conflict, F.raise_error(F.concat(F.lit(f"feed '{feed}': conflicting readings for "), where))
-    ).otherwise(F.col(day))
-    return grouped.select(*keys, checked_day.cast("date").alias(day), *[F.col(f"_min_{v}").alias(v) for v in values])
+    ).otherwise(F.lit(True)).cast("boolean")
+    return grouped.where(check).select(*keys, day, *[F.col(f"_min_{v}").alias(v) for v in values])
 
 
 def station_means(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
