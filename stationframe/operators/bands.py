@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import RANGE_LABELS, range_band, third_cuts
-from .daily import attach
+from .daily import attach, per_station
 
 
 def range_cuts(df: DataFrame, value: str, keys: list[str]) -> DataFrame:
@@ -30,6 +30,9 @@ def band_by_range(df: DataFrame, value: str, out: str, keys: list[str],
     A value on a cut takes the upper band, so a station with one distinct
     value is all 'Alta'.  Null values get ``null_label``.
     """
+    if keys:
+        c1, c2 = third_cuts(per_station(F.min(value), keys), per_station(F.max(value), keys))
+        return df.withColumn(out, range_band(value, c1, c2, labels, null_label))
     cuts = range_cuts(df, value, keys).select(*keys, F.col("low_cut").alias("_c1"), F.col("high_cut").alias("_c2"))
     banded = attach(df, cuts, keys)
     return banded.withColumn(out, range_band(value, "_c1", "_c2", labels, null_label)).drop("_c1", "_c2")

@@ -8,7 +8,7 @@ still ships one partial row per day and task, never its raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,12 +56,28 @@ def attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     return df.join(stats, keys, "left")
 
 
+def per_station(agg: Column, keys: list[str]) -> Column:
+    """``agg`` over the whole station, visible on each of its daily rows.
+
+    Used on daily tables, which hold at most one row per station and day,
+    so a window partition is bounded by the length of the station's record
+    (about 365 rows a year) however skewed the raw feed is.  The daily table
+    is built once and shuffled by station once for all such statistics,
+    where an aggregate joined back would read and reduce the raw feed twice.
+    """
+    return agg.over(Window.partitionBy(*keys))
+
+
 def fill_with_station_mean(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:
-    """Replace nulls in ``cols`` by the station's mean of that column."""
-    filled = attach(df, station_means(df, keys, cols), keys)
-    for c in cols:
-        filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
-    return filled.drop(*[f"_mean_{c}" for c in cols])
+    """Replace nulls in ``cols`` of a daily table by the station's mean of that column."""
+    if not keys:
+        filled = attach(df, station_means(df, keys, cols), keys)
+        for c in cols:
+            filled = filled.withColumn(c, F.coalesce(F.col(c), F.col(f"_mean_{c}")))
+        return filled.drop(*[f"_mean_{c}" for c in cols])
+    return df.select(*[
+        F.coalesce(F.col(c), per_station(F.avg(c), keys)).alias(c) if c in cols else F.col(c) for c in df.columns
+    ])
 
 
 def per_day(rows: DataFrame, keys: list[str], aggs: list, day: str = "day") -> DataFrame:
