@@ -241,6 +241,79 @@ FEATURE_TABLE_LITERAL = feature_table_sql(True)
 TRAINING_SET = _complete(FEATURE_TABLE)
 TRAINING_SET_LITERAL = _complete(FEATURE_TABLE_LITERAL)
 
+
+
+# Reports over the daily tables ----------------------------------------------
+
+RAIN_CLASS_BALANCE = (f"WITH {RAIN_DAILY_CTE} SELECT station_id, rainy, count(*) AS days FROM rain_daily "
+                      "GROUP BY station_id, rainy ORDER BY station_id, days DESC, rainy")
+
+THUNDER_SUMMARY = f"""WITH {thunder_cte(False)}
+SELECT station_id, count(*) AS days, count_if(thunder = 1) AS thunder_days,
+       count(*) - count_if(thunder = 1) AS quiet_days, 100.0 * count_if(thunder = 1) / count(*) AS pct_thunder
+FROM thunder_daily GROUP BY station_id"""
+
+
+def _cuts(ctes: str, table: str, value: str) -> str:
+    return f"""WITH {ctes}
+SELECT station_id, min({value}) AS lo, max({value}) AS hi,
+       min({value}) + (max({value}) - min({value})) / 3 AS low_cut,
+       min({value}) + 2 * (max({value}) - min({value})) / 3 AS high_cut, count({value}) AS days
+FROM {table} WHERE {value} IS NOT NULL GROUP BY station_id"""
+
+
+TEMPERATURE_CUTS = _cuts(temperature_cte(True, "NULL"), "temperature_features", "tmean")
+HUMIDITY_CUTS = _cuts(humidity_cte(), "humidity_features", "humidity")
+
+_FEED_DAYS = "WITH " + ",\n".join([
+    RAIN_DAILY_CTE, temperature_cte(True, "NULL"), humidity_cte(), WIND_FEATURES_CTE, thunder_cte(False),
+]) + """,
+feed_days AS (
+    SELECT DISTINCT * FROM (
+        SELECT 'rain' AS feed, station_id, day FROM rain_daily
+        UNION ALL SELECT 'temperature', station_id, day FROM temperature_features
+        UNION ALL SELECT 'humidity', station_id, day FROM humidity_features
+        UNION ALL SELECT 'wind', station_id, day FROM wind_features
+        UNION ALL SELECT 'thunder', station_id, day FROM thunder_daily)
+)"""
+
+CALENDAR_COVERAGE = _FEED_DAYS + """
+SELECT feed, station_id, min(day) AS first_day, max(day) AS last_day,
+       CAST(datediff('day', min(day), max(day)) + 1 AS INTEGER) AS span_days, count(*) AS present_days,
+       datediff('day', min(day), max(day)) + 1 - count(*) AS missing_days
+FROM feed_days GROUP BY feed, station_id"""
+
+CALENDAR_GAPS = _FEED_DAYS + """
+SELECT feed, station_id, CAST(day + 1 AS DATE) AS gap_start, CAST(next_day - 1 AS DATE) AS gap_end,
+       CAST(next_day - day - 1 AS INTEGER) AS gap_days
+FROM (SELECT *, lead(day) OVER (PARTITION BY feed, station_id ORDER BY day) AS next_day FROM feed_days)
+WHERE next_day - day > 1"""
+
+TRAINING_LOSS = f"""WITH aligned AS ({FEATURE_TABLE}), complete AS ({TRAINING_SET}),
+a AS (SELECT station_id, count(*) AS aligned_rows FROM aligned GROUP BY ROLLUP (station_id)),
+c AS (SELECT station_id, count(*) AS complete_rows FROM complete GROUP BY ROLLUP (station_id)),
+counts AS (
+    SELECT a.station_id, a.aligned_rows, COALESCE(c.complete_rows, 0) AS complete_rows
+    FROM a LEFT JOIN c ON a.station_id IS NOT DISTINCT FROM c.station_id
+)
+SELECT station_id, aligned_rows, complete_rows, (1 - complete_rows / aligned_rows) * 100 AS loss_pct,
+       printf('%.2f%%', round_even((1 - complete_rows / aligned_rows) * 100, 2)) AS loss_text
+FROM counts"""
+
+FEATURE_LABEL_RATES = f"""WITH training AS ({TRAINING_SET}),
+long AS (
+    SELECT station_id, 'rainy' AS feature, CAST(rainy AS VARCHAR) AS value, rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'temp_band', temp_band, rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'humidity_band', humidity_band, rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'wind_sector', wind_sector, rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'thunder', CAST(thunder AS VARCHAR), rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'season', season, rain_tomorrow FROM training
+    UNION ALL SELECT station_id, 'lunar_phase', lunar_phase, rain_tomorrow FROM training
+)
+SELECT station_id, feature, value, count(*) AS days, CAST(sum(rain_tomorrow) AS BIGINT) AS rain_days,
+       sum(rain_tomorrow) / count(*) AS rain_share
+FROM long GROUP BY station_id, feature, value"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -258,4 +331,12 @@ ORACLES = {
     "feature_table_literal": FEATURE_TABLE_LITERAL,
     "training_set": TRAINING_SET,
     "training_set_literal": TRAINING_SET_LITERAL,
+    "rain_class_balance": RAIN_CLASS_BALANCE,
+    "thunder_summary": THUNDER_SUMMARY,
+    "temperature_cuts": TEMPERATURE_CUTS,
+    "humidity_cuts": HUMIDITY_CUTS,
+    "calendar_coverage": CALENDAR_COVERAGE,
+    "calendar_gaps": CALENDAR_GAPS,
+    "training_loss": TRAINING_LOSS,
+    "feature_label_rates": FEATURE_LABEL_RATES,
 }

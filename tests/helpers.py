@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from decimal import Decimal
 
 import pandas as pd
 
@@ -12,6 +13,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
     if hasattr(v, "item") and not isinstance(v, (str, bytes)):
@@ -47,7 +50,7 @@ def spark_rows(df):
 
 
 def duckdb_rows(con, sql, columns):
-    pdf = con.execute(sql).fetchdf()
+    pdf = con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = []
     for rec in pdf.to_dict("records"):
