@@ -314,6 +314,76 @@ SELECT station_id, feature, value, count(*) AS days, CAST(sum(rain_tomorrow) AS
        sum(rain_tomorrow) / count(*) AS rain_share
 FROM long GROUP BY station_id, feature, value"""
 
+# Daily temperature with fixed bands, and the chart series over it.
+TEMPERATURE_DAILY_CTE = temperature_cte(True, "NULL", name="temperature_filled") + """,
+temperature_daily AS (
+    SELECT station_id, day, tmax, tmin, tmean,
+           CASE WHEN tmean IS NULL THEN NULL WHEN tmean < 10 THEN 'Baja' WHEN tmean < 25 THEN 'Templado'
+                ELSE 'Alta' END AS temp_band
+    FROM temperature_filled
+)"""
+
+TEMPERATURE_DAILY = f"WITH {TEMPERATURE_DAILY_CTE} SELECT * FROM temperature_daily"
+TEMPERATURE_SERIES = (f"WITH {TEMPERATURE_DAILY_CTE} SELECT station_id, day, tmean, 10.0 AS low_cut, "
+                      "25.0 AS high_cut FROM temperature_daily ORDER BY station_id, day")
+
+# Cleaned sub-daily layers, one row per readable input row.
+HUMIDITY_READINGS = f"""SELECT station_id, ts, CAST(ts AS DATE) AS day, humidity, received_at FROM (
+    SELECT station_id, {minute_slash('ts_text')} AS ts, {number('humidity_text')} AS humidity, received_at
+    FROM humidity_log) WHERE ts IS NOT NULL"""
+
+WIND_READINGS = f"""SELECT station_id, ts, CAST(ts AS DATE) AS day, degrees, {_sector('degrees')} AS sector, received_at
+FROM (SELECT station_id, {minute_slash('ts_text')} AS ts, {number('direction_text')} AS degrees, received_at
+      FROM wind_log) WHERE ts IS NOT NULL"""
+
+PHENOMENA_READINGS = f"""SELECT station_id, ts, CAST(ts AS DATE) AS day, code,
+       CASE WHEN code = 17 THEN 1 ELSE 0 END AS thunder, remark, received_at
+FROM (SELECT station_id, {phenomena_time('ts_text')} AS ts, {number('code_text')} AS code, remark, received_at
+      FROM phenomena_log) WHERE ts IS NOT NULL"""
+
+# Where two variants of a daily job disagree (a null differs from any value).
+THUNDER_VARIANT_DIFF = f"""WITH {thunder_cte(False)}, {thunder_cte(True, name="thunder_literal")}
+SELECT COALESCE(c.station_id, l.station_id) AS station_id, COALESCE(c.day, l.day) AS day,
+       c.thunder, l.thunder AS thunder_literal
+FROM thunder_daily c FULL OUTER JOIN thunder_literal l ON c.station_id = l.station_id AND c.day = l.day
+WHERE c.thunder IS DISTINCT FROM l.thunder"""
+
+WIND_VARIANT_DIFF = f"""WITH {WIND_DAILY_CTE}, {WIND_FEATURES_CTE}
+SELECT COALESCE(d.station_id, f.station_id) AS station_id, COALESCE(d.day, f.day) AS day,
+       d.wind_sector AS script_sector, f.wind_sector AS notebook_sector
+FROM wind_daily d FULL OUTER JOIN wind_features f ON d.station_id = f.station_id AND d.day = f.day
+WHERE d.wind_sector IS DISTINCT FROM f.wind_sector"""
+
+_TABLE_COLUMNS = ["rainy", "temp_band", "humidity_band", "wind_sector", "thunder", "season", "lunar_phase",
+                  "rain_tomorrow"]
+_FEATURES = _TABLE_COLUMNS[:-1]
+
+SEMANTICS_DIFF = f"""WITH c AS ({FEATURE_TABLE}), l AS ({FEATURE_TABLE_LITERAL}),
+both_sides AS (
+    SELECT COALESCE(c.station_id, l.station_id) AS station_id, COALESCE(c.day, l.day) AS day,
+           concat_ws(',', {", ".join(f"CASE WHEN c.{x} IS DISTINCT FROM l.{x} THEN '{x}' END" for x in _TABLE_COLUMNS)})
+           AS columns_changed
+    FROM c FULL OUTER JOIN l ON c.station_id = l.station_id AND c.day = l.day
+)
+SELECT * FROM both_sides WHERE columns_changed <> ''"""
+
+
+def _mode_cte(column: str) -> str:
+    return f"""mode_{column} AS (
+    SELECT station_id, value AS mode_{column} FROM (
+        SELECT station_id, {column} AS value,
+               row_number() OVER (PARTITION BY station_id ORDER BY count(*) DESC, {column}) AS rk
+        FROM ft WHERE {column} IS NOT NULL GROUP BY station_id, {column})
+    WHERE rk = 1
+)"""
+
+
+FEATURE_TABLE_IMPUTED = f"""WITH ft AS ({FEATURE_TABLE}), stations AS (SELECT DISTINCT station_id FROM ft),
+{", ".join(_mode_cte(x) for x in _FEATURES)}
+SELECT ft.station_id, ft.day, {", ".join(f"COALESCE(ft.{x}, m_{x}.mode_{x}) AS {x}" for x in _FEATURES)},
+       ft.rain_tomorrow
+FROM ft {" ".join(f"LEFT JOIN mode_{x} m_{x} ON m_{x}.station_id = ft.station_id" for x in _FEATURES)}"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -339,4 +409,13 @@ ORACLES = {
     "calendar_gaps": CALENDAR_GAPS,
     "training_loss": TRAINING_LOSS,
     "feature_label_rates": FEATURE_LABEL_RATES,
+    "temperature_daily": TEMPERATURE_DAILY,
+    "temperature_series": TEMPERATURE_SERIES,
+    "humidity_readings": HUMIDITY_READINGS,
+    "wind_readings": WIND_READINGS,
+    "phenomena_readings": PHENOMENA_READINGS,
+    "thunder_variant_diff": THUNDER_VARIANT_DIFF,
+    "wind_variant_diff": WIND_VARIANT_DIFF,
+    "semantics_diff": SEMANTICS_DIFF,
+    "feature_table_imputed": FEATURE_TABLE_IMPUTED,
 }
