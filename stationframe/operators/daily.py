@@ -49,10 +49,11 @@ def attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     ``stats`` has one row per station.  The plain equi-join lets adaptive
     execution measure the aggregated side at run time and broadcast it when it
     is small, falling back to a sort-merge join when there are too many
-    stations to broadcast.  Without keys the statistics are a single row.
+    stations to broadcast.  Without keys the statistics are one global row,
+    broadcast and joined on a constant.
     """
     if not keys:
-        return df.crossJoin(F.broadcast(stats))
+        return df.join(F.broadcast(stats.withColumn("_all", F.lit(0))), F.lit(0) == F.col("_all"), "left").drop("_all")
     return df.join(stats, keys, "left")
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formats import percent_text
 from ..operators.align import align_daily
+from ..operators.daily import attach
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 from .humidity import humidity_features
 from .rain import rain_features, with_calendar
@@ -91,7 +92,7 @@ def feature_table_imputed(table: DataFrame, keys=STATION_KEYS) -> DataFrame:
     distinct labels) and are joined back by station.
     """
     modes = table.groupBy(*keys).agg(*[F.mode(c, deterministic=True).alias(f"_mode_{c}") for c in FEATURE_COLUMNS])
-    joined = table.join(modes, keys, "left") if keys else table.crossJoin(F.broadcast(modes))
+    joined = table.join(modes, keys, "left") if keys else attach(table, modes, keys)
     filled = [F.coalesce(F.col(c), F.col(f"_mode_{c}")).alias(c) for c in FEATURE_COLUMNS]
     return joined.select(*keys, "day", *filled, LABEL)
 

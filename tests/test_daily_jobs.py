@@ -159,3 +159,17 @@ def test_feature_imputation_keeps_present_values_and_label(spark):
     got = {r["day"].day: r for r in feat.feature_table_imputed(table).collect()}
     assert got[2]["rainy"] == 0 and got[4]["wind_sector"] == "E" and got[1]["wind_sector"] == "N"
     assert got[2]["rain_tomorrow"] is None and got[1]["humidity_band"] is None
+
+
+def test_whole_feed_as_one_station_matches_single_station(spark):
+    from stationframe.plans.temperature import temperature_features
+    rows = [(7, "1/1/2020", "30", "10"), (7, "2/1/2020", None, "12"), (7, "3/1/2020", "20", "0")]
+    log = frame(spark, "temp_log", rows)
+    cols = ["day", "tmax", "tmin", "tmean", "temp_band"]
+    per_station = sorted(tuple(r[c] for c in cols) for r in temperature_features(log).collect())
+    whole = sorted(tuple(r[c] for c in cols) for r in temperature_features(log, []).collect())
+    assert whole == per_station
+    table = feat.feature_table(feeds(spark, temp_log=rows))
+    imputed_whole = feat.feature_table_imputed(table.drop("station_id"), [])
+    imputed = feat.feature_table_imputed(table).drop("station_id")
+    assert sorted(map(tuple, imputed_whole.collect())) == sorted(map(tuple, imputed.collect()))
