@@ -124,6 +124,11 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS))
 
 
+def station_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import summary
+    return summary.station_year_summary(load_feeds(spark, data_dir, DAILY_FEEDS))
+
+
 def feature_table_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS), semantics=LITERAL)
 

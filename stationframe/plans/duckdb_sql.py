@@ -384,6 +384,26 @@ SELECT ft.station_id, ft.day, {", ".join(f"COALESCE(ft.{x}, m_{x}.mode_{x}) AS {
        ft.rain_tomorrow
 FROM ft {" ".join(f"LEFT JOIN mode_{x} m_{x} ON m_{x}.station_id = ft.station_id" for x in _FEATURES)}"""
 
+STATION_YEAR_SUMMARY = "WITH " + ",\n".join([RAIN_DAILY_CTE, thunder_cte(False), temperature_cte(True, "NULL")]) + f""",
+aligned AS ({FEATURE_TABLE}),
+parts AS (
+    SELECT station_id, day, rainy, NULL::INTEGER AS thunder, NULL::DOUBLE AS tmean, NULL::INTEGER AS complete
+    FROM rain_daily
+    UNION ALL SELECT station_id, day, NULL, thunder, NULL, NULL FROM thunder_daily
+    UNION ALL SELECT station_id, day, NULL, NULL, tmean, NULL FROM temperature_features
+    UNION ALL SELECT station_id, day, NULL, NULL, NULL,
+        CASE WHEN {" AND ".join(f"{c} IS NOT NULL" for c in ["station_id", "day", *_TABLE_COLUMNS])} THEN 1 ELSE 0 END
+    FROM aligned
+)
+SELECT station_id, CAST(year(day) AS INTEGER) AS year,
+       count(rainy) AS rain_days, CAST(COALESCE(sum(rainy), 0) AS BIGINT) AS rainy_days,
+       sum(rainy) / count(rainy) AS rainy_share,
+       count(thunder) AS phenomena_days, CAST(COALESCE(sum(thunder), 0) AS BIGINT) AS thunder_days,
+       avg(tmean) AS mean_tmean,
+       count(complete) AS aligned_days, CAST(COALESCE(sum(complete), 0) AS BIGINT) AS complete_days,
+       sum(complete) / count(complete) AS completeness
+FROM parts GROUP BY station_id, year(day)"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -418,4 +438,5 @@ ORACLES = {
     "wind_variant_diff": WIND_VARIANT_DIFF,
     "semantics_diff": SEMANTICS_DIFF,
     "feature_table_imputed": FEATURE_TABLE_IMPUTED,
+    "station_year_summary": STATION_YEAR_SUMMARY,
 }

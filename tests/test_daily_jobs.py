@@ -173,3 +173,24 @@ def test_whole_feed_as_one_station_matches_single_station(spark):
     imputed_whole = feat.feature_table_imputed(table.drop("station_id"), [])
     imputed = feat.feature_table_imputed(table).drop("station_id")
     assert sorted(map(tuple, imputed_whole.collect())) == sorted(map(tuple, imputed.collect()))
+
+
+def test_station_year_summary_counts_each_table(spark):
+    from stationframe.plans.summary import station_year_summary
+    given = feeds(
+        spark,
+        # 2020: two rain days in a row (the first is labelled), a lone rain day on 31/12 without a next day.
+        rain_log=[rain(1, "1/1/2020", "3"), rain(1, "2/1/2020", "0"), rain(1, "31/12/2020", "5")],
+        temp_log=[(1, "1/1/2020", "20", "10"), (1, "2/1/2020", None, "12")],
+        # 2021 has thunder reports but no rain.
+        phenomena_log=[phen(1, "1/1/2020 10:00", "17"), phen(1, "5/6/2021", "17"), phen(1, "6/6/2021", "3")],
+    )
+    got = {r["year"]: r.asDict() for r in station_year_summary(given).collect()}
+    y20, y21 = got[2020], got[2021]
+    assert (y20["rain_days"], y20["rainy_days"], y20["phenomena_days"], y20["thunder_days"]) == (3, 2, 1, 1)
+    assert y20["rainy_share"] == pytest.approx(2 / 3)
+    assert y20["mean_tmean"] == pytest.approx(((20 + 10) / 2 + (20 + 12) / 2) / 2)
+    # Aligned days: 1/1 (rain, temperature, thunder) and 2/1 (temperature); 31/12 has no label, so it is not aligned.
+    assert (y20["aligned_days"], y20["complete_days"]) == (2, 0)
+    assert (y21["rain_days"], y21["rainy_days"], y21["rainy_share"]) == (0, 0, None)
+    assert (y21["phenomena_days"], y21["thunder_days"], y21["aligned_days"]) == (2, 1, 2)
