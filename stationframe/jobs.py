@@ -154,9 +154,7 @@ def feature_table_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantics_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    feeds = load_feeds(spark, data_dir, DAILY_FEEDS)
-    return feat.semantics_diff(feat.feature_table(feeds, semantics=CORRECTED),
-                               feat.feature_table(feeds, semantics=LITERAL))
+    return feat.feature_semantics_diff(load_feeds(spark, data_dir, DAILY_FEEDS))
 
 
 # Data quality -----------------------------------------------------------------

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formats import percent_text
@@ -97,6 +97,11 @@ def feature_table_imputed(table: DataFrame, keys=STATION_KEYS) -> DataFrame:
     return joined.select(*keys, "day", *filled, LABEL)
 
 
+def _changed_columns() -> Column:
+    """Names of the columns whose ``c_`` and ``l_`` values differ (null-safe), joined by ','."""
+    return F.concat_ws(",", *[F.when(~F.col(f"c_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in TABLE_COLUMNS])
+
+
 def semantics_diff(corrected: DataFrame, literal: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Station-days where two feature tables differ, naming the columns that do.
 
@@ -109,12 +114,29 @@ def semantics_diff(corrected: DataFrame, literal: DataFrame, keys=STATION_KEYS)
         aggs.append(F.max(F.when(F.col("_side") == "c", F.col(c))).alias(f"c_{c}"))
         aggs.append(F.max(F.when(F.col("_side") == "l", F.col(c))).alias(f"l_{c}"))
     both = tagged.groupBy(*keys, "day").agg(*aggs)
-    changed = F.concat_ws(",", *[F.when(~F.col(f"c_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in TABLE_COLUMNS])
-    return both.select(*keys, "day", changed.alias("columns_changed")).where(F.col("columns_changed") != "")
+    return both.select(*keys, "day", _changed_columns().alias("columns_changed")).where(F.col("columns_changed") != "")
+
+
+def feature_semantics_diff(feeds: dict[str, DataFrame], keys=STATION_KEYS) -> DataFrame:
+    """:func:`semantics_diff` of the corrected and literal feature tables, from the feeds.
+
+    Rather than aligning each feature table and then comparing the two, the
+    daily tables of both semantics are aligned in one aggregation on the
+    station-day, with each column kept once per side (``c_``/``l_``): one
+    shuffle of daily rows instead of three.  A day that one side lacks has
+    all its columns null there, exactly as in the table-level comparison.
+    """
+    def side(prefix: str, frames: list[DataFrame]) -> list[DataFrame]:
+        return [df.select(*keys, "day", *[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c in TABLE_COLUMNS])
+                for df in frames]
+
+    frames = side("c_", feature_sources(feeds, keys, CORRECTED)) + side("l_", feature_sources(feeds, keys, LITERAL))
+    both = align_daily(frames, keys, [f"{p}{c}" for p in ("c_", "l_") for c in TABLE_COLUMNS])
+    return both.select(*keys, "day", _changed_columns().alias("columns_changed")).where(F.col("columns_changed") != "")
 
 
 __all__ = [
     "CORRECTED", "FEATURE_COLUMNS", "LABEL", "LITERAL", "TABLE_COLUMNS", "complete_cases",
     "feature_label_rates", "feature_sources", "feature_table", "feature_table_imputed",
-    "semantics_diff", "training_loss", "training_set",
+    "feature_semantics_diff", "semantics_diff", "training_loss", "training_set",
 ]

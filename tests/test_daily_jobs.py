@@ -194,3 +194,10 @@ def test_station_year_summary_counts_each_table(spark):
     assert (y20["aligned_days"], y20["complete_days"]) == (2, 0)
     assert (y21["rain_days"], y21["rainy_days"], y21["rainy_share"]) == (0, 0, None)
     assert (y21["phenomena_days"], y21["thunder_days"], y21["aligned_days"]) == (2, 1, 2)
+
+
+def test_semantics_diff_from_feeds_matches_table_comparison(spark, sf0001):
+    from stationframe.sources.feeds import DAILY_FEEDS, load_feeds
+    given = load_feeds(spark, sf0001, DAILY_FEEDS)
+    by_tables = feat.semantics_diff(feat.feature_table(given), feat.feature_table(given, semantics="literal"))
+    assert sorted(map(tuple, feat.feature_semantics_diff(given).collect())) == sorted(map(tuple, by_tables.collect()))
