@@ -50,7 +50,7 @@ def spark_rows(df):
 
 
 def duckdb_rows(con, sql, columns):
-    pdf = con.execute(sql).to_arrow_table().to_pandas(date_as_object=True)
+    pdf = con.sql(sql).to_arrow_table().to_pandas(date_as_object=True)
     pdf = pdf[columns].astype(object).where(pdf[columns].notna(), None)
     out = []
     for rec in pdf.to_dict("records"):
