@@ -404,6 +404,57 @@ SELECT station_id, CAST(year(day) AS INTEGER) AS year,
        sum(complete) / count(complete) AS completeness
 FROM parts GROUP BY station_id, year(day)"""
 
+# Quarantine and validation reports over the raw feeds ---------------------------
+
+_READING_CELLS = [("rain_log", "amount_text"), ("temp_log", "tmax_text"), ("temp_log", "tmin_text"),
+                  ("humidity_log", "humidity_text"), ("wind_log", "direction_text"), ("phenomena_log", "code_text")]
+
+VALUE_REJECTS = "WITH cells AS (\n    " + "\n    UNION ALL ".join(
+    f"SELECT '{t}.{c}' AS column_name, station_id, {c} AS raw_text FROM {t}" for t, c in _READING_CELLS
+) + f"""
+)
+SELECT column_name, station_id, raw_text, count(*) AS rows FROM cells
+WHERE raw_text IS NOT NULL AND raw_text NOT IN {MISSING} AND {number('raw_text')} IS NULL
+GROUP BY column_name, station_id, raw_text"""
+
+_TIME_TEXTS = [("rain", "rain_log", "day_text", day_slash), ("temperature", "temp_log", "day_text", day_slash),
+               ("humidity", "humidity_log", "ts_text", minute_slash), ("wind", "wind_log", "ts_text", minute_slash),
+               ("phenomena", "phenomena_log", "ts_text", phenomena_time)]
+
+DATE_REJECTS = "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, station_id, {c} AS raw_text, count(*) AS rows FROM {t} "
+    f"WHERE NOT {blank(c)} AND {read(c)} IS NULL GROUP BY station_id, {c}"
+    for feed, t, c, read in _TIME_TEXTS
+)
+
+DUPLICATE_STATION_DAYS = f"""WITH rain_rows AS (
+    SELECT station_id, {day_slash('day_text')} AS day, COALESCE({number('amount_text')}, 0.0) AS rain_mm FROM rain_log
+), temp_rows AS (
+    SELECT station_id, {day_slash('day_text')} AS day, {number('tmax_text')} AS tmax, {number('tmin_text')} AS tmin
+    FROM temp_log
+), rain_versions AS (
+    SELECT station_id, day, rain_mm, count(*) AS n FROM rain_rows WHERE day IS NOT NULL GROUP BY station_id, day, rain_mm
+), temp_versions AS (
+    SELECT station_id, day, tmax, tmin, count(*) AS n FROM temp_rows WHERE day IS NOT NULL
+    GROUP BY station_id, day, tmax, tmin
+)
+SELECT 'rain' AS feed, station_id, day, CAST(sum(n) AS BIGINT) AS rows, count(*) AS versions
+FROM rain_versions GROUP BY station_id, day HAVING sum(n) >= 2
+UNION ALL
+SELECT 'temperature', station_id, day, CAST(sum(n) AS BIGINT), count(*)
+FROM temp_versions GROUP BY station_id, day HAVING sum(n) >= 2"""
+
+_ARRIVALS = [("humidity", "humidity_log", minute_slash), ("wind", "wind_log", minute_slash),
+             ("phenomena", "phenomena_log", phenomena_time)]
+
+LATE_ARRIVAL_REPORT = "\nUNION ALL\n".join(
+    f"""SELECT '{feed}' AS feed, station_id, count(*) AS rows,
+       count_if(received_at >= CAST(CAST(ts AS DATE) + INTERVAL 3 DAY AS TIMESTAMP)) AS late_rows,
+       max(datediff('microsecond', ts, received_at) / 3.6e9) AS max_delay_hours
+FROM (SELECT station_id, {read('ts_text')} AS ts, received_at FROM {t}) WHERE ts IS NOT NULL GROUP BY station_id"""
+    for feed, t, read in _ARRIVALS
+)
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -439,4 +490,8 @@ ORACLES = {
     "semantics_diff": SEMANTICS_DIFF,
     "feature_table_imputed": FEATURE_TABLE_IMPUTED,
     "station_year_summary": STATION_YEAR_SUMMARY,
+    "value_rejects": VALUE_REJECTS,
+    "date_rejects": DATE_REJECTS,
+    "duplicate_station_days": DUPLICATE_STATION_DAYS,
+    "late_arrival_report": LATE_ARRIVAL_REPORT,
 }
