@@ -455,6 +455,39 @@ FROM (SELECT station_id, {read('ts_text')} AS ts, received_at FROM {t}) WHERE ts
     for feed, t, read in _ARRIVALS
 )
 
+# Two observatories -------------------------------------------------------------
+
+WORKBOOK_READINGS_CTE = """choice AS (
+    SELECT workbook, bool_or(sheet_name = 'HR') AS by_name FROM twin_humidity GROUP BY workbook
+), workbook_readings AS (
+    SELECT t.workbook, t.row_no, t.station_id, t.ts, t.humidity_1, t.humidity_2
+    FROM twin_humidity t JOIN choice c USING (workbook)
+    WHERE CASE WHEN c.by_name THEN t.sheet_name = 'HR' ELSE t.sheet_index = 2 END
+)"""
+
+# The humid-day jobs' default owner and run date, as the registered jobs publish them.
+HUMID_DAYS_CTE = WORKBOOK_READINGS_CTE + """, humidity_means AS (
+    SELECT station_id, avg(humidity_1) AS m1, avg(humidity_2) AS m2 FROM workbook_readings GROUP BY station_id
+), humid_flags AS (
+    SELECT r.station_id, CAST(r.ts AS DATE) AS day,
+           CASE WHEN COALESCE(r.humidity_1, m.m1) >= 60 THEN 1 ELSE 0 END AS f1,
+           CASE WHEN COALESCE(r.humidity_2, m.m2) >= 60 THEN 1 ELSE 0 END AS f2
+    FROM workbook_readings r JOIN humidity_means m USING (station_id) WHERE r.ts IS NOT NULL
+), humid_days AS (
+    SELECT station_id, day, CAST(round_even(avg(f1), 0) AS INTEGER) AS humid_1,
+           CAST(round_even(avg(f2), 0) AS INTEGER) AS humid_2, 'stationframe' AS owner, DATE '2025-01-01' AS run_date
+    FROM humid_flags GROUP BY station_id, day
+)"""
+
+WORKBOOK_READINGS = f"WITH {WORKBOOK_READINGS_CTE} SELECT * FROM workbook_readings"
+HUMID_DAYS = f"WITH {HUMID_DAYS_CTE} SELECT * FROM humid_days"
+HUMID_SUMMARY = f"""WITH {HUMID_DAYS_CTE}
+SELECT station_id, count(*) AS days, count_if(humid_1 = 1) AS humid_days_1, count_if(humid_2 = 1) AS humid_days_2,
+       100.0 * count_if(humid_1 = 1) / count(*) AS pct_1, 100.0 * count_if(humid_2 = 1) / count(*) AS pct_2
+FROM humid_days GROUP BY station_id"""
+HUMIDITY_DISAGREEMENTS = (f"WITH {HUMID_DAYS_CTE} SELECT station_id, day, humid_1, humid_2 FROM humid_days "
+                          "WHERE humid_1 <> humid_2")
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -494,4 +527,8 @@ ORACLES = {
     "date_rejects": DATE_REJECTS,
     "duplicate_station_days": DUPLICATE_STATION_DAYS,
     "late_arrival_report": LATE_ARRIVAL_REPORT,
+    "workbook_readings": WORKBOOK_READINGS,
+    "humid_days": HUMID_DAYS,
+    "humid_summary": HUMID_SUMMARY,
+    "humidity_disagreements": HUMIDITY_DISAGREEMENTS,
 }

@@ -30,12 +30,13 @@ def test_job_matches_duckdb(spark, sf001, con, name):
     assert_same_rows(actual, expected, context=name)
 
 
-# Jobs over the sub-daily feeds and the reports over raw rows, checked on the
+# Jobs over the sub-daily feeds and workbooks and the reports over raw rows, checked on the
 # small copy of the tables that carries nulls, repeated rows and repeated keys.
 # The daily rain and temperature feeds there hold station-days with two
 # different readings, on which the daily jobs stop by design (see
 # test_repeats_that_disagree_stop_the_job).
-RAW_REPORTS = ("value_rejects", "date_rejects", "duplicate_station_days", "late_arrival_report")
+RAW_REPORTS = ("value_rejects", "date_rejects", "duplicate_station_days", "late_arrival_report",
+               "workbook_readings", "humid_days", "humid_summary", "humidity_disagreements")
 SUB_DAILY = sorted(n for n in ORACLES if n.split("_")[0] in ("humidity", "wind", "thunder", "phenomena")
                    or n in RAW_REPORTS)
 
