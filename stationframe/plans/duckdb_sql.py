@@ -488,6 +488,33 @@ FROM humid_days GROUP BY station_id"""
 HUMIDITY_DISAGREEMENTS = (f"WITH {HUMID_DAYS_CTE} SELECT station_id, day, humid_1, humid_2 FROM humid_days "
                           "WHERE humid_1 <> humid_2")
 
+# Load profiles: checked columns per feed (text columns end in _text).
+_PROFILED = [
+    ("rain_log", "rain_log", ["station_id", "day_text", "amount_text"]),
+    ("temp_log", "temp_log", ["station_id", "day_text", "tmax_text", "tmin_text"]),
+    ("humidity_log", "humidity_log", ["station_id", "ts_text", "humidity_text"]),
+    ("wind_log", "wind_log", ["station_id", "ts_text", "direction_text"]),
+    ("phenomena_log", "phenomena_log", ["station_id", "ts_text", "code_text"]),
+    ("twin_humidity", "workbook_readings", ["ts", "humidity_1", "humidity_2"]),
+]
+
+
+def _missing(col: str) -> str:
+    return f"({col} IS NULL OR {col} IN {MISSING})" if col.endswith("_text") else f"({col} IS NULL)"
+
+
+FEED_ROW_COUNTS = f"WITH {WORKBOOK_READINGS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, station_id, count(*) AS rows, "
+    f"count_if({' OR '.join(_missing(c) for c in cols)}) AS rows_with_missing FROM {src} GROUP BY station_id"
+    for feed, src, cols in _PROFILED
+)
+
+FEED_NULL_COUNTS = f"WITH {WORKBOOK_READINGS_CTE}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{feed}' AS feed, station_id, '{c}' AS column_name, count_if({_missing(c)}) AS missing "
+    f"FROM {src} GROUP BY station_id"
+    for feed, src, cols in _PROFILED for c in cols
+)
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -531,4 +558,6 @@ ORACLES = {
     "humid_days": HUMID_DAYS,
     "humid_summary": HUMID_SUMMARY,
     "humidity_disagreements": HUMIDITY_DISAGREEMENTS,
+    "feed_row_counts": FEED_ROW_COUNTS,
+    "feed_null_counts": FEED_NULL_COUNTS,
 }

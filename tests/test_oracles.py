@@ -36,7 +36,8 @@ def test_job_matches_duckdb(spark, sf001, con, name):
 # different readings, on which the daily jobs stop by design (see
 # test_repeats_that_disagree_stop_the_job).
 RAW_REPORTS = ("value_rejects", "date_rejects", "duplicate_station_days", "late_arrival_report",
-               "workbook_readings", "humid_days", "humid_summary", "humidity_disagreements")
+               "workbook_readings", "humid_days", "humid_summary", "humidity_disagreements",
+               "feed_row_counts", "feed_null_counts")
 SUB_DAILY = sorted(n for n in ORACLES if n.split("_")[0] in ("humidity", "wind", "thunder", "phenomena")
                    or n in RAW_REPORTS)
 
