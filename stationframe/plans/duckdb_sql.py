@@ -515,6 +515,28 @@ FEED_NULL_COUNTS = f"WITH {WORKBOOK_READINGS_CTE}\n" + "\nUNION ALL\n".join(
     for feed, src, cols in _PROFILED for c in cols
 )
 
+# The literal temperature script: no filling, a missing mid-range banded 'Alta'.
+TEMPERATURE_DAILY_LITERAL = f"""WITH {temperature_cte(False, "'Alta'", name="temperature_unfilled")}
+SELECT station_id, day, tmax, tmin, tmean,
+       CASE WHEN tmean IS NULL THEN 'Alta' WHEN tmean < 10 THEN 'Baja' WHEN tmean < 25 THEN 'Templado'
+            ELSE 'Alta' END AS temp_band
+FROM temperature_unfilled_mid"""
+
+WIND_REJECTS = f"""WITH {WIND_DAILY_CTE}
+SELECT station_id, day, wind_mode, CASE WHEN wind_mode IS NULL THEN 'wind_mode' ELSE 'wind_deg' END AS reason
+FROM wind_script_days WHERE {number('wind_mode')} IS NULL"""
+
+CALENDAR_DIMENSION = f"""WITH {RAIN_DAILY_CTE}, span AS (
+    SELECT 0 AS station_id, CAST(unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS DATE) AS day
+    FROM rain_daily
+), {calendar_cte('span')}
+SELECT day, season, lunar_phase FROM calendar"""
+
+FEED_PREVIEW = f"""WITH {RAIN_DAILY_CTE}
+SELECT station_id, day, rain_mm, rainy FROM (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day) AS rn FROM rain_daily)
+WHERE rn <= 5 ORDER BY station_id, day"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -560,4 +582,8 @@ ORACLES = {
     "humidity_disagreements": HUMIDITY_DISAGREEMENTS,
     "feed_row_counts": FEED_ROW_COUNTS,
     "feed_null_counts": FEED_NULL_COUNTS,
+    "temperature_daily_literal": TEMPERATURE_DAILY_LITERAL,
+    "wind_rejects": WIND_REJECTS,
+    "calendar_dimension": CALENDAR_DIMENSION,
+    "feed_preview": FEED_PREVIEW,
 }
