@@ -126,3 +126,37 @@ def test_format_detection_matches_brute_force(spark, sf001):
     got = {(r["feed"], r["station_id"]): (r["checked"], r["best_format"], r["misfits"], r["format"])
            for r in jobs.date_format_detection(spark, sf001).collect()}
     assert got == expected
+
+
+def test_guessed_dates_cover_the_fixed_spellings(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from stationframe.functions.timeparse import PHENOMENA_SPELLINGS, parse_any
+    from stationframe.plans.guessing import with_guessed_time
+    from stationframe.sources.feeds import load_feed
+    log = load_feed(spark, sf001, "phenomena_log", ["station_id", "ts_text"])
+    both = with_guessed_time(log.withColumn("fixed", parse_any("ts_text", PHENOMENA_SPELLINGS)), "ts_text")
+    counts = both.agg(
+        F.count("fixed").alias("fixed"), F.count("ts").alias("guessed"),
+        F.count_if(F.col("fixed").isNotNull() & ~F.col("ts").eqNullSafe(F.col("fixed"))).alias("differ"),
+    ).first()
+    assert counts["differ"] == 0
+    assert counts["guessed"] >= counts["fixed"] > 0
+
+
+def test_guessed_dates_follow_their_rules(spark):
+    texts = {
+        "5/3/1998": dt.datetime(1998, 3, 5),
+        "5.3.1998 7:05": dt.datetime(1998, 3, 5, 7, 5),
+        "1998-03-05T07:05:09": dt.datetime(1998, 3, 5, 7, 5, 9),
+        "19980305": dt.datetime(1998, 3, 5),
+        "5/3/1998 1:05 PM": dt.datetime(1998, 3, 5, 13, 5),
+        "1/1/69": dt.datetime(1969, 1, 1),
+        "1/1/68": dt.datetime(2068, 1, 1),
+        "31/4/2001": None,
+        "not a date": None,
+    }
+    from stationframe.plans.guessing import with_guessed_time
+    df = spark.createDataFrame([(t,) for t in texts], "ts_text string")
+    got = {r["ts_text"]: r["ts"] for r in with_guessed_time(df, "ts_text").collect()}
+    assert got == texts
