@@ -537,6 +537,27 @@ SELECT station_id, day, rain_mm, rainy FROM (
     SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day) AS rn FROM rain_daily)
 WHERE rn <= 5 ORDER BY station_id, day"""
 
+# Least-squares fill of one daily temperature from the other, per station.
+_COMPLETE = "tmax IS NOT NULL AND tmin IS NOT NULL"
+TEMPERATURE_MODEL_FILL = f"""WITH {temperature_cte(False, "NULL", name="model")},
+fits AS (
+    SELECT station_id, count(*) FILTER (WHERE {_COMPLETE}) AS n,
+           var_pop(tmin) FILTER (WHERE {_COMPLETE}) AS var_min, var_pop(tmax) FILTER (WHERE {_COMPLETE}) AS var_max,
+           regr_slope(tmax, tmin) AS slope_max, regr_intercept(tmax, tmin) AS icpt_max,
+           regr_slope(tmin, tmax) AS slope_min, regr_intercept(tmin, tmax) AS icpt_min
+    FROM model_rows GROUP BY station_id
+), flagged AS (
+    SELECT r.*, f.*,
+           r.tmax IS NULL AND r.tmin IS NOT NULL AND f.n >= 2 AND f.var_min > 0 AS tmax_filled,
+           r.tmin IS NULL AND r.tmax IS NOT NULL AND f.n >= 2 AND f.var_max > 0 AS tmin_filled
+    FROM model_rows r JOIN fits f USING (station_id)
+)
+SELECT station_id, day,
+       CASE WHEN tmax_filled THEN icpt_max + slope_max * tmin ELSE tmax END AS tmax,
+       CASE WHEN tmin_filled THEN icpt_min + slope_min * tmax ELSE tmin END AS tmin,
+       tmax_filled, tmin_filled
+FROM flagged"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -586,4 +607,5 @@ ORACLES = {
     "wind_rejects": WIND_REJECTS,
     "calendar_dimension": CALENDAR_DIMENSION,
     "feed_preview": FEED_PREVIEW,
+    "temperature_model_fill": TEMPERATURE_MODEL_FILL,
 }
