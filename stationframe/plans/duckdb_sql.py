@@ -558,6 +558,20 @@ SELECT station_id, day,
        tmax_filled, tmin_filled
 FROM flagged"""
 
+_AGREEMENT_METRICS = [
+    ("days", "CAST(days AS VARCHAR)"), ("humid_days_1", "CAST(h1 AS VARCHAR)"), ("humid_days_2", "CAST(h2 AS VARCHAR)"),
+    ("disagreeing_days", "CAST(dis AS VARCHAR)"), ("disagreeing_pct", "printf('%.1f', round_even(100.0 * dis / days, 1))"),
+    ("run_date", "'2025-01-01'"), ("threshold", "'60%'"),
+]
+HUMIDITY_AGREEMENT_REPORT = f"""WITH {HUMID_DAYS_CTE}, per_station AS (
+    SELECT station_id, count(*) AS days, count_if(humid_1 = 1) AS h1, count_if(humid_2 = 1) AS h2,
+           count_if(humid_1 <> humid_2) AS dis
+    FROM humid_days GROUP BY station_id
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT station_id, '{metric}' AS metric, {value} AS value FROM per_station" for metric, value in _AGREEMENT_METRICS
+)
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -608,4 +622,5 @@ ORACLES = {
     "calendar_dimension": CALENDAR_DIMENSION,
     "feed_preview": FEED_PREVIEW,
     "temperature_model_fill": TEMPERATURE_MODEL_FILL,
+    "humidity_agreement_report": HUMIDITY_AGREEMENT_REPORT,
 }
