@@ -572,6 +572,37 @@ HUMIDITY_AGREEMENT_REPORT = f"""WITH {HUMID_DAYS_CTE}, per_station AS (
     f"SELECT station_id, '{metric}' AS metric, {value} AS value FROM per_station" for metric, value in _AGREEMENT_METRICS
 )
 
+# Spelling candidates for format detection, in order of preference, with the
+# capture groups of year, month, day, hour and minute (minutes take exactly 2 digits).
+_MM = "([0-9]{2})"
+_FORMAT_CANDIDATES = [
+    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$", (3, 2, 1, None, None)),
+    ("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_MM}$", (3, 2, 1, 4, 5)),
+    ("d-M-yyyy", rf"^{_D}-{_D}-{_Y}$", (3, 2, 1, None, None)),
+    ("d-M-yyyy H:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_MM}$", (3, 2, 1, 4, 5)),
+    ("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", (1, 2, 3, None, None)),
+    ("yyyy-M-d H:mm", rf"^{_Y}-{_D}-{_D} {_D}:{_MM}$", (1, 2, 3, 4, 5)),
+]
+
+
+def _format_fits(feed: str, table: str, col: str) -> str:
+    fits = ", ".join(f"count_if({timestamp(col, pat, *idx)} IS NOT NULL) AS fit{i}"
+                     for i, (_, pat, idx) in enumerate(_FORMAT_CANDIDATES))
+    return (f"SELECT '{feed}' AS feed, station_id, count(*) AS checked, {fits} FROM {table} "
+            f"WHERE NOT {blank(col)} GROUP BY station_id")
+
+
+_TOP = "greatest(" + ", ".join(f"fit{i}" for i in range(len(_FORMAT_CANDIDATES))) + ")"
+_BEST = "CASE " + " ".join(f"WHEN fit{i} = {_TOP} THEN '{name}'" for i, (name, _, _) in enumerate(_FORMAT_CANDIDATES)) + " END"
+DATE_FORMAT_DETECTION = f"""WITH fits AS (
+    {_format_fits("temperature", "temp_log", "day_text")}
+    UNION ALL
+    {_format_fits("wind", "wind_log", "ts_text")}
+)
+SELECT feed, station_id, checked, {_BEST} AS best_format, checked - {_TOP} AS misfits,
+       CASE WHEN checked = {_TOP} THEN {_BEST} END AS format
+FROM fits"""
+
 ORACLES = {
     "rain_daily": RAIN_DAILY,
     "rain_features": RAIN_FEATURES,
@@ -623,4 +654,5 @@ ORACLES = {
     "feed_preview": FEED_PREVIEW,
     "temperature_model_fill": TEMPERATURE_MODEL_FILL,
     "humidity_agreement_report": HUMIDITY_AGREEMENT_REPORT,
+    "date_format_detection": DATE_FORMAT_DETECTION,
 }
