@@ -12,6 +12,8 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -25,10 +27,16 @@ VOCABULARY = "byte_bpe_50k.json"
 #: The byte-level split into contractions, letters, numbers, other signs and white space.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
+#: The same split for texts without characters above U+00FF, which Python's own engine cuts faster.
+LATIN_WORDS = re.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+| ?[0-9\xb2\xb3\xb9\xbc-\xbe]+"
+    r"| ?[^\t-\r \x85\xa0A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff0-9\xb2\xb3\xb9\xbc-\xbe]+"
+    r"|[\t-\r \x85\xa0]+(?![^\t-\r \x85\xa0])|[\t-\r \x85\xa0]+")
+
 #: Longer words are merged with a heap.
 SHORT = 128
 #: Words whose tokens a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 
 _NONE = 1 << 40
 
@@ -51,7 +59,7 @@ class Vocabulary(dict):
         self.added_pattern = regex.compile("|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) or r"(?!)")
         self.bytes = {i: bytes(map(letters.__getitem__, t)) for t, i in ids.items() if t not in self.added}
         self.bytes |= {i: t.encode() for t, i in self.added.items()}
-        self.first = {b: ids[letter] for letter, b in letters.items()}
+        self.first = [ids[letter] for letter, _ in sorted(letters.items(), key=lambda pair: pair[1])]
         self.ranks: dict[tuple[int, int], int] = {}
         self.merged: list[int] = []
         for pair in spec["model"]["merges"]:
@@ -60,8 +68,8 @@ class Vocabulary(dict):
             self.merged.append(ids[left + right])
 
     def __missing__(self, word: str) -> bytes:
-        parts = [self.first[b] for b in word.encode()]
-        tokens = np.array(self.merge(parts) if len(parts) <= SHORT else self.merge_long(parts), np.int32).tobytes()
+        parts = list(map(self.first.__getitem__, word.encode()))
+        tokens = array("i", self.merge(parts) if len(parts) <= SHORT else self.merge_long(parts)).tobytes()
         if len(parts) <= SHORT:
             if len(self) >= REMEMBERED:
                 self.clear()
@@ -101,12 +109,17 @@ class Vocabulary(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids as 32-bit numbers; the added tokens' own spellings stand for those tokens."""
+        try:
+            text.encode("latin-1")
+            split = LATIN_WORDS.findall
+        except UnicodeEncodeError:
+            split = WORDS.findall
         out, at = [], 0
         for found in self.added_pattern.finditer(text):
-            out += map(self.__getitem__, WORDS.findall(text, at, found.start()))
+            out += map(self.__getitem__, split(text[at:found.start()]))
             out.append(np.int32(self.added[found[0]]).tobytes())
             at = found.end()
-        out += map(self.__getitem__, WORDS.findall(text[at:] if at else text))
+        out += map(self.__getitem__, split(text[at:] if at else text))
         return b"".join(out)
 
     def decode(self, ids: list[int]) -> str:
