@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Workspace, components, map_groups
+from .tables import Workspace, components, in_blocks, map_groups, roots, tied
 from .words import mix, shingles, text_blocks
 
 WIDTH = 5
@@ -167,7 +167,7 @@ def descend(paths: pa.Array, samples: pa.Array, firsts: pa.Array) -> pa.Array:
 
 
 def _compare_buckets(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-    """Links between the members of each bucket whose samples are alike."""
+    """Links that tie together the members of each bucket whose samples are alike."""
     ids = table.column("rep").to_numpy()
     samples, sizes = _matrix(table.column("sample"))
     group = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
@@ -189,21 +189,10 @@ def _compare_buckets(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
             like = left[common >= FAMILY]
             found.append((np.full(len(like), ids[first]), ids[like]))
             left = left[common < STANDS_FOR]
-    a, b = (np.concatenate(x) for x in zip(*found)) if found else (np.empty(0, np.int64),) * 2
+    a, b = tied(*(np.concatenate(x) for x in zip(*found))) if found else (np.empty(0, np.int64),) * 2
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
-def in_blocks(df: DataFrame, member: str, blocks) -> DataFrame:
-    """Deal each group's rows to ``blocks`` chunks and pair every chunk with every other.
-
-    Adds ``chunk`` and the block ``(lo, hi)``; any two rows of a group share one block.
-    """
-    dealt = df.withColumn("blocks", blocks.cast("int")).withColumn("chunk", F.pmod(F.hash(member), "blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    return dealt.withColumn("other", other).withColumn("lo", F.least("chunk", "other")) \
-        .withColumn("hi", F.greatest("chunk", "other")).drop("blocks", "other")
-
-
 def candidate_links(work: Workspace, sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Chosen-path join of ``sets`` (rep, sample): links ``(a, b)`` between sets that look alike."""
     level = work.save(sets.select("rep", F.explode(first_paths(runs_for(recall))("sample")).alias("path")))
@@ -237,19 +226,6 @@ def whole_set(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
 
 
-def roots(linked: np.ndarray) -> np.ndarray:
-    """For a symmetric matrix of links, the first row of each row's component."""
-    label = np.full(len(linked), -1)
-    for start in range(len(linked)):
-        if label[start] < 0:
-            label[start] = start
-            front = np.array([start])
-            while len(front):
-                front = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
-                label[front] = start
-    return label
-
-
 def _exact_block(ids, chunk, copies, values, bounds):
     """Links of one block, each with the number of documents behind it."""
     sizes = np.diff(bounds)

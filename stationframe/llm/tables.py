@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_dir
@@ -67,6 +67,46 @@ def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.
     return df.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)
 
 
+def tied(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that tie the same nodes together as ``(a, b)``, at most one for each node."""
+    nodes, at = np.unique(np.concatenate((a, b)), return_inverse=True)
+    x, y = at[:len(a)], at[len(a):]
+    label = np.arange(len(nodes))
+    while True:
+        low, new = np.minimum(label[x], label[y]), label.copy()
+        np.minimum.at(new, x, low)
+        np.minimum.at(new, y, low)
+        new = new[new]
+        if (new == label).all():
+            moved = label != np.arange(len(nodes))
+            return nodes[moved], nodes[label[moved]]
+        label = new
+
+
+def in_blocks(df: DataFrame, member: str, blocks: Column) -> DataFrame:
+    """Deal each group's rows to ``blocks`` chunks and pair every chunk with every other.
+
+    Adds ``chunk`` and the block ``(lo, hi)``; any two rows of a group share one block.
+    """
+    dealt = df.withColumn("blocks", blocks.cast("int")).withColumn("chunk", F.pmod(F.hash(member), "blocks"))
+    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return dealt.withColumn("other", other).withColumn("lo", F.least("chunk", "other")) \
+        .withColumn("hi", F.greatest("chunk", "other")).drop("blocks", "other")
+
+
+def roots(linked: np.ndarray) -> np.ndarray:
+    """For a symmetric matrix of links, the first row of each row's component."""
+    label = np.full(len(linked), -1)
+    for start in range(len(linked)):
+        if label[start] < 0:
+            label[start] = start
+            front = np.array([start])
+            while len(front):
+                front = np.flatnonzero(linked[front].any(axis=0) & (label < 0))
+                label[front] = start
+    return label
+
+
 def components(work: Workspace, edges: DataFrame) -> DataFrame:
     """The smallest node that each node of the links ``(a, b)`` can reach: ``(node, component)``.
 
