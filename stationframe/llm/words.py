@@ -15,6 +15,10 @@ import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
+# Letters and digits (all bytes above ASCII among them), marks, and white space.
+KIND = np.full(256, 2, np.uint8)
+KIND[[*range(48, 58), *range(65, 91), 95, *range(97, 123), *range(128, 256)]] = 1
+KIND[SPACE] = 0
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[65:91] += 32
 
@@ -69,6 +73,17 @@ class TextBlock:
         starts, ends = self.split(SPACE)
         return starts, ends, self.text_of(starts)
 
+    def tokens(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """As ``words``, but a run of marks is a token of its own."""
+        kind = KIND[self.data[:int(self.bounds[-1])]]
+        change = np.ones(len(kind) + 1, bool)
+        change[1:-1] = kind[1:] != kind[:-1]
+        change[self.bounds] = True
+        edges = np.flatnonzero(change)
+        kept = kind[edges[:-1]] > 0
+        starts = edges[:-1][kept]
+        return starts, edges[1:][kept], self.text_of(starts)
+
     def text_of(self, starts: np.ndarray) -> np.ndarray:
         counts = np.diff(np.searchsorted(starts, self.bounds))
         return np.repeat(np.arange(self.n), counts)
