@@ -96,7 +96,7 @@ class Mixer:
 
     def __init__(self, seen: np.ndarray):
         self.seen = seen
-        self.weights = np.full((8, 8, len(ORDERS)), 0.4)
+        self.weights = np.full((8, 8, len(ORDERS)), 0.25)
         self.corrected = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, 33))), (8, 1))
 
     def inputs(self, at: np.ndarray, own: np.ndarray | None) -> np.ndarray:
@@ -126,7 +126,7 @@ class Mixer:
         for start in range(0, len(words), step):
             data, contexts, place = letters(words.slice(start, step))
             for k, at, bit in bits(data, contexts):
-                self.chance(k, at, place, bit, rate=0.05)
+                self.chance(k, at, place, bit, rate=0.3)
 
     def spelled(self, words: pa.Array) -> np.ndarray:
         """Log10 probability of each word, letter by letter to its end."""
