@@ -95,16 +95,17 @@ def rate(shares: Column, steps: Sequence[np.ndarray]) -> Column:
     return out
 
 
-def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 25) -> list[np.ndarray]:
+def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 60) -> list[np.ndarray]:
     """Steps that lead ``members`` (tokens, shares) to the token weights of the domains.
 
-    The size of the mix is what the scarcest domain allows.  The gradient is
-    scaled by the domains' shared tokens among the documents that can still move.
+    The size of the mix is what the scarcest domain allows, and is lowered when
+    steps stop helping, since documents bring tokens of several domains at once.
+    The gradient is scaled by the domains' shared tokens among the documents that can still move.
     """
     size = len(weights)
     target = np.array(weights, float) / sum(weights)
     steps: list[np.ndarray] = []
-    total = None
+    total, before = None, float("inf")
     while len(steps) < most:
         r = rate(F.col("shares"), steps)
         free = F.when((r > 0) & (r < 1) | F.lit(not steps), F.col("tokens")).otherwise(F.lit(0.0))
@@ -117,6 +118,10 @@ def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1
         off = have - total * target
         if not total or np.abs(off).max() <= tolerance * total:
             break
+        if np.abs(off).max() > 0.7 * before:
+            total *= 0.9
+            off = have - total * target
+        before = np.abs(off).max()
         steps.append(np.linalg.pinv(shared + np.eye(size) * 1e-6 * max(1.0, shared.trace())) @ off)
     return steps
 

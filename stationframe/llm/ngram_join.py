@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Workspace, components, in_blocks, map_groups, roots, tied
+from .tables import Workspace, components, in_blocks, map_groups, roots, split_by_ids, tied
 from .words import mix, shingles, text_blocks
 
 WIDTH = 5
@@ -286,7 +286,9 @@ def near_duplicates(documents: DataFrame, recall: float = RECALL) -> DataFrame:
     weight = work.save(family.groupBy("component").agg(F.sum("n").alias("shingles"), F.count("*").alias("texts")))
     parts = F.greatest(F.ceil(F.col("shingles") / BLOCK_SHINGLES), F.ceil(F.col("texts") / BLOCK_ROWS))
     members = work.save(family.join(weight, "component").select(F.col("node").alias("rep"), "component", "copies", parts.alias("parts")))
-    texts = documents.select(F.col("doc_id").cast("bigint").alias("rep"), "text").join(members, "rep").dropDuplicates(["rep"])
+    listed, _ = split_by_ids(work, documents.select(F.col("doc_id").cast("bigint").alias("rep"), "text"), "rep",
+                             members.select(F.col("rep").alias("id")))
+    texts = listed.join(members, "rep").dropDuplicates(["rep"])
     rows = in_blocks(texts.withColumn("shingles", F.arrow_udf(whole_set, "binary")("text")).drop("text"), "rep", F.col("parts"))
     exact = work.save(map_groups(rows.select("component", "lo", "hi", "rep", "chunk", "copies", "shingles"),
                                  ["component", "lo", "hi"], _compare_families, "rep bigint, links bigint, root bigint"))
@@ -308,5 +310,7 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents without those that nearly repeat one with a smaller id."""
     classes = near_duplicates(documents)
-    repeats = Workspace(spark, "repeats").save(classes.where("doc_id <> class_id").select("doc_id").distinct())
-    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
+    work = Workspace(spark, "repeats")
+    repeats = work.save(classes.where("doc_id <> class_id").select("doc_id").distinct())
+    listed, others = split_by_ids(work, documents, "doc_id", repeats.select(F.col("doc_id").alias("id")))
+    return others.unionByName(listed.join(repeats, "doc_id", "left_anti").select(*documents.columns))

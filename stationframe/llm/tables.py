@@ -29,6 +29,31 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+#: Bits of the map that tells which ids a table may hold: 8 MB, whatever the table's size.
+MAP_BITS = 1 << 26
+
+
+def split_by_ids(work: Workspace, rows: DataFrame, column: str, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``column`` may be among ``ids`` (id), and those for which it surely is not.
+
+    Every task holds a map of hashed ids of fixed size, so large rows that a join
+    would drop are not shuffled.  A few rows of the first part match by chance;
+    the join that follows leaves them out.
+    """
+    def place(value: Column) -> Column:
+        return F.pmod(F.xxhash64(value.cast("bigint")), F.lit(MAP_BITS)) + 1
+
+    at = place(F.col("id"))
+    maps = work.save(ids.select(F.bitmap_bucket_number(at).alias("part"), F.bitmap_bit_position(at).alias("bit"))
+                     .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    own = place(F.col(f"row.{column}"))
+    bit = F.bitmap_bit_position(own).cast("int")
+    byte = F.conv(F.hex(F.substring("bits", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = rows.select(F.struct("*").alias("row")).join(F.broadcast(maps), F.bitmap_bucket_number(own) == F.col("part"), "left") \
+        .select("row", F.coalesce(F.getbit(byte, bit % 8) == 1, F.lit(False)).alias("listed"))
+    return marked.where("listed").select("row.*"), marked.where("not listed").select("row.*")
+
+
 def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table, np.ndarray], pa.RecordBatch],
                schema: str) -> DataFrame:
     """Call ``function`` on whole groups of rows that share their keys.
