@@ -100,7 +100,7 @@ def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1
 
     The size of the mix is what the scarcest domain allows, and is lowered when
     steps stop helping, since documents bring tokens of several domains at once.
-    The gradient is scaled by the domains' shared tokens among the documents that can still move.
+    The gradient is scaled by the tokens that the domains share, which keeps every step safe.
     """
     size = len(weights)
     target = np.array(weights, float) / sum(weights)
@@ -108,18 +108,17 @@ def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1
     total, before = None, float("inf")
     while len(steps) < most:
         r = rate(F.col("shares"), steps)
-        free = F.when((r > 0) & (r < 1) | F.lit(not steps), F.col("tokens")).otherwise(F.lit(0.0))
-        row = members.select("tokens", "shares", r.alias("r"), free.alias("free")).agg(
+        row = members.select("tokens", "shares", r.alias("r")).agg(
             *(F.sum(F.col("tokens") * F.col("r") * F.col("shares")[k]) for k in range(size)),
-            *(F.sum(F.col("free") * F.col("shares")[a] * F.col("shares")[b]) for a in range(size) for b in range(size))).first()
+            *(F.sum(F.col("tokens") * F.col("shares")[a] * F.col("shares")[b]) for a in range(size) for b in range(size))).first()
         have, shared = np.array([v or 0.0 for v in row[:size]]), np.array([v or 0.0 for v in row[size:]]).reshape(size, size)
         if total is None:
             total = min((h / t for h, t in zip(have, target) if t > 0), default=0.0)
         off = have - total * target
         if not total or np.abs(off).max() <= tolerance * total:
             break
-        if np.abs(off).max() > 0.7 * before:
-            total *= 0.9
+        if np.abs(off).max() > 0.9 * before:
+            total *= 0.95
             off = have - total * target
         before = np.abs(off).max()
         steps.append(np.linalg.pinv(shared + np.eye(size) * 1e-6 * max(1.0, shared.trace())) @ off)
