@@ -59,33 +59,33 @@ class Spelling:
 
 
 # d/M/yyyy: the daily feeds (rain gauges, temperature sheets).
-DAY_SLASH = Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$")
+DAY_SLASH = Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}\z")
 
 # d/M/yyyy H:mm: sub-daily readings as the feature jobs read them.
-MINUTE_SLASH = Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_D}$")
+MINUTE_SLASH = Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_D}\z")
 
 # d/M/yyyy with an optional H:mm: the wind script's day-first reading.
-DAY_OPTIONAL_MINUTE = Spelling("d/M/yyyy[ H:mm]", rf"^{_D}/{_D}/{_Y}(?: {_D}:{_D})?$")
+DAY_OPTIONAL_MINUTE = Spelling("d/M/yyyy[ H:mm]", rf"^{_D}/{_D}/{_Y}(?: {_D}:{_D})?\z")
 
 # Present-weather reports mix spellings: day first with '/' or '-' and an
 # optional H:mm or H:mm:ss, or ISO yyyy-MM-dd with an optional time.
 _CLOCK = rf"(?: {_D}:{_D}(?::{_D})?)?"
 PHENOMENA_SPELLINGS = (
-    Spelling("d/M/yyyy[ H:mm[:ss]]", rf"^{_D}/{_D}/{_Y}{_CLOCK}$"),
-    Spelling("d-M-yyyy[ H:mm[:ss]]", rf"^{_D}-{_D}-{_Y}{_CLOCK}$", sep="-"),
-    Spelling("yyyy-MM-dd[ HH:mm[:ss]]", rf"^{_Y}-{_D}-{_D}{_CLOCK}$", sep="-", year_first=True),
+    Spelling("d/M/yyyy[ H:mm[:ss]]", rf"^{_D}/{_D}/{_Y}{_CLOCK}\z"),
+    Spelling("d-M-yyyy[ H:mm[:ss]]", rf"^{_D}-{_D}-{_Y}{_CLOCK}\z", sep="-"),
+    Spelling("yyyy-MM-dd[ HH:mm[:ss]]", rf"^{_Y}-{_D}-{_D}{_CLOCK}\z", sep="-", year_first=True),
 )
 
 # Candidates for inferring a column's single spelling, in order of preference
 # (day, month and hour take 1-2 digits, minutes exactly 2, years 4).
 _MM = r"([0-9]{2})"
 FORMAT_CANDIDATES = (
-    Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}$"),
-    Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_MM}$"),
-    Spelling("d-M-yyyy", rf"^{_D}-{_D}-{_Y}$", sep="-"),
-    Spelling("d-M-yyyy H:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_MM}$", sep="-"),
-    Spelling("yyyy-M-d", rf"^{_Y}-{_D}-{_D}$", sep="-", year_first=True),
-    Spelling("yyyy-M-d H:mm", rf"^{_Y}-{_D}-{_D} {_D}:{_MM}$", sep="-", year_first=True),
+    Spelling("d/M/yyyy", rf"^{_D}/{_D}/{_Y}\z"),
+    Spelling("d/M/yyyy H:mm", rf"^{_D}/{_D}/{_Y} {_D}:{_MM}\z"),
+    Spelling("d-M-yyyy", rf"^{_D}-{_D}-{_Y}\z", sep="-"),
+    Spelling("d-M-yyyy H:mm", rf"^{_D}-{_D}-{_Y} {_D}:{_MM}\z", sep="-"),
+    Spelling("yyyy-M-d", rf"^{_Y}-{_D}-{_D}\z", sep="-", year_first=True),
+    Spelling("yyyy-M-d H:mm", rf"^{_Y}-{_D}-{_D} {_D}:{_MM}\z", sep="-", year_first=True),
 )
 
 

@@ -277,40 +277,40 @@ def temperature_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_cuts(temp.temperature_features(load_feed(spark, data_dir, "temp_log")), "tmean", ["station_id"])
 
 
-# Streams ----------------------------------------------------------------------
+# Streams.  A job given the ``run_dir`` of an earlier run goes on where that one stopped. ----------------------------------------------------------------------
 
-def humidity_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def humidity_daily_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .streaming.daily import humidity_stream
-    return humidity_stream(spark, data_dir)
+    return humidity_stream(spark, data_dir, run_dir)
 
 
-def thunder_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def thunder_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .streaming.daily import thunder_stream as run
-    return run(spark, data_dir)
+    return run(spark, data_dir, run_dir)
 
 
-def wind_sector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_sector_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .streaming.daily import wind_stream
-    return wind_stream(spark, data_dir)
+    return wind_stream(spark, data_dir, run_dir)
 
 
-def rain_tomorrow_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def rain_tomorrow_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .streaming.rain import rain_tomorrow_stream as run
-    return run(spark, data_dir)
+    return run(spark, data_dir, run_dir)
 
 
 # Incremental maintenance, merges and fills ------------------------------------
 
-def daily_rollups_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_rollups_incremental(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .session import new_run_dir
     from .streaming.incremental import daily_rollups_incremental as run
-    return run(spark, data_dir, new_run_dir(spark, "daily_rollups"))
+    return run(spark, data_dir, run_dir or new_run_dir(spark, "daily_rollups"))
 
 
-def feature_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table_merge(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .session import new_run_dir
     from .streaming.merge import feature_table_merge as run
-    return run(spark, data_dir, new_run_dir(spark, "feature_table"))
+    return run(spark, data_dir, run_dir or new_run_dir(spark, "feature_table"))
 
 
 def temperature_model_fill(spark: SparkSession, data_dir: str) -> DataFrame:

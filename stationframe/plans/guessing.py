@@ -39,7 +39,7 @@ def _normalised(c: str) -> Column:
 def _read(text: Column, pattern: str) -> Column:
     ts = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
     if "yyyy" not in pattern:
-        ts = F.when(F.year(ts) >= 2069, F.add_months(ts, -1200).cast("timestamp_ntz")).otherwise(ts)
+        ts = F.when(F.year(ts) >= 2069, ts - F.expr("INTERVAL 100 YEARS")).otherwise(ts)
     return ts
 
 

@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: zone-less times are read and shown in UTC, and
 # adaptive execution re-plans joins and partition counts from the sizes it
@@ -56,10 +57,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{base}/{job}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str | None:
-    """The file-system path behind a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[5:].lstrip("/") and "/" + path[5:].lstrip("/")
-    if "://" in path:
-        return None
-    return os.path.abspath(path)
+def read_stored(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """A Parquet table that an earlier run may have stored; None if there is none yet.
+
+    Every other failure to read is raised, so that a damaged or unreachable table
+    is never taken for an empty one.
+    """
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

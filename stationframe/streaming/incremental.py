@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +22,7 @@ from ..plans.common import STATION_KEYS
 from ..plans.humidity import humidity_readings
 from ..plans.thunder import phenomena_readings
 from ..plans.wind import wind_readings
+from ..session import read_stored
 from ..sources.feeds import load_feeds
 from .daily import mode_from_counts, sector_counts
 
@@ -33,11 +33,11 @@ _SUMMED = [c for c in PARTIAL_COLUMNS if c != "thunder_max"]
 
 
 def batch_bounds(start: dt.datetime, end: dt.datetime, batch: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Half-open arrival windows [lo, hi) covering [start, end]."""
-    bounds, lo = [], start
-    while lo <= end:
-        bounds.append((lo, lo + batch))
-        lo += batch
+    """Half-open arrival windows [lo, hi) that cover [start, end) and no more."""
+    bounds = []
+    while start < end:
+        bounds.append((start, min(start + batch, end)))
+        start += batch
     return bounds
 
 
@@ -88,9 +88,8 @@ class IncrementalRollup:
         self.spark, self.store, self.keys, self.compact_every = spark, store.rstrip("/"), keys, compact_every
 
     def _ids(self, sub: str, column: str) -> list[int]:
-        try:
-            df = self.spark.read.parquet(f"{self.store}/{sub}")
-        except AnalysisException:
+        df = read_stored(self.spark, f"{self.store}/{sub}")
+        if df is None:
             return []
         return sorted(r[0] for r in df.select(column).distinct().collect())
 
@@ -98,9 +97,14 @@ class IncrementalRollup:
         """Batch ids whose partials are complete (a small listing, one row per batch)."""
         return self._ids("commits", "batch")
 
-    def apply(self, batch_id: int, partial: DataFrame) -> None:
+    def covered(self) -> dt.datetime | None:
+        """The arrival time up to which, exclusive, all rows are in the table."""
+        commits = read_stored(self.spark, f"{self.store}/commits")
+        return None if commits is None else commits.agg(F.max("upto")).first()[0]
+
+    def apply(self, batch_id: int, partial: DataFrame, upto: dt.datetime) -> None:
         partial.write.mode("overwrite").parquet(f"{self.store}/partials/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id,)], "committed_batch int").write.mode("overwrite") \
+        self.spark.createDataFrame([(batch_id, upto)], "committed_batch int, upto timestamp_ntz").write.mode("overwrite") \
             .parquet(f"{self.store}/commits/batch={batch_id}")
 
     def _merged(self, done: list[int]) -> DataFrame | None:
@@ -131,17 +135,18 @@ class IncrementalRollup:
                 [], "station_id long, day date, humidity double, wind_sector string, thunder int")
         return finish(merged, self.keys)
 
-    def run(self, feeds: dict[str, DataFrame], bounds, stop_after: int | None = None) -> DataFrame:
-        """Apply the batches not yet committed, in order; optionally stop early."""
-        done = set(self.committed())
-        applied = 0
-        for batch_id, (lo, hi) in enumerate(bounds):
-            if batch_id in done:
-                continue
-            if stop_after is not None and applied >= stop_after:
-                break
-            self.apply(batch_id, partial_rollup(feeds, lo, hi, self.keys))
-            applied += 1
+    def run(self, feeds: dict[str, DataFrame], batch: dt.timedelta, stop_after: int | None = None) -> DataFrame:
+        """Apply the rows that arrived since the last commit, in batches; optionally stop early.
+
+        A batch ends at the last arrival at the latest, and its end is stored with
+        its commit.  The next run starts there, whatever its own batch size.
+        """
+        first, last = arrival_span(feeds)
+        if first is None:
+            return self.table()
+        bounds = batch_bounds(self.covered() or first, last + dt.timedelta(microseconds=1), batch)
+        for batch_id, (lo, hi) in enumerate(bounds[:stop_after], max(self.committed(), default=-1) + 1):
+            self.apply(batch_id, partial_rollup(feeds, lo, hi, self.keys), hi)
             if (batch_id + 1) % self.compact_every == 0:
                 self.compact()
         return self.table()
@@ -160,9 +165,5 @@ def arrival_span(feeds: dict[str, DataFrame]) -> tuple[dt.datetime, dt.datetime]
 def daily_rollups_incremental(spark: SparkSession, data_dir: str, store: str,
                               batch: dt.timedelta = dt.timedelta(days=365 * 8),
                               stop_after: int | None = None) -> DataFrame:
-    feeds = load_feeds(spark, data_dir, SOURCES)
-    start, end = arrival_span(feeds)
-    if start is None:
-        return IncrementalRollup(spark, store).table()
-    origin = dt.datetime(start.year, 1, 1)
-    return IncrementalRollup(spark, store).run(feeds, batch_bounds(origin, end, batch), stop_after)
+    """Bring the daily table under ``store`` up to date with all rows that have arrived."""
+    return IncrementalRollup(spark, store).run(load_feeds(spark, data_dir, SOURCES), batch, stop_after)

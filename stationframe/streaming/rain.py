@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..plans.rain import RAINY_MM, rain_rows
-from ..session import new_run_dir
+from ..session import new_run_dir, read_stored
 from .source import stream_feed
 
 OUTPUT_SCHEMA = "station_id long, day date, rain_mm double, rainy int, rain_tomorrow int"
@@ -76,7 +76,5 @@ def rain_tomorrow_stream(spark: SparkSession, data_dir: str, run_dir: str | None
         .outputMode("append").trigger(availableNow=True).start()
     )
     query.awaitTermination()
-    try:
-        return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run_dir}/labelled")
-    except Exception:
-        return spark.createDataFrame([], OUTPUT_SCHEMA)
+    labelled = read_stored(spark, f"{run_dir}/labelled", OUTPUT_SCHEMA)
+    return spark.createDataFrame([], OUTPUT_SCHEMA) if labelled is None else labelled

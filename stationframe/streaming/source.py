@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import read_stored
 from ..sources.feeds import FEED_COLUMNS, feed_path
 
 
@@ -48,9 +48,8 @@ def latest_rows(spark: SparkSession, table_dir: str, keys: list[str], values: li
     ``max_by`` over the batch id is a per-key aggregation, so compaction
     scales with the number of keys and combines map-side.
     """
-    try:
-        log = spark.read.parquet(table_dir)
-    except AnalysisException:
+    log = read_stored(spark, table_dir)
+    if log is None:
         return spark.createDataFrame([], schema)
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])

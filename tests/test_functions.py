@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from stationframe.plans.guessing import with_guessed_time
 from stationframe.functions import (
     DAY_SLASH, MINUTE_SLASH, PHENOMENA_SPELLINGS, compass_sector, fixed_band, is_rejected_text,
     lunar_phase, parse_any, percent_text, season, to_number,
@@ -78,3 +79,13 @@ def test_lunar_phases_wrap_at_octant_eight(spark):
 def test_percent_text_rounds_half_to_even(spark):
     got = [r[0] for r in one_column(spark, [6.25, 36.1, 0.0], "double").select(percent_text("v", 1)).collect()]
     assert got == ["6.2", "36.1", "0.0"]
+
+
+def test_two_digit_years_keep_their_time(spark):
+    row = with_guessed_time(spark.createDataFrame([("5/3/75 10:30",)], "t string"), "t").first()
+    assert str(row.ts) == "1975-03-05 10:30:00"
+
+
+def test_a_line_break_after_the_time_is_not_read(spark):
+    df = spark.createDataFrame([("5/3/1998 7:05\n",), ("5/3/1998 7:05",)], "t string")
+    assert [r[0] is None for r in df.select(MINUTE_SLASH.parse("t")).collect()] == [True, False]

@@ -16,7 +16,7 @@ from stationframe.plans.wind import wind_features
 from stationframe.session import new_run_dir
 from stationframe.sources.feeds import DAILY_FEEDS, load_feed, load_feeds
 from stationframe.streaming.daily import humidity_stream, thunder_stream, wind_stream
-from stationframe.streaming.incremental import IncrementalRollup, SOURCES, batch_bounds
+from stationframe.streaming.incremental import IncrementalRollup, SOURCES
 from stationframe.streaming.merge import read_table, store_initial, upsert_delivery
 from stationframe.streaming.rain import rain_tomorrow_stream
 
@@ -80,17 +80,36 @@ def _expected_rollup(spark, data_dir):
 @pytest.mark.parametrize("batch_days,stops", [(365 * 6, []), (365 * 3, [2, 1])])
 def test_incremental_rollup_same_for_any_batches_and_stops(spark, sf0001, batch_days, stops):
     f = load_feeds(spark, sf0001, SOURCES)
-    bounds = batch_bounds(dt.datetime(1990, 1, 1), dt.datetime(2026, 1, 1), dt.timedelta(days=batch_days))
+    batch = dt.timedelta(days=batch_days)
     store = new_run_dir(spark, "rollup_test")
     roll = IncrementalRollup(spark, store, compact_every=3)
     for stop in stops:
-        roll.run(f, bounds, stop_after=stop)
+        roll.run(f, batch, stop_after=stop)
         roll = IncrementalRollup(spark, store, compact_every=3)
-    result = roll.run(f, bounds)
+    result = roll.run(f, batch)
     cols = ["station_id", "day", "humidity", "wind_sector", "thunder"]
     assert_same_rows(rows(result, cols), rows(_expected_rollup(spark, sf0001), cols), context="rollup")
 
 
+def test_rollup_takes_rows_that_arrive_later_in_the_same_window(spark, sf0001):
+    f = load_feeds(spark, sf0001, SOURCES)
+    early = {name: df.where("received_at < timestamp_ntz'2023-06-01 00:00:00'") for name, df in f.items()}
+    store = new_run_dir(spark, "rollup_later")
+    before = IncrementalRollup(spark, store).run(early, dt.timedelta(days=365 * 8)).count()
+    result = IncrementalRollup(spark, store).run(f, dt.timedelta(days=365 * 5))
+    cols = ["station_id", "day", "humidity", "wind_sector", "thunder"]
+    assert result.count() > before
+    assert_same_rows(rows(result, cols), rows(_expected_rollup(spark, sf0001), cols), context="second delivery")
+    assert jobs.daily_rollups_incremental(spark, sf0001, store).count() == result.count()
+
+
+def test_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
+    (tmp_path / "commits").mkdir()
+    (tmp_path / "commits" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        IncrementalRollup(spark, str(tmp_path)).committed()
+
+
 def test_feature_table_merge_equals_recomputation(spark, sf0001):
     got = jobs.feature_table_merge(spark, sf0001)
     expected = feature_table(load_feeds(spark, sf0001, DAILY_FEEDS))
