@@ -277,7 +277,8 @@ def temperature_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_cuts(temp.temperature_features(load_feed(spark, data_dir, "temp_log")), "tmean", ["station_id"])
 
 
-# Streams.  A job given the ``run_dir`` of an earlier run goes on where that one stopped. ----------------------------------------------------------------------
+# Streams ----------------------------------------------------------------------
+# A job given the ``run_dir`` of an earlier run goes on where that one stopped.
 
 def humidity_daily_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
     from .streaming.daily import humidity_stream
