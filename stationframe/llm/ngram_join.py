@@ -4,9 +4,10 @@ Candidates come from a chosen-path join.  Every distinct text is a set of
 sampled shingles.  A run sends each set down a few paths, each named by a
 shingle that a hash of the path picks, so similar sets tend to pick the same
 ones.  Small buckets are compared by brute force.  Sets in large buckets are
-compared with the bucket's first member; those that nearly equal it are tied to
-it and leave, the others go one shingle deeper.  Runs repeat until a pair at
-the threshold is found with the target probability.
+compared with the bucket's first member, and those like it are tied to it.  Only
+the others, and the tied ones that may be similar to one of them, go one shingle
+deeper.  Runs repeat until a pair at the threshold is found with the target
+probability.
 
 The candidates are joined into families, and inside a family every pair is
 compared exactly, in blocks, on its whole shingle sets.
@@ -40,9 +41,11 @@ SMALL_BUCKET = 64
 BLOCK_ROWS = 2000
 #: Shingles in a block of the exact comparison.
 BLOCK_SHINGLES = 400_000
-#: Share of common sampled shingles from which two texts join a family, and
-#: from which a text leaves a bucket with the member that stands for it.
-FAMILY, STANDS_FOR = 0.6, 0.9
+#: Share of common sampled shingles from which two texts join a family.
+FAMILY = 0.6
+#: Two texts at the threshold share 0.89 of their samples on average, so their
+#: likeness to any third text differs by at most the rest.  This leaves room for chance.
+APART = 0.3
 
 SIGNATURE = "struct<n: bigint, low: bigint, high: bigint, sample: binary>"
 STEP = "struct<common: double, paths: array<bigint>>"
@@ -157,12 +160,12 @@ def _common(a: np.ndarray, a_size: np.ndarray, b: np.ndarray, b_size: np.ndarray
 
 
 def descend(paths: pa.Array, samples: pa.Array, firsts: pa.Array) -> pa.Array:
-    """Likeness to the bucket's first member, and the next paths of sets it does not stand for."""
+    """Likeness to the bucket's first member, and the next paths of sets that may have to go on."""
     common = np.concatenate([_common(*_matrix(samples.slice(k, 4096)), *_matrix(firsts.slice(k, 4096)))
                              for k in range(0, len(samples), 4096)] or [np.empty(0)])
     values, bounds = _unpack(samples, np.uint32)
     owner, opened = _picked(paths.to_numpy(zero_copy_only=False).view(np.uint64), values, np.diff(bounds))
-    goes = common[owner] < STANDS_FOR
+    goes = common[owner] < FAMILY + APART
     return pa.StructArray.from_arrays([pa.array(common), _lists(owner[goes], opened[goes], len(paths))], ["common", "paths"])
 
 
@@ -188,7 +191,8 @@ def _compare_buckets(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
                              samples[left], sizes[left])
             like = left[common >= FAMILY]
             found.append((np.full(len(like), ids[first]), ids[like]))
-            left = left[common < STANDS_FOR]
+            others = common[common < FAMILY]
+            left = left[common < others.max() + APART] if len(others) else left[:0]
     a, b = tied(*(np.concatenate(x) for x in zip(*found))) if found else (np.empty(0, np.int64),) * 2
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
@@ -208,10 +212,12 @@ def candidate_links(work: Workspace, sets: DataFrame, recall: float = RECALL) ->
         large = sizes.where(F.col("members") > SMALL_BUCKET)
         firsts = work.save(large.join(sets.select(F.col("rep").alias("first"), F.col("sample").alias("first_sample")), "first"))
         below = work.save(level.join(firsts, "path").join(sets, "rep").select(
-            "rep", "first", F.arrow_udf(descend, STEP)("path", "sample", "first_sample").alias("d")))
+            "path", "rep", "first", F.arrow_udf(descend, STEP)("path", "sample", "first_sample").alias("d")))
         links.append(below.where((F.col("d.common") >= FAMILY) & (F.col("rep") != F.col("first")))
                      .select(F.col("rep").alias("a"), F.col("first").alias("b")))
-        level = below.select("rep", F.explode("d.paths").alias("path"))
+        others = below.where(F.col("d.common") < FAMILY).groupBy("path").agg(F.max("d.common").alias("nearest"))
+        level = below.join(others, "path").where(F.col("d.common") < F.col("nearest") + APART) \
+            .select("rep", F.explode("d.paths").alias("path"))
     rows = in_blocks(buckets[0].union(buckets[1]).union(buckets[2]), "rep", F.ceil(F.col("members") / BLOCK_ROWS))
     links.append(map_groups(rows.join(sets, "rep").select("path", "lo", "hi", "rep", "sample"),
                             ["path", "lo", "hi"], _compare_buckets, "a bigint, b bigint"))
