@@ -3,12 +3,18 @@
 Every function here takes ``(spark, data_dir)`` where ``data_dir`` is the
 folder holding one Parquet table per feed (``rain_log.parquet`` and so on).
 The heavy lifting lives in :mod:`stationframe.plans`; these functions only
-load the feeds a job needs and pick its variant.
+load the feeds a job needs, pick its variant and save what it makes.
+
+Jobs that save their result take ``out_dir``, the folder of the saved tables
+(a new one under the shared folder by default), and return the stored rows.  A
+later run with the same folder replaces the job's table.  Rows that a job sets
+aside because their date cannot be read go to ``<table>_unreadable`` beside it.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .plans import features as feat
 from .plans import humidity as hum
@@ -17,13 +23,22 @@ from .plans import temperature as temp
 from .plans import thunder
 from .plans import wind
 from .plans.common import CORRECTED, LITERAL
+from .session import new_run_dir
 from .sources.feeds import DAILY_FEEDS, load_feed, load_feeds
+from .sources.published import publish
+
+
+def _saved(df: DataFrame, out_dir: str | None, table: str, unreadable: DataFrame | None = None, **how) -> DataFrame:
+    out_dir = out_dir or new_run_dir(df.sparkSession, table)
+    if unreadable is not None:
+        publish(unreadable, f"{out_dir}/{table}_unreadable")
+    return publish(df, f"{out_dir}/{table}", **how)
 
 
 # Rain -----------------------------------------------------------------------
 
-def rain_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rain.rain_daily(load_feed(spark, data_dir, "rain_log"))
+def rain_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    return _saved(rain.rain_daily(load_feed(spark, data_dir, "rain_log")), out_dir, "rain_daily", text=True)
 
 
 def rain_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +59,15 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Temperature ----------------------------------------------------------------
 
-def temperature_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temp.temperature_daily(load_feed(spark, data_dir, "temp_log"))
+def temperature_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    log = load_feed(spark, data_dir, "temp_log")
+    return _saved(temp.temperature_daily(log), out_dir, "temperature_daily", temp.date_quarantine(log), text=True)
 
 
-def temperature_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
-    return temp.temperature_daily(load_feed(spark, data_dir, "temp_log"), semantics=LITERAL)
+def temperature_daily_literal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    log = load_feed(spark, data_dir, "temp_log")
+    return _saved(temp.temperature_daily(log, semantics=LITERAL), out_dir, "temperature_daily_literal",
+                  temp.date_quarantine(log), text=True)
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,8 +84,9 @@ def temperature_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Humidity -------------------------------------------------------------------
 
-def humidity_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hum.humidity_readings(load_feed(spark, data_dir, "humidity_log"))
+def humidity_readings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    readings = hum.humidity_readings(load_feed(spark, data_dir, "humidity_log"))
+    return _saved(readings.withColumn("year", F.year("day")), out_dir, "humidity_readings", by="year").drop("year")
 
 
 def humidity_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,8 +115,9 @@ def wind_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return wind.wind_features(load_feed(spark, data_dir, "wind_log"))
 
 
-def wind_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return wind.wind_daily(load_feed(spark, data_dir, "wind_log"))
+def wind_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    log = load_feed(spark, data_dir, "wind_log")
+    return _saved(wind.wind_daily(log), out_dir, "wind_daily", wind.wind_time_quarantine(log), text=True)
 
 
 def wind_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,8 +130,9 @@ def phenomena_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return thunder.phenomena_readings(load_feed(spark, data_dir, "phenomena_log"))
 
 
-def thunder_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return thunder.thunder_daily(load_feed(spark, data_dir, "phenomena_log"))
+def thunder_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    log = load_feed(spark, data_dir, "phenomena_log")
+    return _saved(thunder.thunder_daily(log), out_dir, "thunder_daily", thunder.phenomena_time_quarantine(log), text=True)
 
 
 def thunder_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,8 +141,9 @@ def thunder_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Feature table and training set -----------------------------------------------
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS))
+def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    table = feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS))
+    return _saved(table.hint("rebalance", "station_id"), out_dir, "feature_table", by="station_id")
 
 
 def station_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,8 +155,10 @@ def feature_table_literal(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS), semantics=LITERAL)
 
 
-def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.training_set(load_feeds(spark, data_dir, DAILY_FEEDS))
+def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from .plans import quality
+    feeds = load_feeds(spark, data_dir, DAILY_FEEDS)
+    return _saved(feat.training_set(feeds), out_dir, "training_set", quality.date_rejects(feeds))
 
 
 def training_set_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,7 +241,6 @@ def rain_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thunder_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    from pyspark.sql import functions as F
     from .plans import quality
     s = quality.flag_summary(thunder.thunder_daily(load_feed(spark, data_dir, "phenomena_log")), "thunder")
     return s.select("station_id", "days", F.col("flagged").alias("thunder_days"),
@@ -250,24 +273,30 @@ def workbook_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return twin.workbook_readings(load_feed(spark, data_dir, "twin_humidity"))
 
 
-def humid_days(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def humid_days(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, run_date=DEFAULT_RUN_DATE,
+               out_dir: str | None = None) -> DataFrame:
+    """Published per owner and run date: a run replaces only its own part of the table."""
     from .plans import twin
-    return twin.humid_days(workbook_readings(spark, data_dir), owner, run_date)
+    days = twin.humid_days(workbook_readings(spark, data_dir), owner, run_date)
+    return _saved(days, out_dir, "humid_days", part=f"{owner}/{run_date}")
 
 
 def humid_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans import twin
-    return twin.humid_summary(humid_days(spark, data_dir))
+    return twin.humid_summary(twin.humid_days(workbook_readings(spark, data_dir), DEFAULT_OWNER, DEFAULT_RUN_DATE))
 
 
 def humidity_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans import twin
-    return twin.humidity_disagreements(humid_days(spark, data_dir))
+    return twin.humidity_disagreements(twin.humid_days(workbook_readings(spark, data_dir), DEFAULT_OWNER, DEFAULT_RUN_DATE))
 
 
-def humidity_agreement_report(spark: SparkSession, data_dir: str, run_date=DEFAULT_RUN_DATE) -> DataFrame:
+def humidity_agreement_report(spark: SparkSession, data_dir: str, owner: str = DEFAULT_OWNER, run_date=DEFAULT_RUN_DATE,
+                              out_dir: str | None = None) -> DataFrame:
+    """Published per owner and run date, like :func:`humid_days`."""
     from .plans import twin
-    return twin.agreement_report(humid_days(spark, data_dir, run_date=run_date), run_date)
+    report = twin.agreement_report(twin.humid_days(workbook_readings(spark, data_dir), owner, run_date), run_date)
+    return _saved(report, out_dir, "humidity_agreement_report", part=f"{owner}/{run_date}")
 
 
 # Cuts published for banding later days -------------------------------------------

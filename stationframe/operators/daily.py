@@ -54,7 +54,9 @@ def attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
     """
     if not keys:
         return df.join(F.broadcast(stats.withColumn("_all", F.lit(0))), F.lit(0) == F.col("_all"), "left").drop("_all")
-    return df.join(stats, keys, "left")
+    named = stats.withColumnsRenamed({k: f"_of_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_of_{k}")) for k in keys]
+    return df.join(named, same, "left").drop(*[f"_of_{k}" for k in keys])
 
 
 def per_station(agg: Column, keys: list[str]) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ..functions.formats import percent_text
 from ..functions.labels import at_least
-from ..operators.daily import fill_with_station_mean
+from ..operators.daily import attach, station_means
 from .common import STATION_KEYS
 
 READINGS_SHEET = "HR"
@@ -50,11 +50,14 @@ def humid_days(readings: DataFrame, owner: str, run_date: dt.date, keys=STATION_
     observatory (over all its readings, undated ones included).  Each reading
     is humid when >= ``threshold``; the day's flag is the mean of the
     readings' flags rounded half to even, so a 1:1 tie is not humid.
+
+    The means are aggregated before the shuffle and joined back, so the raw
+    readings of a busy station are never gathered in one task.
     """
-    filled = fill_with_station_mean(readings, keys, list(SITES))
-    flags = filled.where(F.col("ts").isNotNull()).select(
+    known = attach(readings, station_means(readings, keys, list(SITES)), keys)
+    flags = known.where(F.col("ts").isNotNull()).select(
         *keys, F.to_date("ts").alias("day"),
-        *[at_least(s, threshold).alias(f"_f{i + 1}") for i, s in enumerate(SITES)],
+        *[at_least(F.coalesce(s, f"_mean_{s}"), threshold).alias(f"_f{i + 1}") for i, s in enumerate(SITES)],
     )
     days = flags.groupBy(*keys, "day").agg(
         *[F.rint(F.avg(f"_f{i + 1}")).cast("int").alias(f"humid_{i + 1}") for i in range(len(SITES))]
