@@ -27,6 +27,12 @@ SEASON_STARTS = ((320, SEASON_AUTUMN), (621, SEASON_WINTER), (922, SEASON_SPRING
 # Lunar phases, two octants of the synodic month each, starting at new moon.
 LUNAR_PHASES = ["Luna Nueva", "Cuarto Creciente", "Luna Llena", "Cuarto Menguante"]
 
+# Every label that a text column of the feature table may hold.
+FEATURE_LABELS = {
+    "temp_band": RANGE_LABELS, "humidity_band": RANGE_LABELS, "wind_sector": SECTORS,
+    "season": [label for _, label in SEASON_STARTS], "lunar_phase": LUNAR_PHASES,
+}
+
 # Constants of the lunar approximation: days per year and per month in the
 # day count, the day count of the reference new moon, and the synodic month.
 _DAYS_PER_YEAR = 365.25

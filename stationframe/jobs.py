@@ -174,7 +174,7 @@ def feature_label_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_table_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feat.feature_table_imputed(feat.feature_table(load_feeds(spark, data_dir, DAILY_FEEDS)))
+    return feat.feature_table_imputed(feature_table(spark, data_dir))
 
 
 def semantics_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formats import percent_text
+from ..functions.labels import FEATURE_LABELS
 from ..operators.align import align_daily
 from ..operators.daily import attach
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
@@ -42,7 +43,7 @@ def feature_table(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str
     One row per station-day that any feed has; a column is null where its
     feed lacks the day.
     """
-    return align_daily(feature_sources(feeds, keys, semantics), keys, TABLE_COLUMNS)
+    return align_daily(feature_sources(feeds, keys, semantics), keys, TABLE_COLUMNS, labels=FEATURE_LABELS)
 
 
 def complete_cases(df: DataFrame) -> DataFrame:
@@ -131,7 +132,8 @@ def feature_semantics_diff(feeds: dict[str, DataFrame], keys=STATION_KEYS) -> Da
                 for df in frames]
 
     frames = side("c_", feature_sources(feeds, keys, CORRECTED)) + side("l_", feature_sources(feeds, keys, LITERAL))
-    both = align_daily(frames, keys, [f"{p}{c}" for p in ("c_", "l_") for c in TABLE_COLUMNS])
+    both = align_daily(frames, keys, [f"{p}{c}" for p in ("c_", "l_") for c in TABLE_COLUMNS],
+                       labels={f"{p}{c}": texts for p in ("c_", "l_") for c, texts in FEATURE_LABELS.items()})
     return both.select(*keys, "day", _changed_columns().alias("columns_changed")).where(F.col("columns_changed") != "")
 
 

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.labels import FEATURE_LABELS
 from ..operators.align import align_daily
 from ..operators.nextday import next_day_label
 from .common import STATION_KEYS
@@ -49,7 +50,7 @@ def station_year_summary(feeds: dict[str, DataFrame], keys=STATION_KEYS) -> Data
         thunder_daily(feeds["phenomena_log"], keys).select(*keys, "day", "thunder", in_table),
         rain.select(*keys, "day", F.col("rainy").alias("_rainy")),
     ]
-    days = align_daily(sources, keys, [*TABLE_COLUMNS, "tmean", "_rainy", "_in_table"])
+    days = align_daily(sources, keys, [*TABLE_COLUMNS, "tmean", "_rainy", "_in_table"], labels=FEATURE_LABELS)
     complete = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in ["_in_table", *TABLE_COLUMNS]])
 
     def total(c):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.labels import compass_sector
+from ..functions.labels import SECTORS, compass_sector
 from ..functions.text import is_blank, is_missing, to_number
 from ..functions.timeparse import DAY_OPTIONAL_MINUTE, MINUTE_SLASH
 from ..operators.daily import per_day
@@ -33,13 +33,28 @@ def wind_rows(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     )
 
 
+def sector_counts(sector: str = "sector") -> list:
+    """One counter per compass sector (a mode that needs no sort and can be merged)."""
+    return [F.count_if(F.col(sector) == s).alias(f"n_{s}") for s in SECTORS]
+
+
+def mode_from_counts(prefix: str = "n_"):
+    """The most frequent sector from per-sector counters; ties alphabetical, null if none."""
+    ordered = sorted(SECTORS)
+    top = F.greatest(*[F.col(f"{prefix}{s}") for s in ordered])
+    expr = F.when(top <= 0, F.lit(None).cast("string"))
+    for s in ordered:
+        expr = expr.when(F.col(f"{prefix}{s}") == top, F.lit(s))
+    return expr
+
+
 def wind_features(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Most frequent sector of each station-day; ties to the alphabetically first.
 
-    ``mode`` keeps a small map (at most eight sectors) per group and merges
-    partial maps across tasks, so a busy station-day costs no extra shuffle.
+    Eight counters per station-day are summed before and after the shuffle, so
+    a busy station sends no raw rows.
     """
-    return per_day(wind_rows(wind_log, keys), keys, [F.mode("sector", deterministic=True).alias("wind_sector")])
+    return per_day(wind_rows(wind_log, keys), keys, sector_counts()).select(*keys, "day", mode_from_counts().alias("wind_sector"))
 
 
 def _script_rows(wind_log: DataFrame, keys) -> DataFrame:
@@ -52,9 +67,12 @@ def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Per station-day: modal direction text, its degrees and sector.
 
     Texts compare exactly; ties go to the smallest text in code-point order,
-    so '100' beats '90'.
+    so '100' beats '90'.  Raw rows are counted per text first; only these
+    counts are compared.
     """
-    days = per_day(_script_rows(wind_log, keys), keys, [F.mode("direction", deterministic=True).alias("wind_mode")])
+    counts = per_day(_script_rows(wind_log, keys), [*keys, "direction"], [F.count(F.lit(1)).alias("n")])
+    best = F.min(F.when(F.col("direction").isNotNull(), F.struct((-F.col("n")).alias("n"), "direction")))
+    days = counts.groupBy(*keys, "day").agg(best.alias("best")).select(*keys, "day", F.col("best.direction").alias("wind_mode"))
     deg = to_number("wind_mode")
     return days.select(*keys, "day", "wind_mode", deg.alias("wind_deg"), compass_sector(deg).alias("wind_sector"))
 

@@ -18,7 +18,7 @@ from ..plans.common import STATION_KEYS
 from ..plans.humidity import humidity_readings
 from ..plans.quality import LATE_AFTER_DAYS, late_flag
 from ..plans.thunder import phenomena_readings
-from ..plans.wind import wind_readings
+from ..plans.wind import mode_from_counts, sector_counts, wind_readings
 from ..session import new_run_dir
 from .source import changelog_writer, latest_rows, stream_feed
 
@@ -72,21 +72,6 @@ def thunder_stream(spark: SparkSession, data_dir: str, run_dir: str | None = Non
                        "station_id long, day date, thunder int")
 
 
-def sector_counts(sector: str = "sector") -> list:
-    """One counter per compass sector (the streaming form of a mode)."""
-    return [F.count_if(F.col(sector) == s).alias(f"n_{s}") for s in SECTORS]
-
-
-def mode_from_counts(prefix: str = "n_"):
-    """The most frequent sector from per-sector counters; ties alphabetical, null if none."""
-    ordered = sorted(SECTORS)
-    top = F.greatest(*[F.col(f"{prefix}{s}") for s in ordered])
-    expr = F.when(top <= 0, F.lit(None).cast("string"))
-    for s in ordered:
-        expr = expr.when(F.col(f"{prefix}{s}") == top, F.lit(s))
-    return expr
-
-
 def wind_stream(spark: SparkSession, data_dir: str, run_dir: str | None = None, keys=STATION_KEYS) -> DataFrame:
     """Daily prevailing wind sector per station, from the stream."""
     run_dir = run_dir or new_run_dir(spark, "wind_sector_stream")

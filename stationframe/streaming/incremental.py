@@ -21,10 +21,9 @@ from ..functions.labels import SECTORS
 from ..plans.common import STATION_KEYS
 from ..plans.humidity import humidity_readings
 from ..plans.thunder import phenomena_readings
-from ..plans.wind import wind_readings
+from ..plans.wind import mode_from_counts, sector_counts, wind_readings
 from ..session import read_stored
 from ..sources.feeds import load_feeds
-from .daily import mode_from_counts, sector_counts
 
 SOURCES = ("humidity_log", "wind_log", "phenomena_log")
 PARTIAL_COLUMNS = ["hum_rows", "hum_sum", "hum_n", "wind_rows", *[f"n_{s}" for s in SECTORS],

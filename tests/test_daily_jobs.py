@@ -201,3 +201,10 @@ def test_semantics_diff_from_feeds_matches_table_comparison(spark, sf0001):
     given = load_feeds(spark, sf0001, DAILY_FEEDS)
     by_tables = feat.semantics_diff(feat.feature_table(given), feat.feature_table(given, semantics="literal"))
     assert sorted(map(tuple, feat.feature_semantics_diff(given).collect())) == sorted(map(tuple, by_tables.collect()))
+
+
+def test_daily_tables_are_aggregated_by_hash(spark):
+    empty = feeds(spark)
+    for df in (feat.feature_table(empty), wind_features(empty["wind_log"])):
+        plan = df._jdf.queryExecution().toString()
+        assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
