@@ -205,6 +205,11 @@ def value_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.value_rejects(load_feeds(spark, data_dir, DAILY_FEEDS))
 
 
+def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import plausible
+    return plausible.implausible_readings(load_feeds(spark, data_dir, tuple(plausible.LIMITS)))
+
+
 def date_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     from .plans import quality
     return quality.date_rejects(load_feeds(spark, data_dir, DAILY_FEEDS))
@@ -306,6 +311,13 @@ def temperature_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
     return range_cuts(temp.temperature_features(load_feed(spark, data_dir, "temp_log")), "tmean", ["station_id"])
 
 
+def band_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    from .plans import plausible
+    logs = load_feeds(spark, data_dir, ("temp_log", "humidity_log"))
+    deliveries = {log: load_feed(spark, data_dir, log.replace("_log", "_delivery")) for log in logs}
+    return plausible.band_drift(logs, deliveries)
+
+
 # Streams ----------------------------------------------------------------------
 # A job given the ``run_dir`` of an earlier run goes on where that one stopped.
 
