@@ -35,8 +35,8 @@ LATIN_WORDS = re.compile(
 
 #: Longer words are merged with a heap.
 SHORT = 128
-#: Words whose tokens a worker remembers.
-REMEMBERED = 500_000
+#: Words whose tokens a worker remembers.  Idle workers keep them, about 13 MB each.
+REMEMBERED = 100_000
 
 _NONE = 1 << 40
 
