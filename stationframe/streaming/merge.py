@@ -6,8 +6,9 @@ of an upsert is the station: the feature table is recomputed for the
 stations the delivery touches (their feeds are selected by a semi-join
 before any work), and exactly those station partitions are replaced with
 dynamic partition overwrite.  Untouched stations are not read or written.
-Spark writes the new partitions to a staging folder and swaps them in at
-commit, so readers see the previous table until the merge completes.
+Spark writes the new partitions to a staging folder and moves them in one by
+one at commit, so a reader that starts at that moment may see some stations
+before the merge and others after it.
 """
 
 from __future__ import annotations
