@@ -1,16 +1,18 @@
 """Mixing documents to target weights when a document may belong to several domains.
 
 A classifier learned from labelled documents gives each document a share in
-every domain.  Each document then gets a rate between 0 and 1, the chance that
-it stays, such that the expected tokens of each domain meet the target weights.
-The rates minimise the squared distance to the targets by projected gradient
-steps.  A step needs only sums over all documents, as many as there are pairs of
-domains.
+every domain.  Each document then gets a positive weight, how often it is to be
+read, such that the weighted tokens of each domain meet the targets.  Documents of
+scarce domains are repeated, and those of plentiful ones are read once, so none is
+lost.  Of all such weights, those that differ least (in relative entropy) are
+found by Newton steps.  A step needs only sums over all documents, as many as
+there are pairs of domains.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -50,8 +52,8 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str], max_labelled: int =
     """Weights of a softmax classifier, learned from ``labelled`` (id, text, domain).
 
     At most ``max_labelled`` rows are used, picked by a hash of their id.  Rows of
-    other domains and null texts are left out.  Without rows every document
-    belongs equally to all domains.
+    other domains and null texts are left out.  No document belongs to a domain
+    without rows; without any rows every document belongs equally to all.
     """
     rows = (labelled.where(F.col("domain").isin(list(domains)) & F.col("text").isNotNull())
             .orderBy(F.xxhash64("id"), "id").limit(max_labelled)
@@ -61,6 +63,7 @@ def fit_domains(labelled: DataFrame, domains: Sequence[str], max_labelled: int =
         return weights
     x = np.column_stack([np.array([r.x for r in rows], np.float32), np.ones(len(rows), np.float32)])
     truth = np.array([[r.domain == d for d in domains] for r in rows], np.float32)
+    weights[-1, ~truth.any(axis=0)] = -1e9
     for _ in range(steps):
         weights -= 8.0 * (x.T @ (_softmax(x @ weights) - truth) / len(x) + 1e-5 * weights)
     return weights
@@ -86,47 +89,65 @@ def membership(text: Column, weights: np.ndarray) -> Column:
     return F.arrow_udf(run, "struct<tokens: bigint, shares: array<double>>").asNondeterministic()(text)
 
 
-def rate(shares: Column, steps: Sequence[np.ndarray]) -> Column:
-    """A document's rate: 1, changed by each step in turn and kept between 0 and 1."""
-    out = F.lit(1.0)
-    for step in steps:
-        move = sum((shares[k] * float(d) for k, d in enumerate(step)), F.lit(0.0))
-        out = F.greatest(F.lit(0.0), F.least(F.lit(1.0), out - move))
-    return out
+class Rates(NamedTuple):
+    """Log weight of each domain; a document's is their mean by its shares."""
 
+    domains: np.ndarray
+    #: Log weight of the documents that are read once.
+    once: float
 
-def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 60) -> list[np.ndarray]:
-    """Steps that lead ``members`` (tokens, shares) to the token weights of the domains.
 
-    The size of the mix is what the scarcest domain allows, and is lowered when
-    steps stop helping, since documents bring tokens of several domains at once.
-    The gradient is scaled by the tokens that the domains share, which keeps every step safe.
+def _log_weight(shares: Column, domains: np.ndarray) -> Column:
+    return sum((shares[k] * float(d) for k, d in enumerate(domains)), F.lit(0.0))
+
+
+def rate(shares: Column, rates: Rates) -> Column:
+    """A document's weight as a part of the largest possible one, between 0 and 1."""
+    return F.least(F.lit(1.0), F.exp(_log_weight(shares, rates.domains) - float(max(rates.domains))))
+
+
+def repeats(shares: Column, rates: Rates) -> Column:
+    """How often a document is to be read; less than once only if it belongs to unwanted domains."""
+    return F.exp(_log_weight(shares, rates.domains) - rates.once)
+
+
+def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 60) -> Rates:
+    """Rates that bring ``members`` (tokens, shares) to the token weights of the domains.
+
+    Domains without tokens are left out, and the others keep their proportions.
+    Where no weights meet the targets, the steps end once they stop helping.
     """
     size = len(weights)
-    target = np.array(weights, float) / sum(weights)
-    steps: list[np.ndarray] = []
-    total, before = None, float("inf")
-    while len(steps) < most:
-        r = rate(F.col("shares"), steps)
-        row = members.select("tokens", "shares", r.alias("r")).agg(
-            *(F.sum(F.col("tokens") * F.col("r") * F.col("shares")[k]) for k in range(size)),
-            *(F.sum(F.col("tokens") * F.col("shares")[a] * F.col("shares")[b]) for a in range(size) for b in range(size))).first()
-        have, shared = np.array([v or 0.0 for v in row[:size]]), np.array([v or 0.0 for v in row[size:]]).reshape(size, size)
-        if total is None:
-            total = min((h / t for h, t in zip(have, target) if t > 0), default=0.0)
-        off = have - total * target
-        if not total or np.abs(off).max() <= tolerance * total:
+    shares, target = F.col("shares"), np.array(weights, float)
+    have = np.array([v or 0.0 for v in members.agg(*(F.sum(F.col("tokens") * shares[k]) for k in range(size))).first()])
+    target = np.where(have > 0, target, 0.0)
+    if not target.any():
+        return Rates(np.zeros(size), 0.0)
+    total, target = have.sum(), target / target.sum()
+    domains = np.log(np.maximum(target, tolerance / size) * total, where=have > 0, out=np.zeros(size)) \
+        - np.log(have, where=have > 0, out=np.zeros(size))
+    best, least, idle = domains, float("inf"), 0
+    for _ in range(most):
+        read = F.col("tokens") * F.exp(_log_weight(shares, domains))
+        row = members.select("shares", read.alias("read")).agg(
+            *(F.sum(F.col("read") * shares[k]) for k in range(size)),
+            *(F.sum(F.col("read") * shares[a] * shares[b]) for a in range(size) for b in range(size))).first()
+        off, shared = np.array(row[:size]) / total - target, np.array(row[size:]).reshape(size, size) / total
+        error = np.abs(off).max()
+        idle = 0 if error < 0.99 * least else idle + 1
+        if error < least:
+            best, least = domains, error
+        if error <= tolerance * target[target > 0].min() or idle == 3:
             break
-        if np.abs(off).max() > 0.9 * before:
-            total *= 0.95
-            off = have - total * target
-        before = np.abs(off).max()
-        steps.append(np.linalg.pinv(shared + np.eye(size) * 1e-6 * max(1.0, shared.trace())) @ off)
-    return steps
+        step = np.linalg.pinv(shared, rcond=1e-9, hermitian=True) @ off
+        domains = domains - step / max(1.0, np.abs(step).max())
+    wanted = sum((shares[k] for k in range(size) if target[k] > 0), F.lit(0.0)) > 0.5
+    once = members.where(wanted & (F.col("tokens") > 0)).agg(F.min(_log_weight(shares, best))).first()[0]
+    return Rates(best, once or 0.0)
 
 
-def fit_mix(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> tuple[np.ndarray, list[np.ndarray]]:
-    """Learn the classifier from good labelled documents and their language, then the steps to the targets."""
+def fit_mix(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> tuple[np.ndarray, Rates]:
+    """Learn the classifier from good labelled documents and their language, then the rates that meet the targets."""
     good = F.broadcast(labels.where("quality = 1 and doc_id is not null").orderBy(F.xxhash64("doc_id"), "doc_id")
                        .limit(MAX_LABELLED).select("doc_id"))
     labelled = documents.join(good, "doc_id", "left_semi").select(F.col("doc_id").alias("id"), "text", F.col("lang").alias("domain"))
@@ -136,27 +157,31 @@ def fit_mix(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float
     return weights, fit_rates(members, list(targets.values()))
 
 
-def mixed(documents: DataFrame, weights: np.ndarray, steps: Sequence[np.ndarray]) -> DataFrame:
-    """``documents`` with a struct ``mix``: tokens, shares, rate, and whether the document stays.
+def mixed(documents: DataFrame, weights: np.ndarray, rates: Rates) -> DataFrame:
+    """``documents`` with a struct ``mix``: tokens, shares, rate, repeats, and whether the document stays.
 
-    The draw is a hash of the id, so it is the same in every run; rows without
-    an id share one draw.  An existing column of that name is replaced.
+    A document that is to be read less than once stays by chance.  The draw is a
+    hash of the id, so it is the same in every run; rows without an id share one
+    draw.  An existing column of that name is replaced.
     """
     out = documents.withColumn("mix", membership(F.col("text"), weights))
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    out = out.withColumn("mix", F.col("mix").withField("rate", rate(F.col("mix.shares"), steps)))
-    return out.withColumn("mix", F.col("mix").withField("stays", draw < F.col("mix.rate")))
+    times = repeats(F.col("mix.shares"), rates)
+    return out.withColumn("mix", F.col("mix").withField("rate", rate(F.col("mix.shares"), rates))
+                          .withField("repeats", F.greatest(F.lit(1.0), times)).withField("stays", draw < times))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its tokens, its share in each language, its rate and whether it stays."""
+    """Every document with its tokens, its share in each language, its rate, its repeats and whether it stays."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    weights, steps = fit_mix(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mixed(documents.select("doc_id", "text"), weights, steps).select(
-        "doc_id", "mix.tokens", *(F.col("mix.shares")[k].alias(f"share_{d}") for k, d in enumerate(TARGETS)), "mix.rate", "mix.stays")
+    weights, rates = fit_mix(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
+    return mixed(documents.select("doc_id", "text"), weights, rates).select(
+        "doc_id", "mix.tokens", *(F.col("mix.shares")[k].alias(f"share_{d}") for k, d in enumerate(TARGETS)),
+        "mix.rate", "mix.repeats", "mix.stays")
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents that the mix keeps."""
+    """The documents of the mix, each once, with ``repeats``: how often it is to be read."""
     fitted = fit_mix(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mixed(documents, *fitted).where("mix.stays").select(*documents.columns)
+    return mixed(documents, *fitted).where("mix.stays").select(
+        *(c for c in documents.columns if c != "repeats"), F.col("mix.repeats").alias("repeats"))

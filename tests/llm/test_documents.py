@@ -153,6 +153,14 @@ def test_rates_meet_the_targets(spark):
     assert abs(a - b) < 0.01 * (a + b) and 0 <= low < high <= 1
 
 
+def test_scarce_domains_are_repeated_and_no_document_is_lost(spark):
+    members = spark.createDataFrame([(100, [0.1, 0.9, 0.0] if k % 100 == 0 else [0.99, 0.01, 0.0]) for k in range(1000)], "tokens long, shares array<double>")
+    rates = mixing.fit_rates(members, [0.6, 0.2, 0.2])  # the third domain has no documents
+    read = members.withColumn("n", mixing.repeats(F.col("shares"), rates))
+    a, b, low = read.agg(*(F.sum(F.col("n") * F.col("shares")[k]) for k in (0, 1)), F.min("n")).first()
+    assert abs(b / (a + b) - 0.25) < 0.001 and low > 0.999999
+
+
 def test_mix_of_odd_and_empty_tables(spark, documents, rows):
     out = mixing.mixed(documents, *mixing.fit_mix(documents, labels(spark, [(k, 1, 0) for k in range(30)])))
     assert out.count() == len(rows) and out.where("mix.rate < 0 or mix.rate > 1 or mix.rate is null").count() == 0
