@@ -1,8 +1,8 @@
 """Removal of personal data: fixed patterns, and terms that give a protected value away.
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern.
-Each distinct value is a protected entity.  Words that stand near one are
-clues: the corpus tells how much a clue reveals, as the pointwise mutual
+Each distinct value is a protected entity.  The words of the texts that hold it
+are clues: the corpus tells how much a clue reveals, as the pointwise mutual
 information of word and value against the information of the value itself.
 Clues above the disclosure threshold are generalised, and those that all but
 name the value are removed, wherever they stand in the text.
@@ -33,15 +33,16 @@ PATTERNS = {
 #: A character without which a text holds no match; it saves running the pattern.
 NEEDS = {"email": "@", "ip": ".", "card": None, "phone": "+"}
 
-#: Characters on either side of a value in which words count as clues to it.
-REACH = 80
-#: Different surroundings in which a clue must stand near the same value.  Copies
-#: of a text repeat their surroundings and so prove nothing.
-MIN_CONTEXTS = 3
+#: Different texts in which a clue must stand with the same value.  Copies of a
+#: text prove nothing more.
+MIN_TEXTS = 3
 #: Bits that a clue must reveal at least, and the shares of the value's own
 #: information from which a clue is generalised or removed.
 MIN_BITS, GENERALISE_AT, REMOVE_AT = 6.0, 0.6, 0.9
 
+#: A phone number may hold an address, and either may touch an e-mail.
+MASKING_ORDER = ("phone", "email", "ip", "card")
+
 _PIECE = 512
 
 
@@ -89,27 +90,25 @@ def _before(sizes: Column) -> Column:
 
 
 def located(kind: str, text: Column, pattern: Column) -> Column:
-    """Every match, left to right: ``array<struct<kind, start, end, value, before, after>>``.
+    """Every match, left to right: ``array<struct<kind, start, end, value>>``.
 
-    Positions count code points and the end is exclusive.  ``before`` and
-    ``after`` hold the text around the match, up to the next match.
+    Positions count code points and the end is exclusive.
     """
     def rows(gaps: Column) -> Column:
         found = F.regexp_extract_all(text, pattern, F.lit(0))
         n = F.size(gaps) - 1
-        left = F.zip_with(F.slice(gaps, F.lit(1), n), found, lambda gap, value: F.struct(
-            F.length(gap).alias("gap"), value.alias("value"), F.right(gap, F.lit(REACH)).alias("before")))
-        return F.zip_with(left, F.slice(gaps, F.lit(2), n), lambda m, gap: m.withField("after", F.left(gap, F.lit(REACH))))
+        return F.zip_with(F.slice(gaps, F.lit(1), n), found, lambda gap, value: F.struct(
+            F.length(gap).alias("gap"), value.alias("value")))
 
     def place(matches: Column) -> Column:
         return F.zip_with(matches, _before(F.transform(matches, lambda m: m["gap"] + F.length(m["value"]))), lambda m, at: F.struct(
             F.lit(kind).alias("kind"), (at + m["gap"]).alias("start"), (at + m["gap"] + F.length(m["value"])).alias("end"),
-            m["value"].alias("value"), m["before"].alias("before"), m["after"].alias("after")))
+            m["value"].alias("value")))
 
     return _let(_let(F.split(text, pattern, -1), rows), place)
 
 
-SPANS = "array<struct<kind: string, start: int, end: int, value: string, before: string, after: string>>"
+SPANS = "array<struct<kind: string, start: int, end: int, value: string>>"
 
 
 def base_spans(text: Column) -> Column:
@@ -133,30 +132,39 @@ def revealing_terms(work: Workspace, documents: DataFrame, marked: DataFrame) ->
     """Per document, the clues that say too much: ``doc_id``, ``generalise`` and ``remove``.
 
     ``marked`` holds ``doc_id`` and ``spans``.  A clue is a word of three or more
-    letters or digits within ``REACH`` characters of a value.
+    letters or digits anywhere in the text, outside the values themselves.  Each
+    distinct text counts once, however many copies it has.
     """
-    values = marked.where("doc_id is not null").select("doc_id", F.explode("spans").alias("m")) \
-        .select("doc_id", F.xxhash64("m.kind", F.lower("m.value")).alias("value"),
-                F.concat(_words(F.col("m.before")), F.array(F.lit("")), _words(F.col("m.after"))).alias("near"))
-    place = F.transform("near", lambda w, k: F.struct(w.alias("term"), F.xxhash64(
-        F.try_element_at("near", F.when(k > 0, k)), F.try_element_at("near", k + 2)).alias("context")))
-    clues = work.save(values.select("doc_id", "value", F.explode(place).alias("c")).select("doc_id", "value", "c.*")
-                      .where("term <> ''").distinct())
-    pairs = clues.groupBy("value", "term", "context").agg(F.count("*").alias("n")) \
-        .groupBy("value", "term").agg(F.sum("n").alias("together"), F.count("*").alias("contexts")) \
-        .where((F.col("contexts") >= MIN_CONTEXTS) & (2 * F.col("contexts") >= F.col("together")))
-    value_count = values.select("doc_id", "value").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
-    term_count = documents.select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term")) \
-        .groupBy("term").agg(F.count("*").alias("with_term"))
-    total = F.lit(float(max(1, documents.count())))
+    texts = work.save(documents.where("doc_id is not null").select("doc_id", F.xxhash64("text").alias("content")))
+    first = texts.groupBy("content").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
+    total = float(max(1, texts.agg(F.count_distinct("content")).first()[0]))
+    copies = work.save(texts.join(first.where("n > 1"), "content").where("doc_id <> first").select("doc_id").distinct())
+    most = total / 2 ** MIN_BITS  # what stands in more texts cannot share MIN_BITS with anything
+
+    values = work.save(marked.where("doc_id is not null").select("doc_id", F.explode("spans").alias("m"))
+                       .select("doc_id", F.xxhash64("m.kind", F.lower("m.value")).alias("value")).distinct())
+    single = values.join(copies, "doc_id", "left_anti")
+    value_count = work.save(single.groupBy("value").agg(F.count("*").alias("with_value"))
+                            .where(F.col("with_value").between(MIN_TEXTS, most)))
+    told = work.save(single.join(value_count, "value").select("doc_id", "value"))
+    term_count = work.save(documents.where("doc_id is not null").select("doc_id", "text").join(copies, "doc_id", "left_anti")
+                           .select(F.explode(F.array_distinct(_words(F.col("text")))).alias("term"))
+                           .groupBy("term").agg(F.count("*").alias("with_term")).where(F.col("with_term").between(MIN_TEXTS, most)))
+    rest = work.save(documents.select("doc_id", "text").join(told.select("doc_id").distinct(), "doc_id", "left_semi"))
+    for kind in MASKING_ORDER:
+        rest = rest.withColumn("text", _masked(kind, F.col("text"), " "))
+    clues = work.save(rest).select("doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("term")) \
+        .distinct().join(term_count.select("term"), "term")
+    pairs = work.save(clues.join(told, "doc_id").groupBy("value", "term").agg(F.count("*").alias("together"))
+                      .where(F.col("together") >= MIN_TEXTS))
     bits = F.log2(total * F.col("together") / (F.col("with_value") * F.col("with_term")))
     share = bits / F.log2(total / F.col("with_value"))
-    found = work.save(work.save(pairs).join(value_count, "value").join(term_count, "term")
+    found = work.save(pairs.join(value_count, "value").join(term_count, "term")
                       .withColumn("share", share).where((bits >= MIN_BITS) & (F.col("share") >= GENERALISE_AT))
-                      .select("value", "term", (F.col("share") >= REMOVE_AT).alias("remove")))
-    return work.save(clues.join(found, ["value", "term"]).groupBy("doc_id").agg(
-        F.collect_set(F.when(~F.col("remove"), F.col("term"))).alias("generalise"),
-        F.collect_set(F.when(F.col("remove"), F.col("term"))).alias("remove")))
+                      .groupBy("value").agg(F.collect_set(F.when(F.col("share") < REMOVE_AT, F.col("term"))).alias("generalise"),
+                                            F.collect_set(F.when(F.col("share") >= REMOVE_AT, F.col("term"))).alias("remove")))
+    return work.save(values.join(found, "value").groupBy("doc_id").agg(
+        *(F.array_distinct(F.flatten(F.collect_list(c))).alias(c) for c in ("generalise", "remove"))))
 
 
 def _any_of(terms: Column) -> Column:
@@ -164,11 +172,11 @@ def _any_of(terms: Column) -> Column:
     return F.concat(F.lit(r"(?iu)(?<![\p{L}\p{N}])(?:"), F.array_join(terms, "|"), F.lit(r")(?![\p{L}\p{N}])"))
 
 
-def _masked(kind: str, text: Column) -> Column:
-    """The text with each valid match replaced by its kind."""
+def _masked(kind: str, text: Column, label: str) -> Column:
+    """The text with each valid match replaced by ``label``."""
     def rebuild(gaps: Column) -> Column:
         shown = F.transform(F.regexp_extract_all(text, F.lit(PATTERNS[kind]), F.lit(0)),
-                            lambda v: F.when(is_valid(kind, v), F.lit(f"[{kind.upper()}]")).otherwise(v))
+                            lambda v: F.when(is_valid(kind, v), F.lit(label)).otherwise(v))
         return F.array_join(F.flatten(F.zip_with(gaps, shown, lambda g, v: F.array(g, F.coalesce(v, F.lit(""))))), "")
     return F.when(text.rlike(PATTERNS[kind]), _let(F.split(text, F.lit(PATTERNS[kind]), -1), rebuild)).otherwise(text)
 
@@ -191,8 +199,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     text, named = F.coalesce("row.text", F.lit("")), F.concat("generalise", "remove")
     more = F.when(F.size(named) > 0, located("term", text, _any_of(named)).cast(SPANS)).otherwise(F.array().cast(SPANS))
     rows = rows.withColumn("spans", F.concat(base_spans(text), more)).withColumn("clean", F.col("row.text"))
-    for kind in ("phone", "email", "ip", "card"):  # a phone number may hold an address, and either may touch an e-mail
-        rows = rows.withColumn("clean", F.when(F.size("spans") > 0, _masked(kind, F.col("clean"))).otherwise(F.col("clean")))
+    for kind in MASKING_ORDER:
+        rows = rows.withColumn("clean", F.when(F.size("spans") > 0, _masked(kind, F.col("clean"), f"[{kind.upper()}]")).otherwise(F.col("clean")))
     for terms_of, shown in (("generalise", "[TERM]"), ("remove", "")):
         rows = rows.withColumn("clean", F.when(F.size(terms_of) > 0, F.regexp_replace(
             "clean", _any_of(F.col(terms_of)), F.lit(shown))).otherwise(F.col("clean")))

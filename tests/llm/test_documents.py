@@ -122,6 +122,15 @@ def test_terms_that_reveal_a_value_go(spark, documents):
     assert any(r.text is None and r.found.text is None for r in found.values())
 
 
+def test_terms_reveal_a_value_from_anywhere_and_despite_copies(spark):
+    # Invented: one person, always named in the same words before the address and once far from it.
+    told = [f"note{k} Jane Doevitz <jane@mail.example> wrote {'so it goes ' * 30} Farawell topic{k}" for k in range(5)]
+    texts = told + told[:1] * 300 + [f"so it goes and Jane wrote number{k}" for k in range(600)]
+    found = pii.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.where("doc_id < 305").collect():
+        assert "Doevitz" not in r.found.text and "Farawell" not in r.found.text and "so it goes" in r.found.text
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_encoding_matches_the_tokenizers_library(documents, rows):
     tokenizers = pytest.importorskip("tokenizers")
