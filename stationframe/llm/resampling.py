@@ -101,13 +101,14 @@ def resample(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The drawn documents: ``doc_id``, ``log_weight`` and ``draw``, the weight with its noise.
 
     The target model is learned from documents of ``labels`` with quality 1 that
-    are not toxic.  The share of documents drawn is the share of quality 1 among
-    the labelled ones.  The noise is a hash of the id.  Rows without an id are never drawn;
+    are not toxic.  The share of documents drawn is the share of such documents
+    among the labelled ones.  The noise is a hash of the id.  Rows without an id are never drawn;
     without labels every document is.
     """
     judged = labels.where("doc_id is not null and quality is not null")
-    share = judged.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0]
-    picked = judged.where("quality = 1 and coalesce(toxic, 0) <> 1").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("doc_id")
+    good = F.expr("quality = 1 and coalesce(toxic, 0) <> 1")
+    share = judged.agg(F.avg(good.cast("double"))).first()[0]
+    picked = judged.where(good).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED).select("doc_id")
     ratio = log_ratio(ngram_counts(documents.join(F.broadcast(picked), "doc_id", "left_semi")), ngram_counts(documents))
     uniform = (F.pmod(F.xxhash64(F.lit("draw"), "doc_id"), F.lit(1 << 50)) + 0.5) / float(1 << 50)
     weighed = Workspace(documents.sparkSession, "resampling").save(

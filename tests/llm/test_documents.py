@@ -190,6 +190,11 @@ def test_resampling_prefers_texts_like_the_good_ones(spark, documents, rows):
     assert len(drawn) == 56 and sum(k < 52 for k in drawn) >= 48
 
 
+def test_toxic_documents_do_not_raise_the_number_drawn(spark, documents):
+    marks = labels(spark, [(k, 1, int(k >= 10)) for k in range(40)])
+    assert resampling.resample(documents.where("doc_id < 40"), marks).count() == 10
+
+
 def test_licences_come_from_the_file_or_the_nearest_directory(spark):
     files = spark.createDataFrame([
         (1, "LICENSE", "Released under the MIT License."), (2, "a/LICENSE.txt", "Licensed under the Apache License, Version 2.0.\nmore"),
