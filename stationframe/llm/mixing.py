@@ -29,14 +29,14 @@ TARGETS = {"en": 0.55, "de": 0.17, "fr": 0.17, "es": 0.11}
 MAX_LABELLED = 8_000
 
 FEATURES = 512
-_PAIRS = (mix(np.arange(65536, dtype=np.uint64)) % np.uint64(FEATURES)).astype(np.int64)
+_PAIRS = (mix(np.arange(65536, dtype=np.uint64)) % np.uint64(FEATURES)).astype(np.int32)
 
 
 def text_features(block) -> np.ndarray:
     """How often each pair of neighbouring bytes occurs, hashed to a fixed width and scaled to length one."""
     size = int(block.bounds[-1])
-    data = LOWER[block.data[:size]].astype(np.int64)
-    text = np.repeat(np.arange(block.n), np.diff(block.bounds))
+    data = LOWER[block.data[:size]].astype(np.int32)
+    text = np.repeat(np.arange(block.n, dtype=np.int32), np.diff(block.bounds))
     same = text[1:] == text[:-1]
     at = (text[1:] * FEATURES + _PAIRS[data[:-1] * 256 + data[1:]])[same]
     counts = np.sqrt(np.bincount(at, minlength=block.n * FEATURES).reshape(block.n, FEATURES))

@@ -4,10 +4,10 @@ Candidates come from a chosen-path join.  Every distinct text is a set of
 sampled shingles.  A run sends each set down a few paths, each named by a
 shingle that a hash of the path picks, so similar sets tend to pick the same
 ones.  Small buckets are compared by brute force.  Sets in large buckets are
-compared with the bucket's first member, and those like it are tied to it.  Only
-the others, and the tied ones that may be similar to one of them, go one shingle
-deeper.  Runs repeat until a pair at the threshold is found with the target
-probability.
+compared with the bucket's first member, and those like it are tied to it.  The
+others go one shingle deeper.  Tied ones that may be similar to one of them are
+compared with them there and then, or go deeper too if the others are many.  Runs
+repeat until a pair at the threshold is found with the target probability.
 
 The candidates are joined into families, and inside a family every pair is
 compared exactly, in blocks, on its whole shingle sets.
@@ -197,6 +197,21 @@ def _compare_buckets(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _compare_sides(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
+    """For each member of a group that is not tied, the tied members whose samples are like its own."""
+    ids, tied_in = table.column("rep").to_numpy(), table.column("tied").to_numpy()
+    samples, sizes = _matrix(table.column("sample"))
+    found = [(np.empty(0, np.int64),) * 2]
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        inside, outside = a + np.flatnonzero(tied_in[a:b]), a + np.flatnonzero(~tied_in[a:b])
+        for k in outside:
+            like = inside[_common(np.broadcast_to(samples[k], (len(inside), SAMPLE)), np.full(len(inside), sizes[k]),
+                                  samples[inside], sizes[inside]) >= FAMILY]
+            found.append((np.full(len(like), ids[k]), ids[like]))
+    a, b = tied(*(np.concatenate(x) for x in zip(*found)))
+    return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def candidate_links(work: Workspace, sets: DataFrame, recall: float = RECALL) -> DataFrame:
     """Chosen-path join of ``sets`` (rep, sample): links ``(a, b)`` between sets that look alike."""
     level = work.save(sets.select("rep", F.explode(first_paths(runs_for(recall))("sample")).alias("path")))
@@ -215,9 +230,18 @@ def candidate_links(work: Workspace, sets: DataFrame, recall: float = RECALL) ->
             "path", "rep", "first", F.arrow_udf(descend, STEP)("path", "sample", "first_sample").alias("d")))
         links.append(below.where((F.col("d.common") >= FAMILY) & (F.col("rep") != F.col("first")))
                      .select(F.col("rep").alias("a"), F.col("first").alias("b")))
-        others = below.where(F.col("d.common") < FAMILY).groupBy("path").agg(F.max("d.common").alias("nearest"))
-        level = below.join(others, "path").where(F.col("d.common") < F.col("nearest") + APART) \
-            .select("rep", F.explode("d.paths").alias("path"))
+        others = work.save(below.where(F.col("d.common") < FAMILY).groupBy("path")
+                           .agg(F.max("d.common").alias("nearest"), F.count("*").alias("others"))
+                           .join(large.select("path", F.ceil(F.col("members") / BLOCK_ROWS).cast("int").alias("chunks")), "path"))
+        few, is_tied = F.col("others") <= SMALL_BUCKET, F.col("d.common") >= FAMILY
+        near = work.save(below.join(others, "path").where(F.col("d.common") < F.col("nearest") + APART)
+                         .select("path", "rep", "chunks", few.alias("few"), is_tied.alias("tied"),
+                                 F.when(~few | ~is_tied, F.col("d.paths")).alias("paths")))
+        level = near.where("paths is not null").select("rep", F.explode("paths").alias("path"))
+        own = F.pmod(F.hash("rep"), "chunks")
+        chunk = F.when(F.col("tied"), F.array(own)).otherwise(F.sequence(F.lit(0), F.col("chunks") - 1))
+        sides = near.where("few").select("path", F.explode(chunk).alias("chunk"), "rep", "tied").join(sets, "rep")
+        links.append(map_groups(sides.select("path", "chunk", "rep", "tied", "sample"), ["path", "chunk"], _compare_sides, "a bigint, b bigint"))
     rows = in_blocks(buckets[0].union(buckets[1]).union(buckets[2]), "rep", F.ceil(F.col("members") / BLOCK_ROWS))
     links.append(map_groups(rows.join(sets, "rep").select("path", "lo", "hi", "rep", "sample"),
                             ["path", "lo", "hi"], _compare_buckets, "a bigint, b bigint"))

@@ -24,7 +24,7 @@ LOWER[65:91] += 32
 
 # Texts are handled this many bytes at a time (or one text, if longer), which
 # bounds the memory of a task whatever the size of its Arrow batches.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 BLOCK_TEXTS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
