@@ -181,6 +181,25 @@ def semantics_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.feature_semantics_diff(load_feeds(spark, data_dir, DAILY_FEEDS))
 
 
+# Rain forecast ------------------------------------------------------------------
+# The aligned days are saved first: a model is learned from them, then applied to them.
+
+def rain_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from .plans import forecast
+    days = forecast.forecast_days(load_feeds(spark, data_dir, DAILY_FEEDS))
+    return forecast.rain_forecast(_saved(days, out_dir, "forecast_days"))
+
+
+def rain_forecast_skill(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from .plans import forecast
+    return forecast.rain_forecast_skill(_saved(feat.training_set(load_feeds(spark, data_dir, DAILY_FEEDS)), out_dir, "training_set"))
+
+
+def forecast_feature_value(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    from .plans import forecast
+    return forecast.forecast_feature_value(feature_table(spark, data_dir, out_dir))
+
+
 # Data quality -----------------------------------------------------------------
 
 def _profiles(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str = "day") -> DataFrame:
+def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str = "day",
+                   keep_open: bool = False) -> DataFrame:
     """``out`` is ``flag`` of the same station on ``day + 1``.
 
     Days whose next calendar day is absent (gaps, each station's last day)
-    are dropped.  Every daily row is offered twice, as itself and as the
+    are dropped, or stay without a label if ``keep_open``.  Every daily row is offered twice, as itself and as the
     "next day" of ``day - 1``, and one aggregation on (station, day) pairs
     them up: a single shuffle on the station-day, no station gathered in one
     task, and the daily table computed once for both roles.
@@ -21,7 +22,8 @@ def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str
                     *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in carried], F.col(flag).alias("_next"))
     both = own.unionByName(nxt).groupBy(*keys, day).agg(
         *[F.max(c).alias(c) for c in carried], F.max("_next").alias(out), F.count(F.col(flag)).alias("_own"))
-    return both.where((F.col("_own") > 0) & F.col(out).isNotNull()).select(*keys, day, *carried, out)
+    labelled = F.lit(True) if keep_open else F.col(out).isNotNull()
+    return both.where((F.col("_own") > 0) & labelled).select(*keys, day, *carried, out)
 
 
 def next_row_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str = "day") -> DataFrame:
