@@ -1,13 +1,14 @@
 """Daily rollups maintained incrementally from batches of arriving rows.
 
-Rows are taken in batches by arrival time (``received_at``).  Each batch is
-reduced to partial daily aggregates (sums, counts, per-sector counts, a
-max), written to its own folder, and then committed by a marker; the stored
-daily table is the merge of all committed partials.  Partial aggregates are
-additive, so the result is the same for any batch sizes, and a job stopped
-after any batch resumes after the last commit: a half-written batch is
-simply rewritten, never counted twice.  Every few batches the committed
-partials are folded into a compacted base, so reads stay cheap.
+Each feed is read as a file stream, whose checkpoint remembers which files have been
+taken, so a feed or a file that comes late is never skipped, whatever arrival times it
+holds.  The rows of new files are taken in batches by arrival time (``received_at``).
+Each batch is reduced to partial daily aggregates (sums, counts, per-sector counts, a
+max), written to its own folder, and then committed by a marker that says how far it
+went.  A job stopped after any batch resumes behind the last marker; a half-written
+batch is written again, never counted twice.  The stored daily table is the merge of
+all committed partials, and as these are additive it is the same for any batch sizes.
+Every few batches they are folded into one base, so reads stay cheap.
 """
 
 from __future__ import annotations
@@ -23,12 +24,18 @@ from ..plans.humidity import humidity_readings
 from ..plans.thunder import phenomena_readings
 from ..plans.wind import mode_from_counts, sector_counts, wind_readings
 from ..session import read_stored
-from ..sources.feeds import load_feeds
+from .source import stream_feed
 
-SOURCES = ("humidity_log", "wind_log", "phenomena_log")
-PARTIAL_COLUMNS = ["hum_rows", "hum_sum", "hum_n", "wind_rows", *[f"n_{s}" for s in SECTORS],
-                   "thunder_rows", "thunder_max"]
-_SUMMED = [c for c in PARTIAL_COLUMNS if c != "thunder_max"]
+_SUMMED = ["hum_rows", "hum_sum", "hum_n", "wind_rows", *[f"n_{s}" for s in SECTORS], "thunder_rows"]
+
+#: For each feed, how its rows are read and reduced to additive daily aggregates.
+SOURCES = {
+    "humidity_log": (humidity_readings, lambda: [
+        F.count(F.lit(1)).alias("hum_rows"), F.sum("humidity").alias("hum_sum"), F.count("humidity").alias("hum_n")]),
+    "wind_log": (wind_readings, lambda: [F.count(F.lit(1)).alias("wind_rows"), *sector_counts()]),
+    "phenomena_log": (phenomena_readings, lambda: [F.count(F.lit(1)).alias("thunder_rows"), F.max("thunder").alias("thunder_max")]),
+}
+PARTIAL = "station_id long, day date, hum_sum double, thunder_max int, " + ", ".join(f"{c} long" for c in _SUMMED if c != "hum_sum")
 
 
 def batch_bounds(start: dt.datetime, end: dt.datetime, batch: dt.timedelta) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -40,22 +47,6 @@ def batch_bounds(start: dt.datetime, end: dt.datetime, batch: dt.timedelta) -> l
     return bounds
 
 
-def partial_rollup(feeds: dict[str, DataFrame], lo, hi, keys=STATION_KEYS) -> DataFrame:
-    """Additive daily aggregates of the rows that arrived in [lo, hi)."""
-    def window(df):
-        return df.where((F.col("received_at") >= F.lit(lo).cast("timestamp_ntz"))
-                        & (F.col("received_at") < F.lit(hi).cast("timestamp_ntz")))
-
-    hum = humidity_readings(window(feeds["humidity_log"]), keys).groupBy(*keys, "day").agg(
-        F.count(F.lit(1)).alias("hum_rows"), F.sum("humidity").alias("hum_sum"), F.count("humidity").alias("hum_n"))
-    wind = wind_readings(window(feeds["wind_log"]), keys).groupBy(*keys, "day").agg(
-        F.count(F.lit(1)).alias("wind_rows"), *sector_counts())
-    thunder = phenomena_readings(window(feeds["phenomena_log"]), keys).groupBy(*keys, "day").agg(
-        F.count(F.lit(1)).alias("thunder_rows"), F.max("thunder").alias("thunder_max"))
-    union = hum.unionByName(wind, allowMissingColumns=True).unionByName(thunder, allowMissingColumns=True)
-    return merge_partials(union, keys)
-
-
 def merge_partials(df: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Combine partial aggregates of the same station-day."""
     aggs = [F.sum(c).alias(c) for c in _SUMMED] + [F.max("thunder_max").alias("thunder_max")]
@@ -78,91 +69,79 @@ def finish(partials: DataFrame, keys=STATION_KEYS) -> DataFrame:
 class IncrementalRollup:
     """A stored daily table fed batch by batch, restartable after any batch.
 
-    Layout under ``store``: ``partials/batch=N`` (one folder per batch),
-    ``commits/batch=N`` (a marker written after the batch's partials), and
-    ``base/upto=N`` (compacted partials of batches 0..N).
+    Layout under ``store``: ``progress/<feed>`` (the checkpoint of its stream),
+    ``partials/batch=<name>`` and ``commits/batch=<name>`` (a batch's aggregates, and the
+    marker written after them), ``base/fold=N`` (partials folded together) and
+    ``folded/fold=N`` (the names of the batches in it, written last).
     """
 
-    def __init__(self, spark: SparkSession, store: str, keys=STATION_KEYS, compact_every: int = 8):
-        self.spark, self.store, self.keys, self.compact_every = spark, store.rstrip("/"), keys, compact_every
-
-    def _ids(self, sub: str, column: str) -> list[int]:
-        df = read_stored(self.spark, f"{self.store}/{sub}")
-        if df is None:
-            return []
-        return sorted(r[0] for r in df.select(column).distinct().collect())
-
-    def committed(self) -> list[int]:
-        """Batch ids whose partials are complete (a small listing, one row per batch)."""
-        return self._ids("commits", "batch")
-
-    def covered(self) -> dt.datetime | None:
-        """The arrival time up to which, exclusive, all rows are in the table."""
-        commits = read_stored(self.spark, f"{self.store}/commits")
-        return None if commits is None else commits.agg(F.max("upto")).first()[0]
-
-    def apply(self, batch_id: int, partial: DataFrame, upto: dt.datetime) -> None:
-        partial.write.mode("overwrite").parquet(f"{self.store}/partials/batch={batch_id}")
-        self.spark.createDataFrame([(batch_id, upto)], "committed_batch int, upto timestamp_ntz").write.mode("overwrite") \
-            .parquet(f"{self.store}/commits/batch={batch_id}")
-
-    def _merged(self, done: list[int]) -> DataFrame | None:
-        bases = [b for b in self._ids("base", "upto") if b in done]
-        base_id = max(bases) if bases else -1
-        frames = []
-        if base_id >= 0:
-            frames.append(self.spark.read.parquet(f"{self.store}/base/upto={base_id}"))
-        later = [b for b in done if b > base_id]
-        if later:
-            parts = self.spark.read.parquet(f"{self.store}/partials").where(F.col("batch").isin(later)).drop("batch")
-            frames.append(parts)
-        if not frames:
-            return None
-        union = frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1], allowMissingColumns=True)
-        return merge_partials(union, self.keys)
-
-    def compact(self) -> None:
-        done = self.committed()
-        merged = self._merged(done)
-        if merged is not None and done:
-            merged.write.mode("overwrite").parquet(f"{self.store}/base/upto={max(done)}")
-
-    def table(self) -> DataFrame:
-        merged = self._merged(self.committed())
-        if merged is None:
-            return self.spark.createDataFrame(
-                [], "station_id long, day date, humidity double, wind_sector string, thunder int")
-        return finish(merged, self.keys)
-
-    def run(self, feeds: dict[str, DataFrame], batch: dt.timedelta, stop_after: int | None = None) -> DataFrame:
-        """Apply the rows that arrived since the last commit, in batches; optionally stop early.
-
-        A batch ends at the last arrival at the latest, and its end is stored with
-        its commit.  The next run starts there, whatever its own batch size.
+    def __init__(self, spark: SparkSession, store: str, keys=STATION_KEYS, fold_every: int = 8):
+        self.spark, self.store, self.keys, self.fold_every = spark, store.rstrip("/"), keys, fold_every
+
+    def _stored(self, part: str, schema: str) -> DataFrame:
+        found = read_stored(self.spark, f"{self.store}/{part}", schema)
+        return self.spark.createDataFrame([], schema) if found is None else found
+
+    def commits(self) -> DataFrame:
+        """One row per finished batch: its feed and round of the stream, and the arrival time it covers, exclusive."""
+        return self._stored("commits", "feed string, round long, upto timestamp_ntz, batch string")
+
+    def take(self, feed: str, rows: DataFrame, stream_round: int, size: dt.timedelta) -> None:
+        """Apply the rows of one round of the feed's stream, in batches of ``size`` by arrival time.
+
+        A round that was stopped comes again with the same rows, and goes on behind
+        its last finished batch.  Rows without an arrival time count as the first to arrive.
         """
-        first, last = arrival_span(feeds)
-        if first is None:
-            return self.table()
-        bounds = batch_bounds(self.covered() or first, last + dt.timedelta(microseconds=1), batch)
-        for batch_id, (lo, hi) in enumerate(bounds[:stop_after], max(self.committed(), default=-1) + 1):
-            self.apply(batch_id, partial_rollup(feeds, lo, hi, self.keys), hi)
-            if (batch_id + 1) % self.compact_every == 0:
-                self.compact()
-        return self.table()
-
-
-def arrival_span(feeds: dict[str, DataFrame]) -> tuple[dt.datetime, dt.datetime]:
-    """Earliest and latest arrival over the sub-daily feeds (two scalars)."""
-    spans = [df.agg(F.min("received_at"), F.max("received_at")) for df in feeds.values()]
-    union = spans[0]
-    for s in spans[1:]:
-        union = union.unionByName(s)
-    row = union.agg(F.min(union.columns[0]), F.max(union.columns[1])).first()
-    return row[0], row[1]
+        read, aggregates = SOURCES[feed]
+        first, last = rows.agg(F.min("received_at"), F.max("received_at")).first()
+        first, last = first or dt.datetime(1970, 1, 1), last or dt.datetime(1970, 1, 1)
+        done = self.commits().where((F.col("feed") == feed) & (F.col("round") == stream_round)).agg(F.max("upto")).first()[0]
+        arrived = F.coalesce("received_at", F.lit(first).cast("timestamp_ntz"))
+        for lo, hi in batch_bounds(done or first, last + dt.timedelta(microseconds=1), size):
+            part = rows.where((arrived >= F.lit(lo).cast("timestamp_ntz")) & (arrived < F.lit(hi).cast("timestamp_ntz")))
+            self.apply(f"{feed}-{stream_round}-{lo:%Y%m%dT%H%M%S.%f}", read(part, self.keys).groupBy(*self.keys, "day").agg(*aggregates()),
+                       (feed, stream_round, hi))
+
+    def apply(self, name: str, partial: DataFrame, marker: tuple) -> None:
+        partial.write.mode("overwrite").parquet(f"{self.store}/partials/batch={name}")
+        self.spark.createDataFrame([marker], "feed string, round long, upto timestamp_ntz").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.store}/commits/batch={name}")
+
+    def _folded(self) -> tuple[int, list[str]]:
+        folded = self._stored("folded", "name string, fold int")
+        latest = folded.agg(F.max("fold")).first()[0]
+        return (-1, []) if latest is None else (latest, [r.name for r in folded.where(F.col("fold") == latest).collect()])
+
+    def merged(self) -> DataFrame:
+        """The aggregates of all finished batches, one row per station-day."""
+        fold, names = self._folded()
+        later = [r.batch for r in self.commits().select("batch").collect() if r.batch not in set(names)]
+        parts = [f"{self.store}/partials/batch={name}" for name in later] + [f"{self.store}/base/fold={fold}"] * (fold >= 0)
+        rows = self.spark.read.schema(PARTIAL).parquet(*parts) if parts else self.spark.createDataFrame([], PARTIAL)
+        return merge_partials(rows, self.keys)
+
+    def fold(self) -> None:
+        """Fold all finished batches into a new base, if enough have come since the last one."""
+        fold, names = self._folded()
+        done = [r.batch for r in self.commits().select("batch").collect()]
+        if len(done) - len(names) >= self.fold_every:
+            self.merged().write.mode("overwrite").parquet(f"{self.store}/base/fold={fold + 1}")
+            self.spark.createDataFrame([(n,) for n in done], "name string").coalesce(1) \
+                .write.mode("overwrite").parquet(f"{self.store}/folded/fold={fold + 1}")
+
+    def run(self, data_dir: str, size: dt.timedelta, max_files: int | None = None) -> DataFrame:
+        """Apply everything that was delivered under ``data_dir`` since the last run; returns the daily table."""
+        for feed in SOURCES:
+            def take(rows: DataFrame, stream_round: int, feed: str = feed) -> None:
+                self.take(feed, rows, stream_round, size)
+
+            stream_feed(self.spark, data_dir, feed, max_files).writeStream.foreachBatch(take) \
+                .option("checkpointLocation", f"{self.store}/progress/{feed}").trigger(availableNow=True).start().awaitTermination()
+        self.fold()
+        return finish(self.merged(), self.keys)
 
 
 def daily_rollups_incremental(spark: SparkSession, data_dir: str, store: str,
-                              batch: dt.timedelta = dt.timedelta(days=365 * 8),
-                              stop_after: int | None = None) -> DataFrame:
-    """Bring the daily table under ``store`` up to date with all rows that have arrived."""
-    return IncrementalRollup(spark, store).run(load_feeds(spark, data_dir, SOURCES), batch, stop_after)
+                              size: dt.timedelta = dt.timedelta(days=365 * 8)) -> DataFrame:
+    """Bring the daily table under ``store`` up to date with all files that have come."""
+    return IncrementalRollup(spark, store).run(data_dir, size)

@@ -77,37 +77,60 @@ def _expected_rollup(spark, data_dir):
     return hum.join(wind, ["station_id", "day"], "full").join(th, ["station_id", "day"], "full")
 
 
-@pytest.mark.parametrize("batch_days,stops", [(365 * 6, []), (365 * 3, [2, 1])])
+COLUMNS = ["station_id", "day", "humidity", "wind_sector", "thunder"]
+
+
+def _deliver(spark, data_dir, folder, where="true", feeds=tuple(SOURCES)):
+    """Add the rows of these feeds as new files."""
+    for feed in feeds:
+        load_feed(spark, data_dir, feed).where(where).write.mode("append").parquet(f"{folder}/{feed}.parquet")
+
+
+class Stopped(IncrementalRollup):
+    """Fails before it finishes one more batch than ``left``, having written half of it."""
+
+    left = 0
+
+    def apply(self, name, partial, marker):
+        self.left -= 1
+        if self.left < 0:
+            partial.limit(1).write.mode("overwrite").parquet(f"{self.store}/partials/batch={name}")
+            raise RuntimeError("stopped by the test")
+        super().apply(name, partial, marker)
+
+
+@pytest.mark.parametrize("batch_days,stops", [(365 * 6, []), (365 * 5, [2, 0, 4]), (365 * 40, [1])])
 def test_incremental_rollup_same_for_any_batches_and_stops(spark, sf0001, batch_days, stops):
-    f = load_feeds(spark, sf0001, SOURCES)
-    batch = dt.timedelta(days=batch_days)
     store = new_run_dir(spark, "rollup_test")
-    roll = IncrementalRollup(spark, store, compact_every=3)
-    for stop in stops:
-        roll.run(f, batch, stop_after=stop)
-        roll = IncrementalRollup(spark, store, compact_every=3)
-    result = roll.run(f, batch)
-    cols = ["station_id", "day", "humidity", "wind_sector", "thunder"]
-    assert_same_rows(rows(result, cols), rows(_expected_rollup(spark, sf0001), cols), context="rollup")
-
-
-def test_rollup_takes_rows_that_arrive_later_in_the_same_window(spark, sf0001):
-    f = load_feeds(spark, sf0001, SOURCES)
-    early = {name: df.where("received_at < timestamp_ntz'2023-06-01 00:00:00'") for name, df in f.items()}
-    store = new_run_dir(spark, "rollup_later")
-    before = IncrementalRollup(spark, store).run(early, dt.timedelta(days=365 * 8)).count()
-    result = IncrementalRollup(spark, store).run(f, dt.timedelta(days=365 * 5))
-    cols = ["station_id", "day", "humidity", "wind_sector", "thunder"]
-    assert result.count() > before
-    assert_same_rows(rows(result, cols), rows(_expected_rollup(spark, sf0001), cols), context="second delivery")
-    assert jobs.daily_rollups_incremental(spark, sf0001, store).count() == result.count()
+    for k, left in enumerate(stops):
+        stopped = Stopped(spark, store, fold_every=3)
+        stopped.left = left
+        with pytest.raises(Exception, match="stopped by the test"):
+            stopped.run(sf0001, dt.timedelta(days=batch_days + 100 * k))
+    result = IncrementalRollup(spark, store, fold_every=3).run(sf0001, dt.timedelta(days=batch_days))
+    assert_same_rows(rows(result, COLUMNS), rows(_expected_rollup(spark, sf0001), COLUMNS), context="rollup")
+
+
+def test_rollup_takes_late_feeds_and_rows_with_old_arrival_times(spark, sf0001):
+    folder, store = new_run_dir(spark, "deliveries"), new_run_dir(spark, "rollup_later")
+    early, some = "received_at < timestamp_ntz'2010-06-01 00:00:00'", "hash(ts_text) % 3 = 0"
+    later = f"not ({early}) or {some}"
+    _deliver(spark, sf0001, folder, f"{early} and not ({some})", ["humidity_log", "phenomena_log"])
+    _deliver(spark, sf0001, folder, "false", ["wind_log"])
+    before = rows(jobs.daily_rollups_incremental(spark, folder, store), COLUMNS)
+    assert before and all(r[3] is None for r in before)
+    _deliver(spark, sf0001, folder, f"coalesce({later}, true)", ["humidity_log", "phenomena_log"])
+    _deliver(spark, sf0001, folder, feeds=["wind_log"])
+    result = rows(jobs.daily_rollups_incremental(spark, folder, store), COLUMNS)
+    assert_same_rows(result, rows(_expected_rollup(spark, sf0001), COLUMNS), context="second delivery")
+    assert_same_rows(rows(jobs.daily_rollups_incremental(spark, folder, store), COLUMNS), result, context="nothing new")
 
 
 def test_unreadable_store_is_not_taken_for_an_empty_one(spark, tmp_path):
-    (tmp_path / "commits").mkdir()
-    (tmp_path / "commits" / "part-0.parquet").write_text("not a table")
+    (tmp_path / "commits" / "batch=a").mkdir(parents=True)
+    (tmp_path / "commits" / "batch=a" / "part-0.parquet").write_text("not a table")
     with pytest.raises(Exception):
-        IncrementalRollup(spark, str(tmp_path)).committed()
+        IncrementalRollup(spark, str(tmp_path)).commits().collect()
 
 
 def test_feature_table_merge_equals_recomputation(spark, sf0001):
