@@ -8,7 +8,9 @@ load the feeds a job needs, pick its variant and save what it makes.
 Jobs that save their result take ``out_dir``, the folder of the saved tables
 (a new one under the shared folder by default), and return the stored rows.  A
 later run with the same folder replaces the job's table.  Rows that a job sets
-aside because their date cannot be read go to ``<table>_unreadable`` beside it.
+aside because their date cannot be read go to ``<table>_unreadable`` beside it,
+equal ones as one row with their number.  Both come from one scan of the feed: its
+daily groups are saved, and then divided.
 """
 
 from __future__ import annotations
@@ -16,23 +18,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .operators.daily import Aside, unread_rows
 from .plans import features as feat
 from .plans import humidity as hum
 from .plans import rain
 from .plans import temperature as temp
 from .plans import thunder
 from .plans import wind
-from .plans.common import CORRECTED, LITERAL
+from .plans.common import CORRECTED, LITERAL, STATION_KEYS
 from .session import new_run_dir
 from .sources.feeds import DAILY_FEEDS, load_feed, load_feeds
 from .sources.published import publish
 
 
-def _saved(df: DataFrame, out_dir: str | None, table: str, unreadable: DataFrame | None = None, **how) -> DataFrame:
-    out_dir = out_dir or new_run_dir(df.sparkSession, table)
-    if unreadable is not None:
-        publish(unreadable, f"{out_dir}/{table}_unreadable")
-    return publish(df, f"{out_dir}/{table}", **how)
+def _saved(df: DataFrame, out_dir: str | None, table: str, **how) -> DataFrame:
+    return publish(df, f"{out_dir or new_run_dir(df.sparkSession, table)}/{table}", **how)
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """An intermediate table, saved because several results are made from it."""
+    path = new_run_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _aside(out_dir: str, table: str) -> Aside:
+    def divide(groups: DataFrame) -> DataFrame:
+        stored = _stored(groups)
+        publish(unread_rows(stored, STATION_KEYS), f"{out_dir}/{table}_unreadable")
+        return stored
+    return divide
 
 
 # Rain -----------------------------------------------------------------------
@@ -60,14 +75,17 @@ def calendar_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 # Temperature ----------------------------------------------------------------
 
 def temperature_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    log = load_feed(spark, data_dir, "temp_log")
-    return _saved(temp.temperature_daily(log), out_dir, "temperature_daily", temp.date_quarantine(log), text=True)
+    return _temperature_daily(spark, data_dir, out_dir, "temperature_daily", CORRECTED)
 
 
 def temperature_daily_literal(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    log = load_feed(spark, data_dir, "temp_log")
-    return _saved(temp.temperature_daily(log, semantics=LITERAL), out_dir, "temperature_daily_literal",
-                  temp.date_quarantine(log), text=True)
+    return _temperature_daily(spark, data_dir, out_dir, "temperature_daily_literal", LITERAL)
+
+
+def _temperature_daily(spark: SparkSession, data_dir: str, out_dir: str | None, table: str, semantics: str) -> DataFrame:
+    out_dir = out_dir or new_run_dir(spark, table)
+    days = temp.temperature_daily(load_feed(spark, data_dir, "temp_log"), semantics=semantics, aside=_aside(out_dir, table))
+    return _saved(days, out_dir, table, text=True)
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +134,11 @@ def wind_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wind_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    log = load_feed(spark, data_dir, "wind_log")
-    return _saved(wind.wind_daily(log), out_dir, "wind_daily", wind.wind_time_quarantine(log), text=True)
+    """The days that are removed for want of usable degrees are saved beside the others, as ``wind_rejects``."""
+    out_dir = out_dir or new_run_dir(spark, "wind_daily")
+    days = wind.wind_script_days(load_feed(spark, data_dir, "wind_log"), aside=_aside(out_dir, "wind_daily"))
+    _saved(wind.removed_days(days), out_dir, "wind_rejects")
+    return _saved(wind.usable_days(days), out_dir, "wind_daily", text=True)
 
 
 def wind_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +152,9 @@ def phenomena_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def thunder_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    log = load_feed(spark, data_dir, "phenomena_log")
-    return _saved(thunder.thunder_daily(log), out_dir, "thunder_daily", thunder.phenomena_time_quarantine(log), text=True)
+    out_dir = out_dir or new_run_dir(spark, "thunder_daily")
+    days = thunder.thunder_daily(load_feed(spark, data_dir, "phenomena_log"), aside=_aside(out_dir, "thunder_daily"))
+    return _saved(days, out_dir, "thunder_daily", text=True)
 
 
 def thunder_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,9 +178,13 @@ def feature_table_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    from .plans import quality
-    feeds = load_feeds(spark, data_dir, DAILY_FEEDS)
-    return _saved(feat.training_set(feeds), out_dir, "training_set", quality.date_rejects(feeds))
+    """Saved with ``training_loss``, the share of days that are lost because some feature is missing."""
+    feeds, out_dir = load_feeds(spark, data_dir, DAILY_FEEDS), out_dir or new_run_dir(spark, "training_set")
+    aside, unreadable = feat.stage_days(feeds, _stored)
+    table = _stored(feat.feature_table(feeds, aside=aside))
+    _saved(unreadable, out_dir, "training_set_unreadable")
+    _saved(feat.training_loss(table), out_dir, "training_loss")
+    return _saved(feat.complete_cases(table), out_dir, "training_set")
 
 
 def training_set_literal(spark: SparkSession, data_dir: str) -> DataFrame:

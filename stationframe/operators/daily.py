@@ -8,12 +8,43 @@ still ships one partial row per day and task, never its raw rows.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import is_blank
+
+
+#: What a job does with the groups of one feed: it saves them, so that its result and the
+#: rows it sets aside come from one scan, and returns the saved ones.
+Aside = Callable[[DataFrame], DataFrame]
+
+
+def with_unread(rows: DataFrame, texts: list[str], blanks: bool = False, day: str = "day") -> DataFrame:
+    """Replace the delivered ``texts`` by ``unread``, which holds them where the day could not be read, else null.
+
+    The first of them is the day's text; rows where it is blank only count with ``blanks``.
+    """
+    present = F.lit(True) if blanks else ~is_blank(texts[0])
+    return rows.withColumn("unread", F.when(F.col(day).isNull() & present, F.struct(*texts))).drop(*texts)
+
+
+def unread_rows(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """From groups that an ``Aside`` got: the rows whose day could not be read, equal ones as one with their number."""
+    return groups.where(F.col("unread").isNotNull()).select(*keys, "unread.*", F.col("unread_rows").alias("rows"))
+
+
+def group_days(rows: DataFrame, keys: list[str], aggs: list, day: str = "day", aside: Aside | None = None) -> DataFrame:
+    """``groupBy(*keys, day).agg(*aggs)``; with ``aside``, equal unread rows form groups of their own, which it gets too."""
+    if aside is None:
+        return rows.groupBy(*keys, day).agg(*aggs)
+    groups = aside(rows.groupBy(*keys, day, "unread").agg(*aggs, F.count(F.lit(1)).alias("unread_rows")))
+    return groups.where(F.col(day).isNotNull()).drop("unread", "unread_rows")
+
 
 def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: str,
-                     day: str = "day") -> DataFrame:
+                     day: str = "day", aside: Aside | None = None) -> DataFrame:
     """One row per ``(keys, day)``; repeated deliveries of equal values count once.
 
     Values are compared null-safely.  A key holding two different readings
@@ -25,7 +56,7 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for v in values:
         aggs += [F.min(v).alias(f"_min_{v}"), F.max(v).alias(f"_max_{v}"), F.count(v).alias(f"_n_{v}")]
-    grouped = df.groupBy(*keys, day).agg(*aggs)
+    grouped = group_days(df, keys, aggs, day, aside)
     conflict = F.lit(False)
     for v in values:
         mixed_nulls = (F.col(f"_n_{v}") > 0) & (F.col(f"_n_{v}") < F.col("_rows"))
@@ -83,7 +114,7 @@ def fill_with_station_mean(df: DataFrame, keys: list[str], cols: list[str]) -> D
     ])
 
 
-def per_day(rows: DataFrame, keys: list[str], aggs: list, day: str = "day") -> DataFrame:
+def per_day(rows: DataFrame, keys: list[str], aggs: list, day: str = "day", aside: Aside | None = None) -> DataFrame:
     """``groupBy(*keys, day).agg(*aggs)`` over rows whose day may be null.
 
     Rows whose time text could not be read have a null day; their group is
@@ -92,5 +123,5 @@ def per_day(rows: DataFrame, keys: list[str], aggs: list, day: str = "day") -> D
     filter and evaluate it twice per row; a filter on an aggregate cannot be
     pushed down, so each text is parsed once.
     """
-    grouped = rows.groupBy(*keys, day).agg(*aggs, F.count(day).alias("_dated"))
+    grouped = group_days(rows, keys, [*aggs, F.count(day).alias("_dated")], day, aside)
     return grouped.where(F.col("_dated") > 0).drop("_dated")

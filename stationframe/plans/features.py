@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formats import percent_text
 from ..functions.labels import FEATURE_LABELS
+from ..functions.text import is_blank
 from ..operators.align import align_daily
-from ..operators.daily import attach
+from ..operators.daily import Aside, attach
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 from .humidity import humidity_features
 from .rain import rain_features, with_calendar
@@ -21,29 +25,58 @@ LABEL = "rain_tomorrow"
 TABLE_COLUMNS = FEATURE_COLUMNS + [LABEL]
 
 
-def feature_sources(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str = CORRECTED) -> list[DataFrame]:
+def feature_sources(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str = CORRECTED,
+                    aside: dict[str, Aside] | None = None) -> list[DataFrame]:
     """The daily tables the feature table aligns, each unique per station-day.
 
+    ``aside`` says for each feed but the rain what to do with its groups.
+
     Season and lunar phase are computed on the labelled rain days directly,
     rather than as two more tables joined back to the rain days.
     """
     check_semantics(semantics)
+    aside = aside or {}
     rain = with_calendar(rain_features(feeds["rain_log"], keys, semantics)) \
         .select(*keys, "day", "rainy", "season", "lunar_phase", LABEL)
-    temp = temperature_features(feeds["temp_log"], keys, semantics).select(*keys, "day", "temp_band")
-    hum = humidity_features(feeds["humidity_log"], keys, semantics).select(*keys, "day", "humidity_band")
-    wind = wind_features(feeds["wind_log"], keys).select(*keys, "day", "wind_sector")
-    thunder = thunder_daily(feeds["phenomena_log"], keys, semantics).select(*keys, "day", "thunder")
+    temp = temperature_features(feeds["temp_log"], keys, semantics, aside.get("temp_log")).select(*keys, "day", "temp_band")
+    hum = humidity_features(feeds["humidity_log"], keys, semantics, aside.get("humidity_log")).select(*keys, "day", "humidity_band")
+    wind = wind_features(feeds["wind_log"], keys, aside.get("wind_log")).select(*keys, "day", "wind_sector")
+    thunder = thunder_daily(feeds["phenomena_log"], keys, semantics, aside.get("phenomena_log")).select(*keys, "day", "thunder")
     return [rain, temp, hum, wind, thunder]
 
 
-def feature_table(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:
+def feature_table(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str = CORRECTED,
+                  aside: dict[str, Aside] | None = None) -> DataFrame:
     """All daily features of every station, aligned on station and day.
 
     One row per station-day that any feed has; a column is null where its
     feed lacks the day.
     """
-    return align_daily(feature_sources(feeds, keys, semantics), keys, TABLE_COLUMNS, labels=FEATURE_LABELS)
+    return align_daily(feature_sources(feeds, keys, semantics, aside), keys, TABLE_COLUMNS, labels=FEATURE_LABELS)
+
+
+def stage_days(feeds: dict[str, DataFrame], save: Callable[[DataFrame], DataFrame], keys=STATION_KEYS) -> tuple[dict[str, Aside], DataFrame]:
+    """Read every feed but the rain once: daily groups for ``feature_table``, and the day texts that could not be read.
+
+    The groups of all feeds are saved together, so Spark reads the feeds side by
+    side.  Rain days are all readable, or the job fails.
+    """
+    found: dict[str, DataFrame] = {}
+
+    def note(feed: str) -> Aside:
+        return lambda groups: found.setdefault(feed, groups)
+
+    feature_sources(feeds, keys, aside={feed: note(feed) for feed in feeds})
+    texts = [groups.withColumn("unread", F.col("unread")[groups.schema["unread"].dataType.names[0]]).withColumn("feed", F.lit(feed))
+             for feed, groups in found.items()]
+    saved = save(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), texts))
+
+    def stored(feed: str) -> Aside:
+        return lambda groups: saved.where(F.col("feed") == feed).select(groups.columns)
+
+    unreadable = saved.where(~is_blank("unread")).groupBy("feed", *keys, F.col("unread").alias("raw_text")) \
+        .agg(F.sum("unread_rows").alias("rows"))
+    return {feed: stored(feed) for feed in found}, unreadable
 
 
 def complete_cases(df: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import to_number
 from ..functions.timeparse import MINUTE_SLASH
 from ..operators.bands import band_by_range, range_cuts
-from ..operators.daily import per_day
+from ..operators.daily import Aside, per_day, with_unread
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 
 
@@ -21,26 +21,27 @@ def humidity_readings(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     return humidity_rows(humidity_log, keys).where(F.col("ts").isNotNull())
 
 
-def humidity_rows(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def humidity_rows(humidity_log: DataFrame, keys=STATION_KEYS, *texts: str) -> DataFrame:
     """Every row with its typed time (null when unreadable), day and reading."""
     ts = MINUTE_SLASH.parse("ts_text")
-    return humidity_log.select(*keys, ts.alias("ts"), to_number("humidity_text").alias("humidity"), "received_at") \
-        .select(*keys, "ts", F.to_date("ts").alias("day"), "humidity", "received_at")
+    return humidity_log.select(*keys, ts.alias("ts"), to_number("humidity_text").alias("humidity"), "received_at", *texts) \
+        .select(*keys, "ts", F.to_date("ts").alias("day"), "humidity", "received_at", *texts)
 
 
-def humidity_daily(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def humidity_daily(humidity_log: DataFrame, keys=STATION_KEYS, aside: Aside | None = None) -> DataFrame:
     """Mean of each station-day's non-null readings (null when it has none)."""
-    return per_day(humidity_rows(humidity_log, keys), keys, [F.avg("humidity").alias("humidity")])
+    rows = with_unread(humidity_rows(humidity_log, keys, "ts_text"), ["ts_text"]) if aside else humidity_rows(humidity_log, keys)
+    return per_day(rows, keys, [F.avg("humidity").alias("humidity")], aside=aside)
 
 
-def humidity_features(humidity_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:
+def humidity_features(humidity_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED, aside: Aside | None = None) -> DataFrame:
     """Daily humidity banded into thirds of the station's range of daily means.
 
     A day without readings keeps a null band (corrected) or gets 'Alta'
     (literal).
     """
     null_label = "Alta" if check_semantics(semantics) == LITERAL else None
-    return band_by_range(humidity_daily(humidity_log, keys), "humidity", "humidity_band", keys, null_label)
+    return band_by_range(humidity_daily(humidity_log, keys, aside), "humidity", "humidity_band", keys, null_label)
 
 
 def humidity_cuts(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:

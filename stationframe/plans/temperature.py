@@ -9,55 +9,53 @@ from ..functions.labels import fixed_band
 from ..functions.text import to_number
 from ..functions.timeparse import parse_day
 from ..operators.bands import band_by_range
-from ..operators.daily import collapse_repeats, fill_with_station_mean
+from ..operators.daily import Aside, collapse_repeats, fill_with_station_mean, with_unread
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 
 TOP_BAND = "Alta"
 
 
 def temperature_rows(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Typed rows with a readable d/M/yyyy day; other rows are set aside."""
-    return (
-        temp_log.select(*keys, parse_day("day_text").alias("day"),
-                        to_number("tmax_text").alias("tmax"), to_number("tmin_text").alias("tmin"))
-        .where(F.col("day").isNotNull())
-    )
+    """Typed rows with a readable d/M/yyyy day; other rows are left out."""
+    return _typed(temp_log, keys).where(F.col("day").isNotNull())
 
 
-def date_quarantine(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Rows whose day cannot be read, with their station and text."""
-    return temp_log.where(parse_day("day_text").isNull()).select(*keys, "day_text", "tmax_text", "tmin_text")
+def _typed(temp_log: DataFrame, keys, *texts: str) -> DataFrame:
+    return temp_log.select(*keys, parse_day("day_text").alias("day"),
+                           to_number("tmax_text").alias("tmax"), to_number("tmin_text").alias("tmin"), *texts)
 
 
-def temperature_readings(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def temperature_readings(temp_log: DataFrame, keys=STATION_KEYS, aside: Aside | None = None) -> DataFrame:
     """One row per station-day with tmax and tmin, before any filling.
 
     Equal repeated rows count once; two different readings for a day fail.
     """
-    return collapse_repeats(temperature_rows(temp_log, keys), keys, ["tmax", "tmin"], "temp_log")
+    texts = ["day_text", "tmax_text", "tmin_text"]
+    rows = with_unread(_typed(temp_log, keys, *texts), texts, blanks=True) if aside else temperature_rows(temp_log, keys)
+    return collapse_repeats(rows, keys, ["tmax", "tmin"], "temp_log", aside=aside)
 
 
-def _midrange(temp_log: DataFrame, keys, semantics: str) -> DataFrame:
-    daily = temperature_readings(temp_log, keys)
+def _midrange(temp_log: DataFrame, keys, semantics: str, aside: Aside | None = None) -> DataFrame:
+    daily = temperature_readings(temp_log, keys, aside)
     if check_semantics(semantics) == CORRECTED:
         daily = fill_with_station_mean(daily, keys, ["tmax", "tmin"])
     return daily.withColumn("tmean", (F.col("tmax") + F.col("tmin")) / 2)
 
 
-def temperature_daily(temp_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:
+def temperature_daily(temp_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED, aside: Aside | None = None) -> DataFrame:
     """Daily tmax, tmin, tmean and a fixed band (< 10 Baja, < 25 Templado, else Alta).
 
     Corrected fills a missing reading with the station's mean and leaves the
     band of a missing tmean null; literal does neither and bands it 'Alta'.
     """
     null_label = TOP_BAND if semantics == LITERAL else None
-    return _midrange(temp_log, keys, semantics).withColumn("temp_band", fixed_band("tmean", null_label=null_label))
+    return _midrange(temp_log, keys, semantics, aside).withColumn("temp_band", fixed_band("tmean", null_label=null_label))
 
 
-def temperature_features(temp_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:
+def temperature_features(temp_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED, aside: Aside | None = None) -> DataFrame:
     """Daily tmean banded into thirds of the station's own tmean range."""
     null_label = TOP_BAND if semantics == LITERAL else None
-    return band_by_range(_midrange(temp_log, keys, semantics), "tmean", "temp_band", keys, null_label)
+    return band_by_range(_midrange(temp_log, keys, semantics, aside), "tmean", "temp_band", keys, null_label)
 
 
 def temperature_series(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import is_blank, to_number
+from ..functions.text import to_number
 from ..functions.timeparse import DAY_SLASH, PHENOMENA_SPELLINGS, parse_any
-from ..operators.daily import per_day
+from ..operators.daily import Aside, per_day, with_unread
 from .common import CORRECTED, STATION_KEYS, check_semantics
 
 THUNDERSTORM = 17.0
@@ -22,30 +22,27 @@ def phenomena_readings(phenomena_log: DataFrame, keys=STATION_KEYS, spellings=PH
     return phenomena_rows(phenomena_log, keys, spellings).where(F.col("ts").isNotNull())
 
 
-def phenomena_rows(phenomena_log: DataFrame, keys=STATION_KEYS, spellings=PHENOMENA_SPELLINGS) -> DataFrame:
+def phenomena_rows(phenomena_log: DataFrame, keys=STATION_KEYS, spellings=PHENOMENA_SPELLINGS, texts=()) -> DataFrame:
     """Every report with its typed time (null when unreadable), code and flag."""
     ts = parse_any("ts_text", spellings)
     code = to_number("code_text")
     return (
-        phenomena_log.select(*keys, ts.alias("ts"), code.alias("code"), "remark", "received_at")
+        phenomena_log.select(*keys, ts.alias("ts"), code.alias("code"), "remark", "received_at", *texts)
         .select(*keys, "ts", F.to_date("ts").alias("day"), "code",
                 F.when(F.col("code") == THUNDERSTORM, 1).otherwise(0).cast("int").alias("thunder"),
-                "remark", "received_at")
+                "remark", "received_at", *texts)
     )
 
 
-def thunder_daily(phenomena_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED) -> DataFrame:
+def thunder_daily(phenomena_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRECTED, aside: Aside | None = None) -> DataFrame:
     """1 when any report of the station-day has code 17, else 0.
 
     Corrected reads every listed spelling; literal only bare d/M/yyyy dates,
     so timed reports are lost.
     """
     spellings = PHENOMENA_SPELLINGS if check_semantics(semantics) == CORRECTED else (DAY_SLASH,)
-    rows = phenomena_rows(phenomena_log, keys, spellings)
-    return per_day(rows, keys, [F.max("thunder").alias("thunder")])
-
-
-def phenomena_time_quarantine(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Reports whose time text is present but in no known spelling."""
-    return phenomena_log.where(~is_blank("ts_text") & parse_any("ts_text", PHENOMENA_SPELLINGS).isNull()) \
-        .select(*keys, "ts_text", "code_text", "received_at")
+    texts = ["ts_text", "code_text"]
+    rows = phenomena_rows(phenomena_log, keys, spellings, texts if aside else ())
+    if aside:
+        rows = with_unread(rows, [*texts, "received_at"])
+    return per_day(rows, keys, [F.max("thunder").alias("thunder")], aside=aside)

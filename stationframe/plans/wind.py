@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.labels import SECTORS, compass_sector
-from ..functions.text import is_blank, is_missing, to_number
+from ..functions.text import is_missing, to_number
 from ..functions.timeparse import DAY_OPTIONAL_MINUTE, MINUTE_SLASH
-from ..operators.daily import per_day
+from ..operators.daily import Aside, per_day, with_unread
 from .common import STATION_KEYS
 
 
@@ -23,13 +23,13 @@ def wind_readings(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     return wind_rows(wind_log, keys).where(F.col("ts").isNotNull())
 
 
-def wind_rows(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def wind_rows(wind_log: DataFrame, keys=STATION_KEYS, *texts: str) -> DataFrame:
     """Every row with its typed time (null when unreadable), degrees and sector."""
     ts = MINUTE_SLASH.parse("ts_text")
     return (
-        wind_log.select(*keys, ts.alias("ts"), to_number("direction_text").alias("degrees"), "received_at")
+        wind_log.select(*keys, ts.alias("ts"), to_number("direction_text").alias("degrees"), "received_at", *texts)
         .select(*keys, "ts", F.to_date("ts").alias("day"), "degrees",
-                compass_sector("degrees").alias("sector"), "received_at")
+                compass_sector("degrees").alias("sector"), "received_at", *texts)
     )
 
 
@@ -48,29 +48,32 @@ def mode_from_counts(prefix: str = "n_"):
     return expr
 
 
-def wind_features(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def wind_features(wind_log: DataFrame, keys=STATION_KEYS, aside: Aside | None = None) -> DataFrame:
     """Most frequent sector of each station-day; ties to the alphabetically first.
 
     Eight counters per station-day are summed before and after the shuffle, so
     a busy station sends no raw rows.
     """
-    return per_day(wind_rows(wind_log, keys), keys, sector_counts()).select(*keys, "day", mode_from_counts().alias("wind_sector"))
+    rows = with_unread(wind_rows(wind_log, keys, "ts_text"), ["ts_text"]) if aside else wind_rows(wind_log, keys)
+    return per_day(rows, keys, sector_counts(), aside=aside).select(*keys, "day", mode_from_counts().alias("wind_sector"))
 
 
-def _script_rows(wind_log: DataFrame, keys) -> DataFrame:
+def _script_rows(wind_log: DataFrame, keys, *texts: str) -> DataFrame:
     ts = DAY_OPTIONAL_MINUTE.parse("ts_text")
     text = F.when(~is_missing("direction_text"), F.col("direction_text"))
-    return wind_log.select(*keys, F.to_date(ts).alias("day"), text.alias("direction"))
+    return wind_log.select(*keys, F.to_date(ts).alias("day"), text.alias("direction"), *texts)
 
 
-def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS, aside: Aside | None = None) -> DataFrame:
     """Per station-day: modal direction text, its degrees and sector.
 
     Texts compare exactly; ties go to the smallest text in code-point order,
     so '100' beats '90'.  Raw rows are counted per text first; only these
     counts are compared.
     """
-    counts = per_day(_script_rows(wind_log, keys), [*keys, "direction"], [F.count(F.lit(1)).alias("n")])
+    texts = ["ts_text", "direction_text", "received_at"]
+    rows = with_unread(_script_rows(wind_log, keys, *texts), texts) if aside else _script_rows(wind_log, keys)
+    counts = per_day(rows, [*keys, "direction"], [F.count(F.lit(1)).alias("n")], aside=aside)
     best = F.min(F.when(F.col("direction").isNotNull(), F.struct((-F.col("n")).alias("n"), "direction")))
     days = counts.groupBy(*keys, "day").agg(best.alias("best")).select(*keys, "day", F.col("best.direction").alias("wind_mode"))
     deg = to_number("wind_mode")
@@ -79,17 +82,18 @@ def wind_script_days(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
 
 def wind_daily(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Station-days whose modal direction is a number, with its sector."""
-    return wind_script_days(wind_log, keys).where(F.col("wind_deg").isNotNull())
+    return usable_days(wind_script_days(wind_log, keys))
+
+
+def usable_days(days: DataFrame) -> DataFrame:
+    return days.where(F.col("wind_deg").isNotNull())
 
 
 def wind_rejects(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Station-days removed by ``wind_daily``, with the first missing column."""
-    reason = F.when(F.col("wind_mode").isNull(), F.lit("wind_mode")).otherwise(F.lit("wind_deg"))
-    return wind_script_days(wind_log, keys).where(F.col("wind_deg").isNull()) \
-        .select(*keys, "day", "wind_mode", reason.alias("reason"))
+    return removed_days(wind_script_days(wind_log, keys), keys)
 
 
-def wind_time_quarantine(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Rows whose time text is present but unreadable by the daily script."""
-    return wind_log.where(~is_blank("ts_text") & DAY_OPTIONAL_MINUTE.parse("ts_text").isNull()) \
-        .select(*keys, "ts_text", "direction_text", "received_at")
+def removed_days(days: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    reason = F.when(F.col("wind_mode").isNull(), F.lit("wind_mode")).otherwise(F.lit("wind_deg"))
+    return days.where(F.col("wind_deg").isNull()).select(*keys, "day", "wind_mode", reason.alias("reason"))
