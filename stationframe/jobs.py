@@ -9,12 +9,14 @@ Jobs that save their result take ``out_dir``, the folder of the saved tables
 (a new one under the shared folder by default), and return the stored rows.  A
 later run with the same folder replaces the job's table.  Rows that a job sets
 aside because their date cannot be read go to ``<table>_unreadable`` beside it,
-equal ones as one row with their number.  Both come from one scan of the feed: its
-daily groups are saved, and then divided.
+equal ones as one row with their number.  Both come from one scan of the feed, whose
+daily groups are kept until both are saved.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,12 +44,29 @@ def _stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _aside(out_dir: str, table: str) -> Aside:
-    def divide(groups: DataFrame) -> DataFrame:
-        stored = _stored(groups)
-        publish(unread_rows(stored, STATION_KEYS), f"{out_dir}/{table}_unreadable")
-        return stored
-    return divide
+class _Kept(dict):
+    """The daily groups of each feed, kept on the executors while a job runs; lost ones are computed again."""
+
+    def aside(self, feed: str) -> Aside:
+        def keep(groups: DataFrame) -> DataFrame:
+            self[feed] = groups.persist()
+            return self[feed]
+        return keep
+
+    def __enter__(self) -> "_Kept":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        for groups in self.values():
+            groups.unpersist()
+
+
+def _with_unreadable(spark: SparkSession, data_dir: str, feed: str, out_dir: str, table: str, daily, save) -> DataFrame:
+    """Save what ``save`` makes of the ``daily`` table of a feed, then the rows whose day could not be read."""
+    with _Kept() as kept:
+        saved = save(daily(load_feed(spark, data_dir, feed), aside=kept.aside(feed)))
+        _saved(unread_rows(kept[feed], STATION_KEYS), out_dir, f"{table}_unreadable")
+    return saved
 
 
 # Rain -----------------------------------------------------------------------
@@ -84,8 +103,8 @@ def temperature_daily_literal(spark: SparkSession, data_dir: str, out_dir: str |
 
 def _temperature_daily(spark: SparkSession, data_dir: str, out_dir: str | None, table: str, semantics: str) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, table)
-    days = temp.temperature_daily(load_feed(spark, data_dir, "temp_log"), semantics=semantics, aside=_aside(out_dir, table))
-    return _saved(days, out_dir, table, text=True)
+    return _with_unreadable(spark, data_dir, "temp_log", out_dir, table, partial(temp.temperature_daily, semantics=semantics),
+                            lambda days: _saved(days, out_dir, table, text=True))
 
 
 def temperature_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,9 +155,12 @@ def wind_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The days that are removed for want of usable degrees are saved beside the others, as ``wind_rejects``."""
     out_dir = out_dir or new_run_dir(spark, "wind_daily")
-    days = wind.wind_script_days(load_feed(spark, data_dir, "wind_log"), aside=_aside(out_dir, "wind_daily"))
-    _saved(wind.removed_days(days), out_dir, "wind_rejects")
-    return _saved(wind.usable_days(days), out_dir, "wind_daily", text=True)
+
+    def save(days: DataFrame) -> DataFrame:
+        _saved(wind.removed_days(days), out_dir, "wind_rejects")
+        return _saved(wind.usable_days(days), out_dir, "wind_daily", text=True)
+
+    return _with_unreadable(spark, data_dir, "wind_log", out_dir, "wind_daily", wind.wind_script_days, save)
 
 
 def wind_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +175,8 @@ def phenomena_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thunder_daily(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "thunder_daily")
-    days = thunder.thunder_daily(load_feed(spark, data_dir, "phenomena_log"), aside=_aside(out_dir, "thunder_daily"))
-    return _saved(days, out_dir, "thunder_daily", text=True)
+    return _with_unreadable(spark, data_dir, "phenomena_log", out_dir, "thunder_daily", thunder.thunder_daily,
+                            lambda days: _saved(days, out_dir, "thunder_daily", text=True))
 
 
 def thunder_daily_literal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -180,9 +202,9 @@ def feature_table_literal(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Saved with ``training_loss``, the share of days that are lost because some feature is missing."""
     feeds, out_dir = load_feeds(spark, data_dir, DAILY_FEEDS), out_dir or new_run_dir(spark, "training_set")
-    aside, unreadable = feat.stage_days(feeds, _stored)
-    table = _stored(feat.feature_table(feeds, aside=aside))
-    _saved(unreadable, out_dir, "training_set_unreadable")
+    with _Kept() as kept:
+        table = _stored(feat.feature_table(feeds, aside={feed: kept.aside(feed) for feed in feeds}))
+        _saved(feat.unreadable_days(kept), out_dir, "training_set_unreadable")
     _saved(feat.training_loss(table), out_dir, "training_loss")
     return _saved(feat.complete_cases(table), out_dir, "training_set")
 

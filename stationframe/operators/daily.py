@@ -12,22 +12,30 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..functions.text import is_blank
 
 
-#: What a job does with the groups of one feed: it saves them, so that its result and the
-#: rows it sets aside come from one scan, and returns the saved ones.
+#: What a job does with the groups of one feed: it keeps them, so that its result and the
+#: rows it sets aside come from one scan, and returns those it kept.
 Aside = Callable[[DataFrame], DataFrame]
 
 
 def with_unread(rows: DataFrame, texts: list[str], blanks: bool = False, day: str = "day") -> DataFrame:
     """Replace the delivered ``texts`` by ``unread``, which holds them where the day could not be read, else null.
 
-    The first of them is the day's text; rows where it is blank only count with ``blanks``.
+    It is a struct, or a plain text if there is only one, by which Spark groups faster.  The first of them is the day's text; rows where it is blank only count with ``blanks``.
     """
     present = F.lit(True) if blanks else ~is_blank(texts[0])
-    return rows.withColumn("unread", F.when(F.col(day).isNull() & present, F.struct(*texts))).drop(*texts)
+    held = F.struct(*texts) if len(texts) > 1 else F.col(texts[0])
+    return rows.withColumn("unread", F.when(F.col(day).isNull() & present, held)).drop(*texts)
+
+
+def day_text(groups: DataFrame) -> Column:
+    """The day's text of groups that an ``Aside`` got, null where it could be read."""
+    kind = groups.schema["unread"].dataType
+    return F.col("unread")[kind.names[0]] if isinstance(kind, StructType) else F.col("unread")
 
 
 def unread_rows(groups: DataFrame, keys: list[str]) -> DataFrame:

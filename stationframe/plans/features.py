@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +11,7 @@ from ..functions.formats import percent_text
 from ..functions.labels import FEATURE_LABELS
 from ..functions.text import is_blank
 from ..operators.align import align_daily
-from ..operators.daily import Aside, attach
+from ..operators.daily import Aside, attach, day_text
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 from .humidity import humidity_features
 from .rain import rain_features, with_calendar
@@ -55,28 +54,14 @@ def feature_table(feeds: dict[str, DataFrame], keys=STATION_KEYS, semantics: str
     return align_daily(feature_sources(feeds, keys, semantics, aside), keys, TABLE_COLUMNS, labels=FEATURE_LABELS)
 
 
-def stage_days(feeds: dict[str, DataFrame], save: Callable[[DataFrame], DataFrame], keys=STATION_KEYS) -> tuple[dict[str, Aside], DataFrame]:
-    """Read every feed but the rain once: daily groups for ``feature_table``, and the day texts that could not be read.
+def unreadable_days(groups: dict[str, DataFrame], keys=STATION_KEYS) -> DataFrame:
+    """The day texts that could not be read, from the groups that each feed's ``Aside`` got.
 
-    The groups of all feeds are saved together, so Spark reads the feeds side by
-    side.  Rain days are all readable, or the job fails.
+    There are none of the rain feed, whose days are all readable, or the job fails.
     """
-    found: dict[str, DataFrame] = {}
-
-    def note(feed: str) -> Aside:
-        return lambda groups: found.setdefault(feed, groups)
-
-    feature_sources(feeds, keys, aside={feed: note(feed) for feed in feeds})
-    texts = [groups.withColumn("unread", F.col("unread")[groups.schema["unread"].dataType.names[0]]).withColumn("feed", F.lit(feed))
-             for feed, groups in found.items()]
-    saved = save(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), texts))
-
-    def stored(feed: str) -> Aside:
-        return lambda groups: saved.where(F.col("feed") == feed).select(groups.columns)
-
-    unreadable = saved.where(~is_blank("unread")).groupBy("feed", *keys, F.col("unread").alias("raw_text")) \
-        .agg(F.sum("unread_rows").alias("rows"))
-    return {feed: stored(feed) for feed in found}, unreadable
+    texts = [rows.select(F.lit(feed).alias("feed"), *keys, day_text(rows).alias("raw_text"), "unread_rows") for feed, rows in groups.items()]
+    return reduce(DataFrame.unionByName, texts).where(~is_blank("raw_text")) \
+        .groupBy("feed", *keys, "raw_text").agg(F.sum("unread_rows").alias("rows"))
 
 
 def complete_cases(df: DataFrame) -> DataFrame:
