@@ -6,7 +6,8 @@ free-form date guesser does, always day first: numeric dates with '/', '-'
 or '.' and 4- or 2-digit years, year-first dates with '-' or '/', compact
 yyyyMMdd, each with no time or a time of H:mm or H:mm:ss after a space or
 'T', or a 12-hour time with AM/PM.  The patterns are generated from those
-parts and tried in order with ``try_to_timestamp`` (strict calendar
+parts.  How many digits stand where tells which single pattern can fit a text,
+so each text is parsed once, with ``try_to_timestamp`` (strict calendar
 resolution, so 31/4 never reads).  Two-digit years follow the POSIX rule
 (69-99 are 1900s, 00-68 2000s), so the result never depends on the clock.
 Each row records the pattern that read it.
@@ -23,10 +24,13 @@ from .common import STATION_KEYS
 # Separators are normalised first ('-' and '.' between date fields become
 # '/', a 'T' before the time becomes a space), so each pattern below stands
 # for all of its separator variants.
-_DATES = ["d/M/yyyy", "yyyy/M/d", "yyyyMMdd", "d/M/yy"]
-_TIMES = ["", " H:m", " H:m:s", " h:m a", " h:m:s a"]
+# Each date and time is given with the shape of the texts that it reads.
+_DATES = {"d/M/yyyy": r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}", "yyyy/M/d": r"[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}",
+          "yyyyMMdd": r"[0-9]{8}", "d/M/yy": r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}"}
+_CLOCK = r" [0-9]{1,2}:[0-9]{1,2}"
+_TIMES = {"": "", " H:m": _CLOCK, " H:m:s": _CLOCK + ":[0-9]{1,2}",
+          " h:m a": _CLOCK + " (?i:[ap]m)", " h:m:s a": _CLOCK + ":[0-9]{1,2} (?i:[ap]m)"}
 
-# Four-digit-year patterns come first, so '5/3/1998' never reads as year 19.
 GUESSED_PATTERNS = [d + t for d in _DATES for t in _TIMES]
 
 
@@ -43,16 +47,20 @@ def _read(text: Column, pattern: str) -> Column:
     return ts
 
 
+def _first_fit(text: Column, shapes: list[str]) -> Column:
+    """The index of the first shape that fits, or null."""
+    return F.coalesce(*(F.when(text.rlike(shape), F.lit(k)) for k, shape in enumerate(shapes)))
+
+
 def with_guessed_time(df: DataFrame, c: str, ts: str = "ts", spelling: str = "spelling") -> DataFrame:
-    """Add the time read by the first pattern that fits the text, and that pattern."""
-    text = F.col("_text")
-    reads = F.array(*[_read(text, p) for p in GUESSED_PATTERNS])
-    staged = df.withColumn("_text", _normalised(c)).withColumn("_reads", reads)
-    hit = F.array_position(F.transform("_reads", lambda x: x.isNotNull()), True)
+    """Add the time of a text and the pattern that read it, both null if none does."""
+    text, kind = F.col("_text"), F.col("_kind")
+    date = _first_fit(text, [rf"^{shape}(?: |\z)" for shape in _DATES.values()])
+    time = _first_fit(text, [rf"^[0-9/]+{shape}\z" for shape in _TIMES.values()])
+    read = F.coalesce(*(F.when(kind == k, _read(text, p)) for k, p in enumerate(GUESSED_PATTERNS)))
     patterns = F.array(*[F.lit(p) for p in GUESSED_PATTERNS])
-    return staged.withColumn(ts, F.get(F.array_compact("_reads"), 0)) \
-        .withColumn(spelling, F.when(hit > 0, F.get(patterns, (hit - 1).cast("int")))) \
-        .drop("_text", "_reads")
+    return df.withColumn("_text", _normalised(c)).withColumn("_kind", date * len(_TIMES) + time).withColumn(ts, read) \
+        .withColumn(spelling, F.when(F.col(ts).isNotNull(), F.get(patterns, kind))).drop("_text", "_kind")
 
 
 def phenomena_dates_guessed(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
