@@ -40,11 +40,10 @@ def _normalised(c: str) -> Column:
     return F.regexp_replace(text, r"^([0-9/]+)T([0-9])", "$1 $2")
 
 
-def _read(text: Column, pattern: str) -> Column:
-    ts = F.try_to_timestamp(text, F.lit(pattern)).cast("timestamp_ntz")
-    if "yyyy" not in pattern:
-        ts = F.when(F.year(ts) >= 2069, ts - F.expr("INTERVAL 100 YEARS")).otherwise(ts)
-    return ts
+def _read(text: Column, pattern: Column) -> Column:
+    ts = F.try_to_timestamp(text, pattern).cast("timestamp_ntz")
+    short = ~pattern.contains("yyyy") & (F.year(ts) >= 2069)
+    return F.when(short, ts - F.expr("INTERVAL 100 YEARS")).otherwise(ts)
 
 
 def _first_fit(text: Column, shapes: list[str]) -> Column:
@@ -54,13 +53,13 @@ def _first_fit(text: Column, shapes: list[str]) -> Column:
 
 def with_guessed_time(df: DataFrame, c: str, ts: str = "ts", spelling: str = "spelling") -> DataFrame:
     """Add the time of a text and the pattern that read it, both null if none does."""
-    text, kind = F.col("_text"), F.col("_kind")
+    text = F.col("_text")
     date = _first_fit(text, [rf"^{shape}(?: |\z)" for shape in _DATES.values()])
     time = _first_fit(text, [rf"^[0-9/]+{shape}\z" for shape in _TIMES.values()])
-    read = F.coalesce(*(F.when(kind == k, _read(text, p)) for k, p in enumerate(GUESSED_PATTERNS)))
-    patterns = F.array(*[F.lit(p) for p in GUESSED_PATTERNS])
-    return df.withColumn("_text", _normalised(c)).withColumn("_kind", date * len(_TIMES) + time).withColumn(ts, read) \
-        .withColumn(spelling, F.when(F.col(ts).isNotNull(), F.get(patterns, kind))).drop("_text", "_kind")
+    pattern = F.get(F.array(*[F.lit(p) for p in GUESSED_PATTERNS]), date * len(_TIMES) + time)
+    return df.withColumn("_text", _normalised(c)).withColumn("_pattern", pattern) \
+        .withColumn(ts, _read(text, F.col("_pattern"))) \
+        .withColumn(spelling, F.when(F.col(ts).isNotNull(), F.col("_pattern"))).drop("_text", "_pattern")
 
 
 def phenomena_dates_guessed(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
