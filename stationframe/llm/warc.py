@@ -2,13 +2,15 @@
 
 ``spark.read.format("warc")`` plans one task per stretch of an archive.  Filters
 on header columns reach the reader, which parses a record's headers first and
-passes over the payload of a record that is not wanted.  Records are compressed
-one by one; the length of each is in its gzip header, so passing over one is a
-seek.
+passes over the payload of a record that is not wanted.  Records written here are
+compressed one by one; the length of each is in its gzip header, so passing over
+one is a seek.  Archives by other programs (``.warc.gz``, compressed by record or
+as a whole, and plain ``.warc``) are read from their start.
 """
 
 from __future__ import annotations
 
+import gzip
 import io
 import json
 import re
@@ -21,7 +23,7 @@ from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, IsNotNull,
                                     StringStartsWith, WriterCommitMessage)
@@ -32,6 +34,8 @@ SCHEMA = "record_id string, record_type string, target_uri string, refers_to str
 #: Header of each column but the payload.
 HEADERS = {"record_id": "WARC-Record-ID", "record_type": "WARC-Type", "target_uri": "WARC-Target-URI",
            "refers_to": "WARC-Refers-To", "payload_digest": "WARC-Payload-Digest"}
+#: Columns whose values are URIs, which headers hold in angle brackets.
+URIS = ("record_id", "refers_to")
 HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -64,7 +68,8 @@ def pack(row: dict, date: str) -> bytes:
     lines = ["WARC/1.1", f"WARC-Date: {date}"]
     for column, header in HEADERS.items():
         if row[column] is not None:
-            lines.append(f"{header}: " + row[column].replace("\r", "%0D").replace("\n", "%0A"))
+            value = row[column].replace("\r", "%0D").replace("\n", "%0A")
+            lines.append(f"{header}: <{value}>" if column in URIS else f"{header}: {value}")
     if row["record_type"] == "revisit":
         lines.append(f"WARC-Profile: {SAME_PAYLOAD}")
     block = HTTP + (row["payload"] or b"")
@@ -77,7 +82,40 @@ def pack(row: dict, date: str) -> bytes:
 
 
 def _parse(head: bytes) -> dict[str, str]:
-    return {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])}
+    headers = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in head.decode("utf-8", "replace").splitlines()[1:])}
+    for column in URIS:
+        if (name := HEADERS[column].lower()) in headers:
+            headers[name] = headers[name].removeprefix("<").removesuffix(">")
+    return headers
+
+
+def _payload(headers: dict[str, str], block: bytes) -> bytes | None:
+    if headers.get("warc-type") == "revisit":
+        return None
+    return block.partition(b"\r\n\r\n")[2] if "application/http" in headers.get("content-type", "") else block
+
+
+def records_in_order(file, wanted, payloads: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
+    """As ``records``, from uncompressed bytes that can only be read on."""
+    while line := file.readline():
+        if not line.strip():
+            continue  # records end with blank lines
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"a WARC record was expected, not {line[:40]!r}")
+        head = [line]
+        while (line := file.readline()).strip():
+            head.append(line)
+        headers = _parse(b"".join(head))
+        take, left, block = wanted(headers), int(headers.get("content-length", 0)), []
+        while left > 0:
+            part = file.read(min(left, 1 << 20))
+            if not part:
+                raise EOFError("a WARC record is cut off")
+            left -= len(part)
+            if take and payloads:
+                block.append(part)
+        if take:
+            yield headers, _payload(headers, b"".join(block)) if payloads else None
 
 
 def records(file, start: int, end: int | None, wanted, payloads: bool) -> Iterator[tuple[dict[str, str], bytes | None]]:
@@ -88,33 +126,24 @@ def records(file, start: int, end: int | None, wanted, payloads: bool) -> Iterat
         frame = file.read(_FRAME.size)
         if not frame:
             return
-        labelled = len(frame) == _FRAME.size and frame[3] == 4 and frame[12:14] == b"sl"
-        if labelled:
-            size = _FRAME.unpack(frame)[7]
-            following, inflate, left = at + _FRAME.size + size + 8, zlib.decompressobj(-15), size
-        else:  # an archive by another program: its length is known only after reading it
+        if len(frame) < _FRAME.size or frame[3] != 4 or frame[12:14] != b"sl":  # by another program, without lengths
             file.seek(at)
-            following, inflate, left = None, zlib.decompressobj(31), 1 << 62
-        data = bytearray()
+            yield from records_in_order(io.BufferedReader(gzip.GzipFile(fileobj=file)) if frame[:2] == b"\x1f\x8b" else file, wanted, payloads)
+            return
+        left = _FRAME.unpack(frame)[7]
+        at += _FRAME.size + left + 8
+        inflate, data = zlib.decompressobj(-15), bytearray()
         while b"\r\n\r\n" not in data and left > 0 and (part := file.read(min(left, 4096))):
             data += inflate.decompress(part)
             left -= len(part)
         head, _, rest = bytes(data).partition(b"\r\n\r\n")
         headers = _parse(head)
-        take = wanted(headers)
-        if take and payloads or following is None:
+        if wanted(headers):
             body = [rest]
-            while left > 0 and not inflate.eof and (part := file.read(min(left, 1 << 16))):
+            while payloads and left > 0 and (part := file.read(min(left, 1 << 16))):
                 body.append(inflate.decompress(part))
                 left -= len(part)
-            if following is None:
-                following = file.tell() - len(inflate.unused_data)
-        if take:
-            block = b"".join(body)[:int(headers.get("content-length", 0))] if payloads else None
-            if payloads and "application/http" in headers.get("content-type", ""):
-                block = block.partition(b"\r\n\r\n")[2]
-            yield headers, None if headers.get("warc-type") == "revisit" else block
-        at = following
+            yield headers, _payload(headers, b"".join(body)[:int(headers.get("content-length", 0))]) if payloads else None
 
 
 class WarcReader(DataSourceReader):
@@ -144,7 +173,7 @@ class WarcReader(DataSourceReader):
             with store.open_input_stream(f"{path}/{CONTENTS}") as file:
                 cuts = json.loads(file.read())
         else:
-            cuts = {i.path: [0] for i in store.get_file_info(fs.FileSelector(path, recursive=True)) if i.path.endswith(".warc.gz")}
+            cuts = {i.path: [0] for i in store.get_file_info(fs.FileSelector(path, recursive=True)) if i.path.endswith((".warc.gz", ".warc"))}
             cuts = {name[len(path) + 1:]: c for name, c in cuts.items()}
         return [Stretch(name, a, b) for name, at in sorted(cuts.items()) for a, b in zip(at, [*at[1:], None])] or [Stretch("", 0, 0)]
 
@@ -206,6 +235,8 @@ def register(spark: SparkSession) -> None:
     spark.dataSource.register(WarcDataSource)
 
 
+#: Begins the record id of a page.
+PAGE = "urn:page:"
 #: Shorter payloads are stored again rather than referred to.
 LEAST_SHARED = 100
 
@@ -214,7 +245,8 @@ def archive_pages(pages: DataFrame, path: str, work: Workspace) -> None:
     """Write ``pages`` (page_id, url, html) to ``path``: each payload in full once, later ones as revisits.
 
     The page with the smallest id holds a payload that several share.  A null
-    html is an empty payload.  Rows without an id are left out.
+    html is an empty payload.  Rows without an id are left out, and each row that
+    repeats an id has a record of its own.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.where("page_id is not null").select("page_id", "url", payload.alias("payload")) \
@@ -223,23 +255,27 @@ def archive_pages(pages: DataFrame, path: str, work: Workspace) -> None:
                        .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n"))
     again = F.col("first").isNotNull() & (F.col("first") != F.col("page_id"))
     rows.join(shared, "digest", "left").select(
-        F.col("page_id").cast("string").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
-        F.col("url").alias("target_uri"), F.when(again, F.col("first").cast("string")).alias("refers_to"),
+        F.concat(F.lit(PAGE), "page_id").alias("record_id"), F.when(again, "revisit").otherwise("response").alias("record_type"),
+        F.col("url").alias("target_uri"), F.when(again, F.concat(F.lit(PAGE), "first")).alias("refers_to"),
         F.concat(F.lit("sha256:"), "digest").alias("payload_digest"), F.when(~again, F.col("payload")).alias("payload"),
     ).write.format("warc").mode("append").save(path)
 
 
 def archived_payloads(spark: SparkSession, path: str, work: Workspace) -> DataFrame:
     """Size and digest of every archived page's payload, taken from the record that holds it."""
+    def page(column: str) -> Column:
+        return F.substring_index(column, ":", -1).cast("bigint")
+
     read = spark.read.format("warc")
     full = work.save(read.load(path).where("record_type = 'response'").select(
-        F.col("record_id").cast("bigint").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
+        page("record_id").alias("page_id"), F.octet_length("payload").cast("bigint").alias("payload_bytes"),
         F.sha2("payload", 256).alias("payload_digest")))
     again = work.save(read.option("payloads", "false").load(path).where("record_type = 'revisit'").select(
-        F.col("record_id").cast("bigint").alias("page_id"), F.col("refers_to").cast("bigint").alias("refers_to")))
-    held = full.withColumnRenamed("page_id", "refers_to")
+        page("record_id").alias("page_id"), page("refers_to").alias("refers_to"),
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest")))
+    held = full.withColumnRenamed("page_id", "refers_to").distinct()
     return full.select("*", F.lit("response").alias("record_type"), F.lit(None).cast("bigint").alias("refers_to")).unionByName(
-        again.join(held, "refers_to").withColumn("record_type", F.lit("revisit")))
+        again.join(held, ["refers_to", "payload_digest"]).withColumn("record_type", F.lit("revisit")))
 
 
 def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
