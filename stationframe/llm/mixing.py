@@ -1,12 +1,12 @@
 """Mixing documents to target weights when a document may belong to several domains.
 
 A classifier learned from labelled documents gives each document a share in
-every domain.  Each document then gets a positive weight, how often it is to be
-read, such that the weighted tokens of each domain meet the targets.  Documents of
+every domain.  Each document then gets a rate of zero or more, how often it is to be
+read, such that the expected tokens of each domain meet the targets.  Documents of
 scarce domains are repeated, and those of plentiful ones are read once, so none is
-lost.  Of all such weights, those that differ least (in relative entropy) are
-found by Newton steps.  A step needs only sums over all documents, as many as
-there are pairs of domains.
+lost.  The rates are fitted by least squares with projected gradient steps: a step
+moves every document's rate against the error of its domains, and no lower than
+zero.  It needs one sum over all documents for each domain.
 """
 
 from __future__ import annotations
@@ -90,60 +90,80 @@ def membership(text: Column, weights: np.ndarray) -> Column:
 
 
 class Rates(NamedTuple):
-    """Log weight of each domain; a document's is their mean by its shares."""
+    """The steps that lead from a rate of one to a document's own, by its shares."""
 
-    domains: np.ndarray
-    #: Log weight of the documents that are read once.
+    #: What each step takes off the rate of a document that belongs to one domain only.
+    steps: np.ndarray
+    #: The domains that the mix asks for.
+    wanted: np.ndarray
+    #: Rate of the documents that are read once.
     once: float
 
+    def apply(self, shares: np.ndarray) -> np.ndarray:
+        rates = np.ones(len(shares))
+        for step in self.steps:
+            rates = np.maximum(0.0, rates - shares @ step)
+        return rates
 
-def _log_weight(shares: Column, domains: np.ndarray) -> Column:
-    return sum((shares[k] * float(d) for k, d in enumerate(domains)), F.lit(0.0))
+
+def _fitted(shares: Column, rates: Rates) -> Column:
+    def run(values: pa.Array) -> pa.Array:
+        return pa.array(rates.apply(values.flatten().to_numpy().reshape(len(values), -1)) if len(values) else np.empty(0))
+
+    return F.arrow_udf(run, "double")(shares)
+
+
+def _is_wanted(shares: Column, rates: Rates) -> Column:
+    return sum((shares[k] for k, w in enumerate(rates.wanted) if w), F.lit(0.0)) > 0.5
 
 
 def rate(shares: Column, rates: Rates) -> Column:
-    """A document's weight as a part of the largest possible one, between 0 and 1."""
-    return F.least(F.lit(1.0), F.exp(_log_weight(shares, rates.domains) - float(max(rates.domains))))
+    """A document's rate as a part of the largest possible one, between 0 and 1."""
+    largest = rates.apply(np.eye(len(rates.wanted))).max()  # no mixture of domains exceeds the highest of them
+    return F.least(F.lit(1.0), _fitted(shares, rates) / float(largest or 1.0))
 
 
 def repeats(shares: Column, rates: Rates) -> Column:
     """How often a document is to be read; less than once only if it belongs to unwanted domains."""
-    return F.exp(_log_weight(shares, rates.domains) - rates.once)
+    times = _fitted(shares, rates) / rates.once
+    return F.when(_is_wanted(shares, rates), F.greatest(F.lit(1.0), times)).otherwise(times)
 
 
-def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 60) -> Rates:
+def fit_rates(members: DataFrame, weights: Sequence[float], tolerance: float = 1e-3, most: int = 100) -> Rates:
     """Rates that bring ``members`` (tokens, shares) to the token weights of the domains.
 
-    Domains without tokens are left out, and the others keep their proportions.
-    Where no weights meet the targets, the steps end once they stop helping.
+    The sum of squared errors, each divided by the tokens that the domain has, is
+    brought down until every domain is within ``tolerance`` of its target.  Targets
+    are so high that no domain has to shrink.  Domains without tokens are left out,
+    and the others keep their proportions.  Where no rates meet the targets, the
+    steps end once they stop helping.
     """
     size = len(weights)
-    shares, target = F.col("shares"), np.array(weights, float)
-    have = np.array([v or 0.0 for v in members.agg(*(F.sum(F.col("tokens") * shares[k]) for k in range(size))).first()])
-    target = np.where(have > 0, target, 0.0)
+
+    def totals(rates: Rates) -> np.ndarray:
+        read = members.select("tokens", "shares", _fitted(F.col("shares"), rates).alias("rate"))
+        return np.array([v or 0.0 for v in read.agg(*(F.sum(F.col("tokens") * F.col("rate") * F.col("shares")[k]) for k in range(size))).first()])
+
+    rates = Rates(np.empty((0, size)), np.zeros(size, bool), 1.0)
+    have = now = totals(rates)
+    target = np.where(have > 0, np.array(weights, float), 0.0)
     if not target.any():
-        return Rates(np.zeros(size), 0.0)
-    total, target = have.sum(), target / target.sum()
-    domains = np.log(np.maximum(target, tolerance / size) * total, where=have > 0, out=np.zeros(size)) \
-        - np.log(have, where=have > 0, out=np.zeros(size))
-    best, least, idle = domains, float("inf"), 0
+        return rates
+    wanted = target > 0
+    target *= (have[wanted] / target[wanted]).max()
+    least, idle = float("inf"), 0
     for _ in range(most):
-        read = F.col("tokens") * F.exp(_log_weight(shares, domains))
-        row = members.select("shares", read.alias("read")).agg(
-            *(F.sum(F.col("read") * shares[k]) for k in range(size)),
-            *(F.sum(F.col("read") * shares[a] * shares[b]) for a in range(size) for b in range(size))).first()
-        off, shared = np.array(row[:size]) / total - target, np.array(row[size:]).reshape(size, size) / total
-        error = np.abs(off).max()
-        idle = 0 if error < 0.99 * least else idle + 1
-        if error < least:
-            best, least = domains, error
-        if error <= tolerance * target[target > 0].min() or idle == 3:
+        error = np.abs(now - target)[wanted] / target[wanted]
+        idle = 0 if error.max() < 0.99 * least else idle + 1
+        least = min(least, error.max())
+        if error.max() <= tolerance and (now[~wanted] <= tolerance * target.sum()).all() or idle == 5:
             break
-        step = np.linalg.pinv(shared, rcond=1e-9, hermitian=True) @ off
-        domains = domains - step / max(1.0, np.abs(step).max())
-    wanted = sum((shares[k] for k in range(size) if target[k] > 0), F.lit(0.0)) > 0.5
-    once = members.where(wanted & (F.col("tokens") > 0)).agg(F.min(_log_weight(shares, best))).first()[0]
-    return Rates(best, once or 0.0)
+        step = np.divide(now - target, have, where=have > 0, out=np.zeros(size))
+        rates = Rates(np.vstack((rates.steps, step)), wanted, 1.0)
+        now = totals(rates)
+    rates = rates._replace(wanted=wanted)
+    fitted = members.where("tokens > 0").where(_is_wanted(F.col("shares"), rates)).select(_fitted(F.col("shares"), rates).alias("rate"))
+    return rates._replace(once=fitted.where("rate > 0").agg(F.min("rate")).first()[0] or 1.0)
 
 
 def fit_mix(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> tuple[np.ndarray, Rates]:

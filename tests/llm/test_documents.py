@@ -9,6 +9,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -170,6 +171,21 @@ def test_scarce_domains_are_repeated_and_no_document_is_lost(spark):
     assert abs(b / (a + b) - 0.25) < 0.001 and low > 0.999999
 
 
+def test_rates_are_those_of_plain_least_squares(spark):
+    rng = np.random.default_rng(5)
+    shares, tokens = rng.dirichlet((0.3, 0.3, 0.3), 200), rng.integers(50, 150, 200)
+    members = spark.createDataFrame([(int(t), [float(v) for v in s]) for t, s in zip(tokens, shares)], "tokens long, shares array<double>")
+    fitted = mixing.fit_rates(members, [0.7, 0.2, 0.1], tolerance=1e-6)
+    have = tokens @ shares
+    target = np.array([0.7, 0.2, 0.1]) * (have / [0.7, 0.2, 0.1]).max()
+    pull = np.zeros(3)  # where no rate meets zero on the way, the fitted ones are those of least change
+    for _ in range(20_000):
+        pull -= 0.5 * ((tokens * np.maximum(0, 1 + shares @ pull)) @ shares - target) / have
+    rates = fitted.apply(shares)
+    assert np.allclose((tokens * rates) @ shares, target, rtol=1e-5) and (rates >= 0).all()
+    assert np.allclose(rates, np.maximum(0, 1 + shares @ pull), atol=1e-3)
+
+
 def test_mix_of_odd_and_empty_tables(spark, documents, rows):
     out = mixing.mixed(documents, *mixing.fit_mix(documents, labels(spark, [(k, 1, 0) for k in range(30)])))
     assert out.count() == len(rows) and out.where("mix.rate < 0 or mix.rate > 1 or mix.rate is null").count() == 0
