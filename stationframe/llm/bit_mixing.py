@@ -1,17 +1,22 @@
 """Language-model scores of whole texts by logistic mixing of bit predictors.
 
-A word that the training texts hold is mostly predicted by its own frequency.
-Any word can also be spelled, bit by bit: predictors that have seen the last one
-to five letters each give a probability for the next bit, a gate picks the
-weights that combine them for the bit's place in the word, and a last table
-corrects the result by what followed similar predictions.  The chance of a word
-is the sum of both ways, weighted by how often training texts showed new words.
+Texts are predicted bit by bit.  Frequent bytes have short codes, so that there are
+fewer bits to predict.  Each predictor looks up what followed its own context: the
+last two or four bytes, the word so far, and that word with the one before.  The
+weights that combine them depend on the place in the word (the gate) and are refined
+step by step on training texts that the predictors have not counted.  A last table
+corrects each combined prediction by what really followed such predictions.
+
+Contexts are hashed into tables that grow with the corpus, but more slowly: those of
+0.1 GB take 8 MB, and those of 100 TB 256 MB.
 """
 
 from __future__ import annotations
 
+import heapq
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,124 +25,229 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import Workspace, map_groups
-from .words import mix, text_blocks
-
-#: Letters before a bit that each predictor sees, and the places of its table.
-ORDERS = (1, 2, 3, 4, 5)
-PLACES = 1 << 18
-#: Spelled words that the mixing weights are learned from.
-MAX_SPELLED = 40_000
-#: The most frequent words, whose scores every task holds.  The rest are joined.
+from .words import SPACE, TextBlock, mix, text_blocks
+
+#: The most frequent words, whose counts every task holds.  The rest are joined.
 FREQUENT = 200_000
 #: Distinct words a task gathers before it passes them on.
 GATHERED = 600_000
-
-END = -1  # stands for the end of a text where words are named by their hashes
-_PIECES = 16
+#: One in so many training texts refines the weights instead of being counted.
+REFINING = 32
+
+#: Bytes before a bit that the first predictors see.
+ORDERS = (2, 4)
+PREDICTORS = len(ORDERS) + 2
+GATES = 8
+LEVELS = 257  # of a combined prediction, from -8 to 8 on the logistic scale
+END = 255  # the byte after each text; it never occurs in UTF-8
+_SCALE = 12.0  # of predictions that are stored as bytes
+_PIECE = 1 << 15
 _STEPS = 24
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+_BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
+
+
+class Codes(NamedTuple):
+    """The bits of each byte's code, one byte after the other, with the part of the code before each bit."""
+
+    begins: np.ndarray
+    sizes: np.ndarray
+    bits: np.ndarray
+    nodes: np.ndarray
+
 
+def byte_codes(counts: np.ndarray) -> Codes:
+    """Codes that are the shorter the more frequent a byte is; none begins another."""
+    codes = [""] * 256
+    heap = [(int(n) + 1, k, [k]) for k, n in enumerate(counts)]
+    heapq.heapify(heap)
+    while len(heap) > 1:
+        low, high = heapq.heappop(heap), heapq.heappop(heap)
+        for bit, (_, _, members) in zip("01", (low, high)):
+            for k in members:
+                codes[k] = bit + codes[k]
+        heapq.heappush(heap, (low[0] + high[0], low[1], low[2] + high[2]))
+    sizes = np.array([len(c) for c in codes])
+    nodes = np.array([int("1" + c[:k], 2) for c in codes for k in range(len(c))], np.uint64)
+    return Codes(np.cumsum(sizes) - sizes, sizes, np.array([int(b) for c in codes for b in c], np.int64), mix(nodes))
+
+
+def contexts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the texts, each text with its end; their texts, hashed contexts (by predictor) and gates.
+
+    A byte's context holds only what comes before it in its own text.
+    """
+    size = int(block.bounds[-1])
+    ends = block.bounds[1:] + np.arange(block.n)
+    text = np.repeat(np.arange(block.n), np.diff(block.bounds) + 1)
+    data, inside = np.full(size + block.n, END, np.uint8), np.ones(size + block.n, bool)
+    inside[ends] = False
+    data[inside] = block.data[:size]
+    opens = np.concatenate(([0], ends[:-1] + 1))
+
+    last = np.ndarray((len(data),), "<u4", np.concatenate((np.zeros(4, np.uint8), data)), strides=(1,)).copy()
+    for k in range(4):  # bytes of the text before do not count
+        at = (opens + k)[opens + k <= ends]
+        last[at] &= np.uint32((1 << 32) - (1 << (32 - 8 * k)))
+    found = [mix((last >> np.uint32(8 * (4 - k))).astype(np.uint64) + np.uint64(k << 32)) for k in ORDERS]
+
+    begins = np.concatenate(([True], SPACE[data[:-1]]))  # a word begins after white space
+    begins[opens] = True
+    at = np.flatnonzero(begins)
+    sizes = np.diff(np.append(at, len(data)))
+    power, back = (np.cumprod(np.where(np.arange(len(data)) > 0, x, np.uint64(1))) for x in (_ODD, _BACK))
+    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power)))
+    back = back[at]
+    before = np.concatenate((np.zeros(1, np.uint64), ((total[at + sizes] - total[at]) * back)[:-1]))
+    before[np.searchsorted(at, opens)] = 0
+    so_far = (total[:-1] - np.repeat(total[at], sizes)) * np.repeat(back, sizes)
+    found += [mix(so_far + np.uint64(7)), mix(np.repeat(mix(before + _ODD), sizes) + so_far)]
+    return data, text, np.stack(found), np.minimum(np.arange(len(data)) - np.repeat(at, sizes), GATES - 1)
+
+
+def bits(codes: Codes, data: np.ndarray, context: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """How many bits each byte's code has, all bits, and their places in every predictor's table."""
+    sizes = codes.sizes[data]
+    at = np.arange(sizes.sum()) + np.repeat(codes.begins[data] - np.cumsum(sizes) + sizes, sizes)
+    shift, nodes = np.uint64(65 - places.bit_length()), codes.nodes[at]
+    return sizes, codes.bits[at], [(((np.repeat(c, sizes) ^ nodes) * _ODD) >> shift).view(np.int64) for c in context]
+
+
+def _slices(block: TextBlock, step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    data, text, context, gate = contexts(block)
+    for k in range(0, len(data), step):
+        yield data[k:k + step], text[k:k + step], context[:, k:k + step], gate[k:k + step]
+
+
+def count_bytes(texts: DataFrame) -> np.ndarray:
+    """How often each byte occurs in ``texts`` (text), in lower case, and how many texts there are."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(256, np.int64)
+        for batch in batches:
+            for _, block in text_blocks(batch.column(0)):
+                seen += np.bincount(block.lowered().data[:int(block.bounds[-1])], minlength=256)
+                seen[END] += block.n
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(256)), pa.array(seen)], ["byte", "n"])
+
+    counts = np.zeros(256, np.int64)
+    for row in texts.select("text").mapInArrow(run, "byte bigint, n bigint").groupBy("byte").agg(F.sum("n").alias("n")).collect():
+        counts[row.byte] = row.n
+    return counts
+
+
+def _pack(seen: np.ndarray) -> pa.Array:
+    """Pairs of counts as small numbers; those of frequent contexts are scaled down together."""
+    fits = np.minimum(1, 60_000 / np.maximum(1, seen.max(axis=-1, keepdims=True)))
+    return pa.array([pa.compress(piece.tobytes(), "zstd", asbytes=True) for piece in (seen * fits).astype(np.float16)], pa.binary())
+
+
+def count_bits(work: Workspace, texts: DataFrame, codes: Codes, places: int) -> np.ndarray:
+    """What each place of each predictor's table foretells, from all ``texts`` (text)."""
+    piece = min(places, _PIECE)
+
+    def unpack(data: bytes) -> np.ndarray:
+        return np.frombuffer(pa.decompress(data, 4 * piece, "zstd"), np.float16).reshape(piece, 2).astype(np.float32)
 
-def letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words' bytes, each word followed by a space; the context of each byte; its place in the word."""
-    words = words.cast(pa.binary())
-    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset:words.offset + len(words) + 1].astype(np.int64)
-    sizes = np.diff(offsets) + 1
-    begins = np.concatenate(([0], np.cumsum(sizes)))[:-1]
-    data = np.full(int(sizes.sum()), 32, np.uint8)
-    place = np.arange(len(data)) - np.repeat(begins, sizes)
-    data[place < np.repeat(sizes - 1, sizes)] = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0]:offsets[-1]]
-    context, contexts = np.zeros(len(data), np.uint64), []
-    for k in ORDERS:
-        before = np.zeros(len(data), np.uint64)
-        before[k:] = data[:-k] if k < len(data) else 0
-        context = (context << np.uint64(8)) | np.where(place >= k, before, 0).astype(np.uint64)
-        contexts.append(mix(context + (np.uint64(k) << np.uint64(56))))
-    return data, np.stack(contexts), place
-
-
-def bits(data: np.ndarray, contexts: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each of a byte's eight bits: which, every predictor's table place, and the bit."""
-    for k in range(8):
-        known = (np.uint64(1) << np.uint64(k)) | (data >> np.uint8(8 - k) if k else np.zeros_like(data)).astype(np.uint64)
-        at = ((contexts ^ (known * np.uint64(0x9E3779B97F4A7C15))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(46)
-        yield k, at.astype(np.int64), (data >> np.uint8(7 - k)) & np.uint8(1)
-
-
-def count_bits(work: Workspace, words: DataFrame) -> np.ndarray:
-    """Zeros and ones seen at each place of each predictor's table, over all training ``words`` (word)."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((len(ORDERS), 2 * PLACES), np.float32)
+        seen = np.zeros((PREDICTORS, 2 * places), np.int32)
         for batch in batches:
-            for start in range(0, batch.num_rows, 20_000):
-                data, contexts, _ = letters(batch.column(0).slice(start, 20_000))
-                for _, at, bit in bits(data, contexts):
-                    for k in range(len(ORDERS)):
-                        seen[k] += np.bincount(2 * at[k] + bit, minlength=2 * PLACES)
-        pieces = seen.reshape(len(ORDERS) * _PIECES, -1)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces))), pa.array(np.full(len(pieces), TaskContext.get().partitionId())),
-                                          pa.array([p.tobytes() for p in pieces])], ["piece", "part", "seen"])
+            for _, block in text_blocks(batch.column(0)):
+                for data, _, context, _ in _slices(block.lowered(), 1 << 18):
+                    _, bit, at = bits(codes, data, context, places)
+                    for k in range(PREDICTORS):
+                        seen[k] += np.bincount(2 * at[k] + bit, minlength=2 * places)
+        for k in range(PREDICTORS):
+            pieces = seen[k].reshape(-1, piece, 2)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces)) + k * len(pieces)), pa.array(np.full(len(pieces), TaskContext.get().partitionId())),
+                                              _pack(pieces)], ["piece", "part", "seen"])
 
     def add(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
-        seen = np.stack([np.frombuffer(b, np.float32) for b in table.column("seen").to_pylist()])
-        return pa.RecordBatch.from_arrays([table.column(c).combine_chunks().take(pa.array(bounds[:-1])) for c in ("piece", "part")]
-                                          + [pa.array([s.tobytes() for s in np.add.reduceat(seen, bounds[:-1])])], ["piece", "part", "seen"])
+        column = table.column("seen")
+        sums = np.stack([sum(unpack(column[k].as_py()) for k in range(a, b)) for a, b in zip(bounds[:-1], bounds[1:])])
+        return pa.RecordBatch.from_arrays([table.column(c).combine_chunks().take(pa.array(bounds[:-1])) for c in ("piece", "part")] + [_pack(sums)],
+                                          ["piece", "part", "seen"])
+
+    def foretell(column: pa.Array) -> pa.Array:
+        seen = (unpack(v.as_py()) for v in column)
+        return pa.array([np.clip(np.rint(_SCALE * np.log((n[:, 1] + 0.2) / (n[:, 0] + 0.2))), -127, 127).astype(np.int8).tobytes() for n in seen], pa.binary())
 
     schema = "piece bigint, part bigint, seen binary"
-    parts = work.save(words.select("word").mapInArrow(count, schema))
+    parts = work.save(texts.select("text").mapInArrow(count, schema))
     while parts.agg(F.max("part")).first()[0]:
         parts = work.save(map_groups(parts.withColumn("part", F.floor(F.col("part") / _STEPS)), ["piece", "part"], add, schema))
-    rows = sorted(parts.collect())
-    return np.concatenate([np.frombuffer(r.seen, np.float32) for r in rows]).reshape(len(ORDERS), PLACES, 2) if rows \
-        else np.zeros((len(ORDERS), PLACES, 2), np.float32)
+    rows = sorted(parts.select("piece", F.arrow_udf(foretell, "binary")("seen").alias("table")).collect())
+    return np.frombuffer(b"".join(r.table for r in rows), np.int8).reshape(PREDICTORS, places) if rows else np.zeros((PREDICTORS, places), np.int8)
 
 
 class Mixer:
-    """Combines the predictors; gates and corrections are refined word by word in ``learn``."""
-
-    def __init__(self, seen: np.ndarray):
-        self.seen = seen
-        self.weights = np.full((8, 8, len(ORDERS)), 0.25)
-        self.corrected = np.tile(1 / (1 + np.exp(-np.linspace(-8, 8, 33))), (8, 1))
-
-    def inputs(self, at: np.ndarray, own: np.ndarray | None) -> np.ndarray:
-        zeros, ones = (np.stack([self.seen[k][at[k], bit] for k in range(len(ORDERS))]) for bit in (0, 1))
-        if own is not None:  # a word must not be predicted from itself
-            zeros, ones = np.maximum(0, zeros - (1 - own)), np.maximum(0, ones - own)
-        return np.log((ones + 0.1) / (zeros + 0.1))
-
-    def chance(self, k: int, at: np.ndarray, place: np.ndarray, bit: np.ndarray, rate: float = 0.0) -> np.ndarray:
-        """The probability given to each actual bit."""
-        gate, x = np.minimum(place, 7), self.inputs(at, bit.astype(np.float32) if rate else None)
-        score = np.clip(np.einsum("on,no->n", x, self.weights[k][gate]), -7.99, 7.99)
-        plain, slot = 1 / (1 + np.exp(-score)), (score + 8) * 2
-        low, part = slot.astype(np.int64), slot % 1
-        better = self.corrected[k][low] * (1 - part) + self.corrected[k][low + 1] * part
-        if rate:
-            for g in range(8):
-                if (own := gate == g).any():
-                    self.weights[k][g] += rate * (x[:, own] * (bit - plain)[own]).mean(axis=1)
-            near = np.rint(slot).astype(np.int64)
-            n = np.bincount(near, minlength=33)
-            self.corrected[k] += (np.bincount(near, bit, 33) - n * self.corrected[k]) / (n + 200.0)
-        one = np.clip((plain + better) / 2, 1e-6, 1 - 1e-6)
-        return np.where(bit, one, 1 - one)
-
-    def learn(self, words: pa.Array, step: int = 200) -> None:
-        for start in range(0, len(words), step):
-            data, contexts, place = letters(words.slice(start, step))
-            for k, at, bit in bits(data, contexts):
-                self.chance(k, at, place, bit, rate=0.3)
-
-    def spelled(self, words: pa.Array) -> np.ndarray:
-        """Log10 probability of each word, letter by letter to its end."""
-        out = []
-        for start in range(0, len(words), 10_000):
-            data, contexts, place = letters(words.slice(start, 10_000))
-            total = np.zeros(len(data))
-            for k, at, bit in bits(data, contexts):
-                total += np.log10(self.chance(k, at, place, bit))
-            out.append(np.add.reduceat(total, np.flatnonzero(place == 0)))
-        return np.concatenate(out) if out else np.empty(0)
+    """Combines the predictors."""
+
+    def __init__(self, codes: Codes, tables: np.ndarray):
+        self.codes, self.tables = codes, tables
+        self.weights = np.full((PREDICTORS, GATES), 0.3, np.float32)
+        self.correct(np.zeros((2, GATES, LEVELS)))
+
+    def correct(self, seen: np.ndarray) -> None:
+        """Take over how often a one followed each level of prediction (``seen[1]`` of ``seen[0]``)."""
+        plain = 1 / (1 + np.exp(-np.linspace(-8, 8, LEVELS)))
+        one = np.clip((seen[1] + 50 * plain) / (seen[0] + 50), 1e-5, 1 - 1e-5)
+        self.logs = np.log10(np.stack((1 - one, one), axis=-1)).ravel()
+
+    def combine(self, data: np.ndarray, context: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Bits of each byte; for each bit itself, its gate, the predictions and the level of their combination."""
+        sizes, bit, at = bits(self.codes, data, context, self.tables.shape[1])
+        inputs = [table.take(k) * np.float32(1 / _SCALE) for table, k in zip(self.tables, at)]
+        score = sum(x * np.repeat(w[gate], sizes) for x, w in zip(inputs, self.weights))
+        return sizes, bit, np.repeat(gate, sizes), inputs, (np.clip(score, -8, 8) * 16 + 128.5).astype(np.int64)
+
+    def refine(self, block: TextBlock, seen: np.ndarray, rate: float = 0.15, step: int = 1024) -> None:
+        """Move the weights after every ``step`` bytes, and add to ``seen`` what followed each level."""
+        for data, _, context, gate in _slices(block, step):
+            _, bit, gates, inputs, level = self.combine(data, context, gate)
+            error, n = bit - 1 / (1 + np.exp(8 - level / 16)), np.maximum(50, np.bincount(gates, minlength=GATES))
+            for k, x in enumerate(inputs):
+                self.weights[k] += rate * np.bincount(gates, x * error, GATES) / n
+            seen += np.stack([np.bincount(gates * LEVELS + level, w, GATES * LEVELS) for w in (None, bit)]).reshape(seen.shape)
+
+    def score(self, block: TextBlock) -> np.ndarray:
+        """Log10 probability of each text of the block, its end included."""
+        out = np.zeros(block.n)
+        for data, text, context, gate in _slices(block, 1 << 13):
+            sizes, bit, gates, _, level = self.combine(data, context, gate)
+            logs = np.add.reduceat(self.logs.take(2 * (gates * LEVELS + level) + bit), np.cumsum(sizes) - sizes)
+            out[text[0]:text[-1] + 1] += np.bincount(text - text[0], logs)
+        return out
+
+
+def refine_weights(texts: DataFrame, mixer: Mixer) -> None:
+    """Refine the mixer on ``texts`` (text), by parts: the mean of all parts' weights counts."""
+    start = texts.sparkSession.sparkContext.broadcast(mixer)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, seen = Mixer(start.value.codes, start.value.tables), np.zeros((2, GATES, LEVELS))
+        for batch in batches:
+            for _, block in text_blocks(batch.column(0)):
+                own.refine(block.lowered(), seen)
+        numbers = np.concatenate(((own.weights * seen[0].sum(axis=1)).ravel(), seen.ravel()))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(numbers))), pa.array(numbers)], ["place", "number"])
+
+    sums = np.zeros(PREDICTORS * GATES + 2 * GATES * LEVELS)
+    for row in texts.select("text").mapInArrow(run, "place bigint, number double").groupBy("place").agg(F.sum("number").alias("n")).collect():
+        sums[row.place] = row.n
+    seen = sums[PREDICTORS * GATES:].reshape(2, GATES, LEVELS)
+    n = seen[0].sum(axis=1)
+    mixer.weights = np.where(n > 0, sums[:PREDICTORS * GATES].reshape(PREDICTORS, GATES) / np.maximum(1, n), mixer.weights).astype(np.float32)
+    mixer.correct(seen)
+
+
+def learn(work: Workspace, texts: DataFrame) -> Mixer:
+    """The model of all ``texts`` (text)."""
+    counts = count_bytes(texts)
+    codes, places = byte_codes(counts), 1 << round(14 + math.log2(counts.sum() + 1) / 4)
+    refining = F.pmod(F.xxhash64("text"), F.lit(REFINING)) == 0
+    mixer = Mixer(codes, count_bits(work, texts.where(~refining), codes, places))
+    refine_weights(texts.where(refining), mixer)
+    return mixer
 
 
 def count_words(documents: DataFrame, training: Column) -> DataFrame:
@@ -178,47 +288,34 @@ def count_words(documents: DataFrame, training: Column) -> DataFrame:
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """``doc_id``, ``held_out``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``bits_per_byte``.
 
-    Texts are read in lower case (A-Z) as words and one end.  ``base_score`` is
-    the log10 probability under word frequencies with one added to each, and
-    ``score`` that of the mixed model.  Null texts are empty.  Each row is scored
-    by itself, so repeated and null ids are kept.
+    Texts are read in lower case (A-Z).  ``base_score`` is the log10 probability of
+    the words and one end under word frequencies with one added to each, and
+    ``score`` that of the whole text, white space included, under the mixed model.
+    Null texts are empty.  Each row is scored by itself, so repeated and null ids
+    are kept.
     """
     work = Workspace(documents.sparkSession, "bit_mixing")
-    rows = documents.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    words = work.save(count_words(rows, ~F.col("held_out")))
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    counted = work.save(count_words(rows, ~F.col("held_out")))
     ends = rows.agg(F.count_if(~F.col("held_out"))).first()[0]
-    counted = words.where("n > 0").agg(F.count("*"), F.sum("n"), F.count_if(F.col("n") == 1)).first()
-    distinct, tokens = counted[0] + (ends > 0), (counted[1] or 0) + ends
-    fresh = min(0.5, max(1.0, counted[2]) / max(2.0, tokens))  # chance of a word not seen before
+    known = counted.where("n > 0").agg(F.count("*"), F.sum("n")).first()
+    tokens, distinct = (known[1] or 0) + ends, known[0] + (ends > 0)
 
-    mixer = Mixer(count_bits(work, words.where("n > 0")))
-    sample = words.where("n > 0").orderBy(F.xxhash64("key"), "key").limit(MAX_SPELLED).select("word").toArrow()
-    mixer.learn(sample.column(0).combine_chunks())
-    shared = documents.sparkSession.sparkContext.broadcast(mixer)
+    def base(n: Column) -> Column:
+        return F.log10((n + 1) / F.lit(float(tokens + distinct + 1)))
 
-    def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            n = batch.column("n").to_numpy().astype(float)
-            with np.errstate(divide="ignore"):
-                known = np.log((1 - fresh) * n / max(1, tokens))
-            score = np.logaddexp(known, math.log(fresh) + math.log(10) * shared.value.spelled(batch.column("word"))) / math.log(10)
-            base = np.log10((n + 1) / (tokens + distinct + 1))
-            yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("n"), batch.column("total"), pa.array(base), pa.array(score)],
-                                             ["key", "n", "total", "base", "score"])
-
-    scored = work.save(words.mapInArrow(score_words, "key bigint, n bigint, total bigint, base double, score double"))
-    level = F.floor(F.log2("total") * 16)
-    least, held = None, 0
-    for row in sorted(scored.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
+    level, least, held = F.floor(F.log2("total") * 16), 1 << 20, 0
+    for row in sorted(counted.groupBy(level.alias("level")).agg(F.count("*").alias("n")).collect(), reverse=True):
         if held + row.n > FREQUENT:
             break
         least, held = row.level, held + row.n
-    frequent = scored.where(level >= (least if least is not None else 1 << 20)).orderBy("key").toArrow()
-    table = documents.sparkSession.sparkContext.broadcast([frequent.column(c).to_numpy() for c in ("key", "n", "base", "score")])
-    end = [math.log10((ends + 1) / (tokens + distinct + 1)), math.log10((1 - fresh) * ends / tokens if ends else fresh)]
+    frequent = counted.where(level >= least).select("key", "n").orderBy("key").toArrow()
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (learn(work, rows.where("not held_out")), frequent.column("key").to_numpy(), frequent.column("n").to_numpy()))
 
     def look_up(texts: pa.Array) -> pa.Array:
-        keys, n, *values = table.value
+        mixer, keys, n = shared.value
+        logs = np.log10((n + 1) / (tokens + distinct + 1))
         parts, rare, sizes = [np.empty((0, 4))], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for _, block in text_blocks(texts):
             block = block.lowered()
@@ -226,9 +323,9 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
             key = block.hashes(starts, ends_at).view(np.int64)
             at = np.minimum(np.searchsorted(keys, key), max(0, len(keys) - 1))
             hit = keys[at] == key if len(keys) else np.zeros(len(key), bool)
-            sums = [np.bincount(text, minlength=block.n) + 1, np.bincount(text[hit], n[at[hit]] > 0, block.n) + (ends > 0)]
-            sums += [np.bincount(text[hit], v[at[hit]], block.n) + e for v, e in zip(values, end)]
-            parts.append(np.column_stack(sums))
+            parts.append(np.column_stack((
+                np.bincount(text, minlength=block.n) + 1, np.bincount(text[hit], n[at[hit]] > 0, block.n) + (ends > 0),
+                np.bincount(text[hit], logs[at[hit]], block.n) + math.log10((ends + 1) / (tokens + distinct + 1)), mixer.score(block))))
             rare.append(key[~hit])
             sizes.append(np.bincount(text[~hit], minlength=block.n))
         out = np.concatenate(parts)
@@ -238,16 +335,15 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rare)))], ["n_tokens", "n_known", "base", "score", "rare"])
 
     kind = "struct<n_tokens: bigint, n_known: bigint, base: double, score: double, rare: array<bigint>>"
-    read = work.save(rows.select("doc_id", "held_out", F.octet_length(F.coalesce("text", F.lit(""))).alias("bytes"),
+    read = work.save(rows.select("doc_id", "held_out", F.octet_length("text").alias("bytes"),
                                  F.arrow_udf(look_up, kind).asNondeterministic()("text").alias("s"))
                      .select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "bytes", "s.*"))
-    more = read.select("row", F.explode("rare").alias("key")).join(scored.select("key", "n", "base", "score"), "key") \
-        .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum("base").alias("more_base"), F.sum("score").alias("more_score"))
-    total = F.col("score") + F.coalesce("more_score", F.lit(0.0))
+    more = read.select("row", F.explode("rare").alias("key")).join(counted.select("key", "n"), "key") \
+        .groupBy("row").agg(F.count_if(F.col("n") > 0).alias("more_known"), F.sum(base(F.col("n"))).alias("more_base"))
     return read.drop("rare").join(more, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("more_base", F.lit(0.0))).alias("base_score"),
-        total.alias("score"), F.try_divide(-total * math.log2(10), F.col("bytes")).alias("bits_per_byte"))
+        "score", F.try_divide(-F.col("score") * math.log2(10), F.col("bytes")).alias("bits_per_byte"))
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,10 +10,12 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from stationframe.llm import bit_mixing, bpe, licenses, mixing, ngram_join, pii, quality_rules, resampling
+from stationframe.llm.words import text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, judged string, found int, mix int"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -155,6 +157,48 @@ def test_base_scores_follow_word_counts(monkeypatch, documents, rows):
         assert r.score < 0
 
 
+def test_scores_know_the_order_of_words(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choice("aeiknrst") for _ in range(rng.randint(3, 7))) for _ in range(60)]
+    follows = {w: rng.sample(words, 2) for w in words}  # an invented language with two ways to go on after each word
+    rows = []
+    for k in range(600):
+        text = [rng.choice(words)]
+        while len(text) < 50:
+            text.append(rng.choice(follows[text[-1]]))
+        rows.append((k, " ".join(text)))
+        if k % 10 == 0:
+            rng.shuffle(text)
+            rows.append((-k - 1, " ".join(text)))
+    got = {r.doc_id: r for r in bit_mixing.score_documents(spark.createDataFrame(rows, "doc_id long, text string"),
+                                                            (F.col("doc_id") < 0) | (F.col("doc_id") % 10 == 0)).collect()}
+    for k in range(0, 600, 10):
+        assert got[k].held_out and got[k].score > 0.6 * got[-k - 1].score and got[k].score > 0.8 * got[k].base_score
+        assert math.isclose(got[k].base_score, got[-k - 1].base_score)
+
+
+def test_chances_of_all_next_bytes_add_up_to_one():
+    rng = np.random.default_rng(3)
+    codes = bit_mixing.byte_codes(rng.integers(0, 1000, 256))
+    mixer = bit_mixing.Mixer(codes, rng.integers(-60, 60, (bit_mixing.PREDICTORS, 1 << 12)).astype(np.int8))
+    context = np.repeat(rng.integers(0, 1 << 63, (bit_mixing.PREDICTORS, 1)).astype(np.uint64), 256, axis=1)
+    sizes, bit, gate, _, level = mixer.combine(np.arange(256, dtype=np.uint8), context, np.full(256, 2))
+    logs = mixer.logs[2 * (gate * bit_mixing.LEVELS + level) + bit]
+    assert math.isclose((10 ** np.add.reduceat(logs, np.cumsum(sizes) - sizes)).sum(), 1)
+
+
+def test_contexts_hold_only_what_comes_before_in_the_same_text():
+    def read(*texts):
+        (_, block), = text_blocks(pa.array(texts))
+        data, text, context, gate = bit_mixing.contexts(block)
+        return [(bytes(data[text == k]), context[:, text == k].T.tolist(), gate[text == k].tolist()) for k in range(len(texts))]
+
+    texts = ["one two  three", "", "a", " two", "one two  thirty\n"]
+    together = read(*texts)
+    assert together == [read(t)[0] for t in texts]
+    assert together[0][1][:12] == together[4][1][:12] and together[0][1][12] != together[4][1][12]
+
+
 def test_rates_meet_the_targets(spark):
     members = spark.createDataFrame([(100 + k % 7, [0.9, 0.1] if k % 4 else [0.2, 0.8]) for k in range(400)], "tokens long, shares array<double>")
     steps = mixing.fit_rates(members, [0.5, 0.5])
