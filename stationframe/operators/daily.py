@@ -52,9 +52,11 @@ def group_days(rows: DataFrame, keys: list[str], aggs: list, day: str = "day", a
 
 
 def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: str,
-                     day: str = "day", aside: Aside | None = None) -> DataFrame:
+                     day: str = "day", aside: Aside | None = None, also: dict[str, Column] | None = None) -> DataFrame:
     """One row per ``(keys, day)``; repeated deliveries of equal values count once.
 
+    ``also`` names further aggregates over the repeats of a row.
+
     Values are compared null-safely.  A key holding two different readings
     makes the job fail with the feed's name, station and day: the daily jobs
     must never pick one reading silently.  The check uses min, max and
@@ -64,7 +66,8 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for v in values:
         aggs += [F.min(v).alias(f"_min_{v}"), F.max(v).alias(f"_max_{v}"), F.count(v).alias(f"_n_{v}")]
-    grouped = group_days(df, keys, aggs, day, aside)
+    also = also or {}
+    grouped = group_days(df, keys, aggs + [agg.alias(name) for name, agg in also.items()], day, aside)
     conflict = F.lit(False)
     for v in values:
         mixed_nulls = (F.col(f"_n_{v}") > 0) & (F.col(f"_n_{v}") < F.col("_rows"))
@@ -73,7 +76,7 @@ def collapse_repeats(df: DataFrame, keys: list[str], values: list[str], feed: st
     check = F.when(
         conflict, F.raise_error(F.concat(F.lit(f"feed '{feed}': conflicting readings for "), where))
     ).otherwise(F.lit(True)).cast("boolean")
-    return grouped.where(check).select(*keys, day, *[F.col(f"_min_{v}").alias(v) for v in values])
+    return grouped.where(check).select(*keys, day, *[F.col(f"_min_{v}").alias(v) for v in values], *also)
 
 
 def station_means(df: DataFrame, keys: list[str], cols: list[str]) -> DataFrame:

@@ -13,10 +13,10 @@ from ..functions.text import is_blank
 from ..operators.align import align_daily
 from ..operators.daily import Aside, attach, day_text
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
-from .humidity import humidity_features
-from .rain import rain_features, with_calendar
-from .temperature import temperature_features
-from .thunder import thunder_daily
+from .humidity import humidity_both, humidity_features
+from .rain import rain_both, rain_features, with_calendar
+from .temperature import temperature_both, temperature_features
+from .thunder import thunder_both, thunder_daily
 from .wind import wind_features
 
 FEATURE_COLUMNS = ["rainy", "temp_band", "humidity_band", "wind_sector", "thunder", "season", "lunar_phase"]
@@ -116,9 +116,9 @@ def feature_table_imputed(table: DataFrame, keys=STATION_KEYS) -> DataFrame:
     return joined.select(*keys, "day", *filled, LABEL)
 
 
-def _changed_columns() -> Column:
-    """Names of the columns whose ``c_`` and ``l_`` values differ (null-safe), joined by ','."""
-    return F.concat_ws(",", *[F.when(~F.col(f"c_{c}").eqNullSafe(F.col(f"l_{c}")), F.lit(c)) for c in TABLE_COLUMNS])
+def _names(changed: list[Column]) -> Column:
+    """The names of the table's columns that changed, joined by ','."""
+    return F.concat_ws(",", *[F.when(c, F.lit(name)) for c, name in zip(changed, TABLE_COLUMNS, strict=True)])
 
 
 def semantics_diff(corrected: DataFrame, literal: DataFrame, keys=STATION_KEYS) -> DataFrame:
@@ -128,31 +128,27 @@ def semantics_diff(corrected: DataFrame, literal: DataFrame, keys=STATION_KEYS)
     a full outer join; a side without the day has all its columns null.
     """
     tagged = corrected.withColumn("_side", F.lit("c")).unionByName(literal.withColumn("_side", F.lit("l")))
-    aggs = []
-    for c in TABLE_COLUMNS:
-        aggs.append(F.max(F.when(F.col("_side") == "c", F.col(c))).alias(f"c_{c}"))
-        aggs.append(F.max(F.when(F.col("_side") == "l", F.col(c))).alias(f"l_{c}"))
-    both = tagged.groupBy(*keys, "day").agg(*aggs)
-    return both.select(*keys, "day", _changed_columns().alias("columns_changed")).where(F.col("columns_changed") != "")
+    aggs = [F.max(F.when(F.col("_side") == side, F.col(c))).alias(f"{side}_{c}") for side in "cl" for c in TABLE_COLUMNS]
+    names = _names([~F.col(f"c_{c}").eqNullSafe(F.col(f"l_{c}")) for c in TABLE_COLUMNS])
+    return tagged.groupBy(*keys, "day").agg(*aggs).select(*keys, "day", names.alias("columns_changed")) \
+        .where(F.col("columns_changed") != "")
 
 
 def feature_semantics_diff(feeds: dict[str, DataFrame], keys=STATION_KEYS) -> DataFrame:
     """:func:`semantics_diff` of the corrected and literal feature tables, from the feeds.
 
-    Rather than aligning each feature table and then comparing the two, the
-    daily tables of both semantics are aligned in one aggregation on the
-    station-day, with each column kept once per side (``c_``/``l_``): one
-    shuffle of daily rows instead of three.  A day that one side lacks has
-    all its columns null there, exactly as in the table-level comparison.
+    Every column comes from one feed, so each feed is read once, gives both
+    versions of its columns and passes on only the days where they differ.  The
+    wind is not read: both semantics treat it alike.
     """
-    def side(prefix: str, frames: list[DataFrame]) -> list[DataFrame]:
-        return [df.select(*keys, "day", *[F.col(c).alias(f"{prefix}{c}") for c in df.columns if c in TABLE_COLUMNS])
-                for df in frames]
-
-    frames = side("c_", feature_sources(feeds, keys, CORRECTED)) + side("l_", feature_sources(feeds, keys, LITERAL))
-    both = align_daily(frames, keys, [f"{p}{c}" for p in ("c_", "l_") for c in TABLE_COLUMNS],
-                       labels={f"{p}{c}": texts for p in ("c_", "l_") for c, texts in FEATURE_LABELS.items()})
-    return both.select(*keys, "day", _changed_columns().alias("columns_changed")).where(F.col("columns_changed") != "")
+    found = []
+    for both in (rain_both(feeds["rain_log"], keys), temperature_both(feeds["temp_log"], keys),
+                 humidity_both(feeds["humidity_log"], keys), thunder_both(feeds["phenomena_log"], keys)):
+        changed = {c: ~F.col(c).eqNullSafe(F.col(f"{c}_literal")) for c in both.columns if c in TABLE_COLUMNS}
+        found.append(both.where(reduce(Column.__or__, changed.values())).select(*keys, "day", *[d.alias(c) for c, d in changed.items()]))
+    days = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found).withColumn("wind_sector", F.lit(False))
+    merged = days.groupBy(*keys, "day").agg(*[F.max(c).alias(c) for c in TABLE_COLUMNS])
+    return merged.select(*keys, "day", _names([F.col(c) for c in TABLE_COLUMNS]).alias("columns_changed"))
 
 
 __all__ = [

@@ -44,6 +44,12 @@ def humidity_features(humidity_log: DataFrame, keys=STATION_KEYS, semantics: str
     return band_by_range(humidity_daily(humidity_log, keys, aside), "humidity", "humidity_band", keys, null_label)
 
 
+def humidity_both(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """The humidity bands of both semantics from one scan: ``humidity_band`` and ``humidity_band_literal``."""
+    banded = humidity_features(humidity_log, keys)
+    return banded.select(*keys, "day", "humidity_band", F.when(F.col("humidity").isNull(), "Alta").otherwise(F.col("humidity_band")).alias("humidity_band_literal"))
+
+
 def humidity_cuts(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Each station's range of daily humidity and its two band cuts."""
     return range_cuts(humidity_daily(humidity_log, keys), "humidity", keys)

@@ -19,8 +19,8 @@ from .common import STATION_KEYS
 from .humidity import humidity_features, humidity_readings
 from .rain import rain_daily, rain_rows
 from .temperature import temperature_features, temperature_rows
-from .thunder import phenomena_readings, thunder_daily
-from .wind import wind_daily, wind_features, wind_readings
+from .thunder import phenomena_readings, thunder_both, thunder_daily
+from .wind import wind_both, wind_features, wind_readings
 
 # Columns whose emptiness the load check counts, per feed.  Arrival times,
 # gauge codes, wind speeds and remarks are not used by the jobs.
@@ -240,26 +240,11 @@ def first_days(daily: DataFrame, n: int = 5, keys=STATION_KEYS) -> DataFrame:
     return daily.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= n).drop("_rn").orderBy(*keys, "day")
 
 
-def variant_diff(a: DataFrame, a_col: str, b: DataFrame, b_col: str, keys=STATION_KEYS) -> DataFrame:
-    """Station-days where two daily variants of one value differ (null-safe).
-
-    One union and one aggregation; a variant without the day counts as null.
-    """
-    union = a.select(*keys, "day", F.col(a_col).alias("_a"), F.lit(None).cast(a.schema[a_col].dataType).alias("_b")) \
-        .unionByName(b.select(*keys, "day", F.lit(None).cast(b.schema[b_col].dataType).alias("_a"), F.col(b_col).alias("_b")))
-    both = union.groupBy(*keys, "day").agg(F.max("_a").alias(a_col), F.max("_b").alias(b_col))
-    return both.where(~F.col(a_col).eqNullSafe(F.col(b_col)))
-
-
 def wind_variant_diff(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Days where the script's and the notebook's daily wind sectors differ."""
-    script = wind_daily(wind_log, keys).select(*keys, "day", F.col("wind_sector").alias("script_sector"))
-    notebook = wind_features(wind_log, keys).select(*keys, "day", F.col("wind_sector").alias("notebook_sector"))
-    return variant_diff(script, "script_sector", notebook, "notebook_sector", keys)
+    """Days where the script's and the notebook's daily wind sectors differ; a variant without the day counts as null."""
+    return wind_both(wind_log, keys).where(~F.col("script_sector").eqNullSafe(F.col("notebook_sector")))
 
 
 def thunder_variant_diff(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
-    """Days where the corrected and the literal thunder flags differ."""
-    corrected = thunder_daily(phenomena_log, keys)
-    literal = thunder_daily(phenomena_log, keys, semantics="literal").withColumnRenamed("thunder", "thunder_literal")
-    return variant_diff(corrected, "thunder", literal, "thunder_literal", keys)
+    """Days where the corrected and the literal thunder flags differ; a variant without the day counts as null."""
+    return thunder_both(phenomena_log, keys).where(~F.col("thunder").eqNullSafe(F.col("thunder_literal")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.labels import at_least, lunar_phase, season
@@ -54,6 +54,20 @@ def rain_features(rain_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRE
     return next_row_label(daily, "rainy", "rain_tomorrow", keys)
 
 
+def rain_both(rain_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """The rain features of both semantics from one scan; literal ones end in ``_literal``.
+
+    A day that one side drops has all its columns null there.
+    """
+    ahead = Window.partitionBy(*keys).orderBy("day")
+    days = with_calendar(rain_daily(rain_log, keys)) \
+        .withColumns({"rain_tomorrow": F.lead("rainy").over(ahead), "_next": F.lead("day").over(ahead)})
+    adjacent, reported = F.col("_next") == F.date_add("day", 1), F.col("_next").isNotNull()
+    columns = ["rainy", "season", "lunar_phase", "rain_tomorrow"]
+    return days.select(*keys, "day", *[F.when(adjacent, F.col(c)).alias(c) for c in columns],
+                       *[F.when(reported, F.col(c)).alias(f"{c}_literal") for c in columns])
+
+
 def with_calendar(df: DataFrame, day: str = "day") -> DataFrame:
     """Add the southern-hemisphere season and the approximate lunar phase."""
     return df.withColumn("season", season(day)).withColumn("lunar_phase", lunar_phase(day))

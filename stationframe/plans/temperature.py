@@ -58,6 +58,15 @@ def temperature_features(temp_log: DataFrame, keys=STATION_KEYS, semantics: str
     return band_by_range(_midrange(temp_log, keys, semantics, aside), "tmean", "temp_band", keys, null_label)
 
 
+def temperature_both(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """The temperature bands of both semantics from one scan: ``temp_band`` and ``temp_band_literal``."""
+    mean = (F.col("tmax") + F.col("tmin")) / 2
+    unfilled = temperature_readings(temp_log, keys).withColumn("tmean_literal", mean)
+    means = fill_with_station_mean(unfilled, keys, ["tmax", "tmin"]).withColumn("tmean", mean)
+    banded = band_by_range(band_by_range(means, "tmean", "temp_band", keys), "tmean_literal", "temp_band_literal", keys, TOP_BAND)
+    return banded.select(*keys, "day", "temp_band", "temp_band_literal")
+
+
 def temperature_series(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """Daily tmean beside the fixed band limits, sorted by station and day."""
     daily = temperature_daily(temp_log, keys)

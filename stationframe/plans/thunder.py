@@ -46,3 +46,14 @@ def thunder_daily(phenomena_log: DataFrame, keys=STATION_KEYS, semantics: str =
     if aside:
         rows = with_unread(rows, [*texts, "received_at"])
     return per_day(rows, keys, [F.max("thunder").alias("thunder")], aside=aside)
+
+
+def thunder_both(phenomena_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """The daily flags of both semantics from one scan: ``thunder`` and ``thunder_literal``.
+
+    A bare d/M/yyyy date is the same day in either, so the literal flag is that of
+    the reports written so, and null on days that have none.
+    """
+    rows = phenomena_rows(phenomena_log, keys, texts=["ts_text"]) \
+        .withColumn("thunder_literal", F.when(DAY_SLASH.matches("ts_text"), F.col("thunder")))
+    return per_day(rows, keys, [F.max("thunder").alias("thunder"), F.max("thunder_literal").alias("thunder_literal")])

@@ -97,3 +97,19 @@ def wind_rejects(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
 def removed_days(days: DataFrame, keys=STATION_KEYS) -> DataFrame:
     reason = F.when(F.col("wind_mode").isNull(), F.lit("wind_mode")).otherwise(F.lit("wind_deg"))
     return days.where(F.col("wind_deg").isNull()).select(*keys, "day", "wind_mode", reason.alias("reason"))
+
+
+def wind_both(wind_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
+    """The daily sectors of both variants from one scan: ``script_sector`` and ``notebook_sector``.
+
+    Readings are counted per direction text.  The script's variant takes the sector of
+    the commonest text, the notebook's the commonest sector of the readings with a time.
+    """
+    rows = _script_rows(wind_log, keys, MINUTE_SLASH.matches("ts_text").alias("timed"))
+    counts = per_day(rows, [*keys, "direction"], [F.count(F.lit(1)).alias("n"), F.count_if("timed").alias("timed")])
+    best = F.min(F.when(F.col("direction").isNotNull(), F.struct((-F.col("n")).alias("n"), "direction")))
+    sector = compass_sector(to_number("direction"))
+    sums = [F.sum(F.when(F.col("sector") == s, F.col("timed")).otherwise(0)).alias(f"n_{s}") for s in SECTORS]
+    days = counts.withColumn("sector", sector).groupBy(*keys, "day").agg(best.alias("best"), *sums)
+    return days.select(*keys, "day", compass_sector(to_number("best.direction")).alias("script_sector"),
+                       mode_from_counts().alias("notebook_sector"))

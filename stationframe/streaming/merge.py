@@ -1,40 +1,77 @@
 """Upserting new deliveries into a stored feature table.
 
-The stored table is partitioned by station.  A delivery can move a
-station's band cuts, which changes the bands of *all* its days, so the unit
-of an upsert is the station: the feature table is recomputed for the
-stations the delivery touches (their feeds are selected by a semi-join
-before any work), and exactly those station partitions are replaced with
-dynamic partition overwrite.  Untouched stations are not read or written.
-Spark writes the new partitions to a staging folder and moves them in one by
-one at commit, so a reader that starts at that moment may see some stations
-before the merge and others after it.
+A delivery can move a station's band cuts, which changes the bands of *all* its days,
+so the unit of an upsert is the station: the feature table is recomputed for the
+stations the delivery touches (their feeds are selected by a semi-join before any
+work), and other stations are not computed or written again.
+
+The rows of each merge go to a folder of their own, and a list says which folder holds
+the current rows of each station.  The list is a single small file that appears once
+all rows are written.  So the table changes in one step: a reader that opened it before
+keeps the old table in full, and a merge that is stopped changes nothing.  Replaced
+rows are kept; whoever owns the storage decides when they go.  Merges into
+one table must run one after the other.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import STATION_KEYS
 from ..plans.features import TABLE_COLUMNS, feature_table
+from ..session import read_stored
 from ..sources.feeds import DAILY_FEEDS, load_feeds
 
 SUB_DAILY = ("humidity_log", "wind_log", "phenomena_log")
+LIST = "release long, folder string, station_id long"
+
+
+def _current(spark: SparkSession, path: str) -> tuple[int, DataFrame]:
+    """The number of the current list, and the list: one row per station and the folder of its rows."""
+    lists = read_stored(spark, f"{path}/stations", LIST)
+    latest = None if lists is None else lists.agg(F.max("release")).first()[0]
+    if latest is None:
+        return 0, spark.createDataFrame([], LIST)
+    return latest, lists.where(F.col("release") == latest)
+
+
+def _of_stations(df: DataFrame, stations: DataFrame, how: str) -> DataFrame:
+    """Semi or anti join by station; rows without a station count as one of their own."""
+    wanted = stations.select(F.col("station_id").alias("_wanted"))
+    return df.join(wanted, F.col("station_id").eqNullSafe(F.col("_wanted")), how)
 
 
-def write_table(table: DataFrame, path: str) -> None:
-    """Write (or replace partitions of) the stored feature table."""
-    table.repartition("station_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("station_id").parquet(path)
+def write_stations(table: DataFrame, path: str) -> None:
+    """Make ``table`` the current rows of its stations; other stations stay as they are."""
+    spark, folder = table.sparkSession, uuid.uuid4().hex
+    release, stations = _current(spark, path)
+    rows = f"{path}/rows/{folder}"
+    table.hint("rebalance", "station_id").write.partitionBy("station_id").parquet(rows)
+    written = spark.read.schema(table.schema).parquet(rows).select("station_id").distinct()
+    listed = _of_stations(stations, written, "left_anti").select("folder", "station_id") \
+        .unionByName(written.select(F.lit(folder).alias("folder"), "station_id"))
+    listed.select(F.lit(release + 1).cast("long").alias("release"), "folder", "station_id") \
+        .coalesce(1).write.mode("append").parquet(f"{path}/stations")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STATION_KEYS, "day", *TABLE_COLUMNS)
+    """The stored table as it is now, whatever is merged later."""
+    _, stations = _current(spark, path)
+    parts = []
+    for (folder,) in stations.select("folder").distinct().collect():
+        rows = spark.read.parquet(f"{path}/rows/{folder}").withColumn("station_id", F.col("station_id").cast("long"))
+        parts.append(_of_stations(rows, stations.where(F.col("folder") == folder), "left_semi"))
+    if not parts:
+        raise ValueError(f"no feature table is stored in {path}")
+    return reduce(DataFrame.unionByName, parts).select(*STATION_KEYS, "day", *TABLE_COLUMNS)
 
 
 def store_initial(feeds: dict[str, DataFrame], path: str) -> None:
-    write_table(feature_table(feeds), path)
+    write_stations(feature_table(feeds), path)
 
 
 def upsert_delivery(feeds: dict[str, DataFrame], delivery: dict[str, DataFrame], path: str) -> None:
@@ -43,13 +80,8 @@ def upsert_delivery(feeds: dict[str, DataFrame], delivery: dict[str, DataFrame],
     ``feeds`` are all rows including the delivery.  Only stations present in
     the delivery are recomputed and replaced.
     """
-    touched = None
-    for df in delivery.values():
-        ids = df.select("station_id").distinct()
-        touched = ids if touched is None else touched.unionByName(ids)
-    touched = touched.distinct()
-    scoped = {name: df.join(touched, "station_id", "left_semi") for name, df in feeds.items()}
-    write_table(feature_table(scoped), path)
+    touched = reduce(DataFrame.unionByName, [df.select("station_id").distinct() for df in delivery.values()]).distinct()
+    write_stations(feature_table({name: _of_stations(df, touched, "left_semi") for name, df in feeds.items()}), path)
 
 
 def feature_table_merge(spark: SparkSession, data_dir: str, path: str, cutoff: str = "2010-01-01") -> DataFrame:
@@ -57,7 +89,7 @@ def feature_table_merge(spark: SparkSession, data_dir: str, path: str, cutoff: s
     feeds = load_feeds(spark, data_dir, DAILY_FEEDS)
     before = F.col("received_at") < F.lit(cutoff).cast("timestamp_ntz")
     early = {n: (df.where(before) if n in SUB_DAILY else df) for n, df in feeds.items()}
-    delivery = {n: feeds[n].where(~before) for n in SUB_DAILY}
+    delivery = {n: feeds[n].where(~F.coalesce(before, F.lit(False))) for n in SUB_DAILY}
     store_initial(early, path)
     upsert_delivery(feeds, delivery, path)
     return read_table(spark, path)

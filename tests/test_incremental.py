@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationframe import jobs
@@ -17,9 +19,11 @@ from stationframe.session import new_run_dir
 from stationframe.sources.feeds import DAILY_FEEDS, load_feed, load_feeds
 from stationframe.streaming.daily import humidity_stream, thunder_stream, wind_stream
 from stationframe.streaming.incremental import IncrementalRollup, SOURCES
-from stationframe.streaming.merge import read_table, store_initial, upsert_delivery
+from stationframe.streaming.merge import _of_stations, read_table, store_initial, upsert_delivery
 from stationframe.streaming.rain import rain_tomorrow_stream
+from stationframe.streaming.source import changelog_writer
 
+from .feeds import feeds, frame, rain, sub_daily
 from .helpers import assert_same_rows, spark_rows
 
 
@@ -41,6 +45,48 @@ def test_rain_stream_restart_emits_nothing_twice(spark, sf0001):
     assert first == again > 0
 
 
+def test_rain_stream_takes_files_in_any_order(spark):
+    """Invented rain rows: gaps, repeats, a station without a number, a next day that comes first."""
+    folder, run_dir = new_run_dir(spark, "rain_files"), new_run_dir(spark, "rain_order")
+    files = [[(1, "2/1/2020", "5"), (1, "4/1/2020", "0"), (None, "1/1/2020", "3")],
+             [(1, "1/1/2020", "0.5"), (1, "2/1/2020", "5"), (2, "1/1/2020", "TRAZA"), (1, None, "1")],
+             [(None, "2/1/2020", "0"), (1, "3/1/2020", "1"), (1, "1/1/2020", "0.50")],
+             [(1, "2/1/2020", "5"), (1, "3/1/2020", "1")]]
+    given = [frame(spark, "rain_log", [rain(*r) for r in rows]) for rows in files]
+    seen = []
+    for df in given:
+        df.coalesce(1).write.mode("append").parquet(f"{folder}/rain_log.parquet")
+        seen.append(rain_tomorrow_stream(spark, folder, run_dir, max_files=1).count())
+    result = rain_tomorrow_stream(spark, folder, run_dir)
+    assert seen == [0, 1, 4, 4]
+    expected = rain_features(reduce(DataFrame.unionByName, given))
+    assert_same_rows(rows(result, expected.columns), rows(expected, expected.columns))
+    frame(spark, "rain_log", [rain(1, "2/1/2020", "6")]).write.mode("append").parquet(f"{folder}/rain_log.parquet")
+    with pytest.raises(Exception, match="conflicting readings for station_id=1 day=2020-01-02"):
+        rain_tomorrow_stream(spark, folder, run_dir)
+
+
+def test_stopped_rain_batch_is_taken_again(spark, monkeypatch):
+    from stationframe.streaming import rain as stream
+    folder, run_dir = new_run_dir(spark, "rain_files"), new_run_dir(spark, "rain_stopped")
+    frame(spark, "rain_log", [rain(1, "1/1/2020", "5"), rain(1, "2/1/2020", "0")]).write.parquet(f"{folder}/rain_log.parquet")
+
+    def stopping(table_dir):
+        write = changelog_writer(table_dir)
+
+        def stop(batch, batch_id):
+            write(batch, batch_id)
+            if table_dir.endswith("/days"):
+                raise RuntimeError("stopped by the test")
+        return stop
+
+    with monkeypatch.context() as patch:
+        patch.setattr(stream, "changelog_writer", stopping)
+        with pytest.raises(Exception, match="stopped by the test"):
+            rain_tomorrow_stream(spark, folder, run_dir)
+    assert [tuple(r) for r in rain_tomorrow_stream(spark, folder, run_dir).collect()] == [(1, dt.date(2020, 1, 1), 5.0, 1, 0)]
+
+
 def _not_late(df):
     return df.where(F.col("received_at") < F.date_add("day", 3).cast("timestamp_ntz"))
 
@@ -150,3 +196,27 @@ def test_upsert_touches_only_delivered_stations(spark, sf0001):
     delivery = {"humidity_log": f["humidity_log"].where(F.col("station_id") == one)}
     upsert_delivery(f, delivery, path)
     assert read_table(spark, path).count() == feature_table(f).count()
+
+
+def test_readers_see_the_table_before_or_after_a_merge(spark, monkeypatch):
+    """Invented readings of two stations; the delivery moves the bands of one."""
+    from stationframe.streaming import merge
+    path = new_run_dir(spark, "merge_step")
+    early = [sub_daily(1, "1/1/2020 8:00", "40"), sub_daily(1, "2/1/2020 8:00", "60"), sub_daily(2, "1/1/2020 8:00", "50"),
+             sub_daily(None, "1/1/2020 8:00", "50")]
+    new = [sub_daily(1, "3/1/2020 8:00", "100"), sub_daily(3, "1/1/2020 8:00", "70"), sub_daily(None, "2/1/2020 8:00", "80")]
+    before, after, delivery = feeds(spark, humidity_log=early), feeds(spark, humidity_log=early + new), feeds(spark, humidity_log=new)
+    with pytest.raises(ValueError, match="no feature table"):
+        read_table(spark, path)
+    store_initial(before, path)
+    opened = read_table(spark, path)
+    cols = opened.columns
+    old, complete = rows(feature_table(before), cols), rows(feature_table(after), cols)
+    with monkeypatch.context() as patch:
+        patch.setattr(merge, "_of_stations", lambda df, stations, how: 1 / 0 if how == "left_anti" else _of_stations(df, stations, how))
+        with pytest.raises(ZeroDivisionError):
+            upsert_delivery(after, delivery, path)
+    assert_same_rows(rows(read_table(spark, path), cols), old, context="a merge stopped before its list")
+    upsert_delivery(after, delivery, path)
+    assert_same_rows(rows(opened, cols), old, context="opened before the merge")
+    assert_same_rows(rows(read_table(spark, path), cols), complete, context="after the merge")
