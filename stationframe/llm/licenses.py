@@ -1,7 +1,8 @@
 """Which licence covers each file: its own notice, or the nearest licence file above it.
 
-Passages that speak of licences are compared with known notices by the cosine of
-their TF-IDF weights.  A file without a notice of its own takes the licence of
+Sentences and paragraphs that speak of licences, and licence files as a whole, are
+compared with known notices and licence texts by the cosine of their TF-IDF weights.  An SPDX
+tag counts as a notice that fits fully.  A file without a notice of its own takes the licence of
 the closest directory above it that has a licence file.
 
 Everything here is built from Spark SQL functions.
@@ -14,33 +15,23 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .license_notices import NOTICES, RESERVED
 from .tables import Workspace
 
-#: Usual notices, by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License (CC BY 4.0)."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("GPL-2.0", "This program is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("all-rights-reserved", "All rights reserved."),
-]
-
-#: What a passage must mention, and how many characters of its line are read on either side.
-MENTION = r"(?i)licen[cs]|copyright|rights reserved"
+#: What a passage must mention, and how many characters of its line a sentence may have on either side.
+MENTION = r"(?i)licen[cs]|copyright|rights reserved|public domain|creative commons"
 REACH = 120
+#: Between paragraphs: a line that is empty but for the signs of a comment.
+BREAK = r"\n[\s/*#;%<>!-]*\n"
+#: A tag that names the licence, or several joined by operators.
+TAG = r"SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+-]*[A-Za-z0-9+](?: (?:OR|AND|WITH) [A-Za-z0-9.+-]*[A-Za-z0-9+])*)"
 #: Least cosine with a notice.
 LIKENESS = 0.75
 #: Names of files that state the licence of their directory.
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)(\.[a-z]+)?$"
 
 
-def _terms(text: str) -> Column:
+def _terms(text: str | Column) -> Column:
     return F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda t: t != "")
 
 
@@ -52,24 +43,33 @@ def _weighed(terms: DataFrame, keys: list[str], rarity: DataFrame, unknown: floa
         .select(*keys, "term", "weight")
 
 
+def _passages(text: Column, whole: Column) -> Column:
+    """The parts of a text that are compared: sentences of single lines, paragraphs, and all of it if ``whole``."""
+    lines = F.regexp_extract_all(text, F.lit(rf".{{0,{REACH}}}(?:{MENTION}).{{0,{REACH}}}"), F.lit(0))
+    sentences = F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.;!?])\s+")))
+    parts = F.filter(F.concat(sentences, F.split(text, BREAK)), lambda part: part.rlike(MENTION))
+    return F.array_distinct(F.concat(parts, F.when(whole, F.array(text)).otherwise(F.array())))
+
+
 def noticed_licences(files: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """The licence whose notice a file's own text is most like: ``doc_id``, ``license``, ``score``."""
+    """The licence that a file's own text states or is most like: ``doc_id``, ``license``, ``score``."""
     spark = files.sparkSession
-    known = spark.range(1).select(F.explode(F.array(*(F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in notices))).alias("n")) \
-        .select("n.license", F.explode(_terms("n.text")).alias("term"))
-    rarity = known.distinct().groupBy("term").agg((F.log((len(notices) + 1) / (F.count("*") + 1)) + 1).alias("idf"))
+    known = spark.range(1).select(F.posexplode(F.array(*(F.struct(F.lit(i).alias("license"), F.lit(t).alias("text")) for i, t in notices)))) \
+        .select(F.col("pos").alias("notice"), "col.license", F.explode(_terms("col.text")).alias("term"))
+    rarity = known.select("notice", "term").distinct().groupBy("term").agg((F.log((len(notices) + 1) / (F.count("*") + 1)) + 1).alias("idf"))
     unknown = math.log(len(notices) + 1) + 1
-    # A mention is rare, so only few texts are cut into sentences.
-    lines = files.where(F.col("text").rlike(MENTION)).select("doc_id", F.explode(F.regexp_extract_all(
-        "text", F.lit(rf".{{0,{REACH}}}(?:{MENTION}).{{0,{REACH}}}"), F.lit(0))).alias("line"))
-    passages = lines.select("doc_id", F.explode(F.split("line", r"(?<=[.;!?])\s+")).alias("passage")) \
-        .where(F.col("passage").rlike(MENTION)).distinct()
-    terms = passages.select("doc_id", "passage", F.explode(_terms("passage")).alias("term"))
-    ours = _weighed(terms, ["doc_id", "passage"], rarity, unknown)
-    theirs = _weighed(known, ["license"], rarity, unknown).withColumnRenamed("weight", "notice_weight")
-    scores = ours.join(F.broadcast(theirs), "term").groupBy("doc_id", "passage", "license") \
+    # A mention is rare, so only few texts are cut up.  Rows that repeat an id are told apart by their text.
+    telling = files.where(F.col("text").rlike(MENTION)).select("doc_id", F.xxhash64("text").alias("copy"), "text",
+                                                              F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False)).alias("whole"))
+    tags = telling.select("doc_id", F.explode(F.regexp_extract_all("text", F.lit(TAG), F.lit(1))).alias("license"), F.lit(1.0).alias("score"))
+    terms = telling.select("doc_id", "copy", "whole", F.posexplode(_passages(F.col("text"), F.col("whole"))).alias("passage", "part")) \
+        .select("doc_id", "copy", "whole", "passage", F.explode(_terms("part")).alias("term"))
+    ours = _weighed(terms, ["doc_id", "copy", "whole", "passage"], rarity, unknown)
+    theirs = _weighed(known, ["notice", "license"], rarity, unknown).withColumnRenamed("weight", "notice_weight")
+    scores = ours.join(F.broadcast(theirs), "term").groupBy("doc_id", "copy", "whole", "passage", "notice", "license") \
         .agg(F.round(F.sum(F.col("weight") * F.col("notice_weight")), 6).alias("score")).where(F.col("score") >= LIKENESS)
-    return scores.groupBy("doc_id").agg(F.max(F.struct("score", "license")).alias("best")).select("doc_id", "best.license", "best.score")
+    return scores.select("doc_id", "license", "score").unionByName(tags) \
+        .groupBy("doc_id").agg(F.max(F.struct(F.col("license") != RESERVED, "score", "license")).alias("best")).select("doc_id", "best.license", "best.score")
 
 
 def covering_licences(files: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stationframe.llm import bit_mixing, bpe, licenses, mixing, ngram_join, pii, quality_rules, resampling
+from stationframe.llm import bit_mixing, bpe, license_notices, licenses, mixing, ngram_join, pii, quality_rules, resampling
 from stationframe.llm.words import text_blocks
 
 SCHEMA = "doc_id long, text string, lang string, judged string, found int, mix int"
@@ -265,6 +265,27 @@ def test_licences_come_from_the_file_or_the_nearest_directory(spark):
                    6: (None, None), 7: ("Apache-2.0", "a")}
 
 
+def _commented(text):
+    return "/*\n" + "\n".join(f" * {line}".rstrip() for line in text.split("\n")) + "\n */\nint main(void);"
+
+
+def test_licence_texts_headers_and_tags_are_known(spark):
+    """Usual licence files and file headers, with invented names."""
+    texts = {name: max((t for n, t in license_notices.NOTICES if n == name), key=len) for name in ("MIT", "BSD-2-Clause", "BSD-3-Clause", "GPL-3.0")}
+    owner = "Copyright (c) 2020, Ann Example\nAll rights reserved.\n\n"
+    files = [
+        ("MIT", "a/LICENSE", "MIT License\n\n" + owner + texts["MIT"]), ("BSD-2-Clause", "b/LICENSE", owner + texts["BSD-2-Clause"]),
+        ("BSD-3-Clause", "c/COPYING", owner + texts["BSD-3-Clause"].replace("the copyright holder nor", "Example Inc. nor")),
+        ("GPL-3.0", "d/COPYING", "   GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n" + owner + "Preamble\n\nThe GNU General Public License is a free, copyleft license."),
+        ("MIT", "e/main.c", _commented(owner + texts["MIT"])), ("GPL-3.0", "e/other.c", _commented("Example, a program\n\n" + texts["GPL-3.0"] + "\n\nmore")),
+        ("MIT", "e/tag.c", "// SPDX-License-Identifier: MIT\nint x;"), ("MIT OR Apache-2.0", "e/two.c", "/* SPDX-License-Identifier: MIT OR Apache-2.0 */"),
+        ("all-rights-reserved", "e/own.c", _commented(owner)), ("BSD-3-Clause", "c/deep/er/file.txt", "inherits"),
+        (None, "e/none.txt", "A licence to fish, says the copyright office, costs more every year."), (None, None, None), (None, "LICENSE", "")]
+    df = spark.createDataFrame([(k, *f[1:], "other") for k, f in enumerate(files)], "doc_id long, path string, text string, license string")
+    assert {r.doc_id: r.license for r in licenses.covering_licences(df).collect()} == {k: f[0] for k, f in enumerate(files)}
+    assert licenses.covering_licences(df.limit(0)).count() == 0
+
+
 def test_digest_of_spans_is_of_kind_and_place(spark, tmp_path):
     spark.createDataFrame([(1, "é ann@mail.example"), (2, None)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
     got = {r.doc_id: r for r in pii.personal_data_spans(spark, str(tmp_path)).collect()}
