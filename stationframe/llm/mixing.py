@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Workspace
+from .tables import Workspace, make_room
 from .words import LOWER, mix, text_blocks
 
 #: Token shares of the mix, by language.
@@ -203,5 +203,6 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents of the mix, each once, with ``repeats``: how often it is to be read."""
     fitted = fit_mix(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return mixed(documents, *fitted).where("mix.stays").select(
-        *(c for c in documents.columns if c != "repeats"), F.col("mix.repeats").alias("repeats"))
+    moved, own = make_room(documents, "mix")
+    return mixed(moved, *fitted).where("mix.stays").select(
+        *(column for c, column in own.items() if c != "repeats"), F.col("mix.repeats").alias("repeats"))

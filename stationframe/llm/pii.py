@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import Workspace
+from .tables import Workspace, make_room
 
 #: Java patterns of each kind.  They match what the plain patterns in the
 #: comments match, but never try a start or a length twice, so that long runs
@@ -229,6 +229,6 @@ def mask_personal_data(spark: SparkSession, documents: DataFrame, data_dir: str)
 
     ``n_chars``, where there is one, follows the new text.
     """
-    found = find_personal_data(documents)
+    moved, own = make_room(documents, "found")
     new = {"text": F.col("found.text"), "n_chars": F.length("found.text").cast(dict(documents.dtypes).get("n_chars", "int"))}
-    return found.select(*(new[c].alias(c) if c in new else F.col(c) for c in documents.columns))
+    return find_personal_data(moved).select(*(new[c].alias(c) if c in new else column for c, column in own.items()))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .tables import make_room
 from .words import shingles, text_blocks
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_digits", "n_marks")
@@ -254,4 +255,5 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_poor_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the quality rules keep, with their own columns only."""
     rules = fit_quality_rules(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
-    return judge(documents, rules).where("judged.kept").select(*documents.columns)
+    moved, own = make_room(documents, "judged")
+    return judge(moved, rules).where("judged.kept").select(*own.values())

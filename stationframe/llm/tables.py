@@ -159,3 +159,15 @@ def components(work: Workspace, edges: DataFrame) -> DataFrame:
         links = work.save(links.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct())
+
+
+def make_room(documents: DataFrame, name: str) -> tuple[DataFrame, dict[str, Column]]:
+    """``documents`` with room for a new column ``name``, and its own columns by the names they had.
+
+    An own column of that name moves aside instead of being replaced.
+    """
+    taken, other = {c.lower() for c in documents.columns}, name
+    while other.lower() in taken:
+        other += "_"
+    moved = documents.withColumnRenamed(name, other)
+    return moved, {own: F.col(now).alias(own) for own, now in zip(documents.columns, moved.columns)}
