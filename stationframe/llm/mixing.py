@@ -178,17 +178,20 @@ def fit_mix(documents: DataFrame, labels: DataFrame, targets: Mapping[str, float
 
 
 def mixed(documents: DataFrame, weights: np.ndarray, rates: Rates) -> DataFrame:
-    """``documents`` with a struct ``mix``: tokens, shares, rate, repeats, and whether the document stays.
+    """``documents`` with a struct ``mix``: tokens, shares, rate, repeats, readings, and whether the document stays.
 
-    A document that is to be read less than once stays by chance.  The draw is a
-    hash of the id, so it is the same in every run; rows without an id share one
-    draw.  An existing column of that name is replaced.
+    ``readings`` is a whole number that is ``repeats`` on average: chance decides on
+    the part of a reading that is left over, and so whether a document that is to be
+    read less than once stays.  The draw is a hash of the id, so it is the same in
+    every run; rows without an id share one draw.  An existing column of that name
+    is replaced.
     """
     out = documents.withColumn("mix", membership(F.col("text"), weights))
     draw = F.pmod(F.xxhash64(F.lit("mix"), "doc_id"), F.lit(1 << 30)) / float(1 << 30)
     times = repeats(F.col("mix.shares"), rates)
     return out.withColumn("mix", F.col("mix").withField("rate", rate(F.col("mix.shares"), rates))
-                          .withField("repeats", F.greatest(F.lit(1.0), times)).withField("stays", draw < times))
+                          .withField("repeats", F.greatest(F.lit(1.0), times)).withField("stays", draw < times)
+                          .withField("readings", F.ceil(times - draw).cast("int")))
 
 
 def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,8 +204,8 @@ def document_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, documents: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mix, each once, with ``repeats``: how often it is to be read."""
+    """The documents of the mix, each as often as it is to be read; ``reading`` counts a document's rows from 1."""
     fitted = fit_mix(documents, spark.read.parquet(f"{data_dir}/labels.parquet"))
     moved, own = make_room(documents, "mix")
     return mixed(moved, *fitted).where("mix.stays").select(
-        *(column for c, column in own.items() if c != "repeats"), F.col("mix.repeats").alias("repeats"))
+        *(column for c, column in own.items() if c != "reading"), F.explode(F.sequence(F.lit(1), "mix.readings")).alias("reading"))

@@ -76,12 +76,13 @@ def test_mix_repeats_scarce_languages(spark, apply):
     langs = dict(enumerate(lang for lang, n in counts.items() for _ in range(n)))
     documents = table(spark, {k: " ".join(words(k, 100, LETTERS[lang])) for k, lang in langs.items()}, langs)
     mixed = apply("language mix", documents, langs)
-    assert mixed.dtypes == [*documents.dtypes, ("repeats", "double")]
+    assert mixed.dtypes == [*documents.dtypes, ("reading", "int")]
     out = mixed.collect()
-    assert sorted(r.doc_id for r in out) == sorted(langs) and min(r.repeats for r in out) >= 1
-    read = {lang: sum(r.repeats for r in out if r.lang == lang) for lang in counts}
+    readings = {k: sorted(r.reading for r in out if r.doc_id == k) for k in langs}
+    assert {r.doc_id for r in out} == set(langs) and all(found == [*range(1, len(found) + 1)] for found in readings.values())
+    read = {lang: sum(r.lang == lang for r in out) for lang in counts}
     for lang, share in mixing.TARGETS.items():
-        assert read[lang] / sum(read.values()) == pytest.approx(share, abs=0.03)
+        assert read[lang] / len(out) == pytest.approx(share, abs=0.03)
 
 
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
