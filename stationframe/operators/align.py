@@ -15,7 +15,9 @@ def align_daily(frames: list[DataFrame], keys: list[str], columns: list[str], da
     Equivalent to chaining full outer joins on ``(keys, day)``, with a null
     where a table lacks the day, but planned as one union and one
     aggregation: a single shuffle on the station-day instead of one per join.
-    Each column comes from exactly one table, so ``max`` just picks it.
+    Each column comes from exactly one table, so ``max`` just picks it.  The rows
+    are dealt out before they are aggregated: a task holds days of one table only
+    until then, so aggregating them there would fill its memory and merge nothing.
 
     ``labels`` lists all texts of each text column.  They are aligned as their
     positions in the list, since Spark aggregates numbers by hash but has to
@@ -31,5 +33,5 @@ def align_daily(frames: list[DataFrame], keys: list[str], columns: list[str], da
         return df.withColumns({c: code(c) for c in df.columns if c in lists})
 
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(coded, frames))
-    aligned = union.groupBy(*keys, day).agg(*[F.max(c).alias(c) for c in columns])
+    aligned = union.repartition(*keys, day).groupBy(*keys, day).agg(*[F.max(c).alias(c) for c in columns])
     return aligned.select(*keys, day, *[F.get(lists[c], F.col(c)).alias(c) if c in lists else c for c in columns])

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.text import to_number
 from ..functions.timeparse import MINUTE_SLASH
 from ..operators.bands import band_by_range, range_cuts
-from ..operators.daily import Aside, per_day, with_unread
+from ..operators.daily import Aside, by_station, per_day, with_unread
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 
 
@@ -41,7 +41,7 @@ def humidity_features(humidity_log: DataFrame, keys=STATION_KEYS, semantics: str
     (literal).
     """
     null_label = "Alta" if check_semantics(semantics) == LITERAL else None
-    return band_by_range(humidity_daily(humidity_log, keys, aside), "humidity", "humidity_band", keys, null_label)
+    return band_by_range(by_station(humidity_daily(humidity_log, keys, aside), keys), "humidity", "humidity_band", keys, null_label)
 
 
 def humidity_both(humidity_log: DataFrame, keys=STATION_KEYS) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..functions.labels import at_least, lunar_phase, season
 from ..functions.text import is_blank, to_number
 from ..functions.timeparse import parse_day
-from ..operators.daily import collapse_repeats
+from ..operators.daily import by_station, collapse_repeats
 from ..operators.nextday import next_day_label, next_row_label
 from .common import CORRECTED, STATION_KEYS, check_semantics
 
@@ -51,7 +51,7 @@ def rain_features(rain_log: DataFrame, keys=STATION_KEYS, semantics: str = CORRE
     daily = rain_daily(rain_log, keys)
     if check_semantics(semantics) == CORRECTED:
         return next_day_label(daily, "rainy", "rain_tomorrow", keys)
-    return next_row_label(daily, "rainy", "rain_tomorrow", keys)
+    return next_row_label(by_station(daily, keys), "rainy", "rain_tomorrow", keys)
 
 
 def rain_both(rain_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
@@ -60,7 +60,7 @@ def rain_both(rain_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     A day that one side drops has all its columns null there.
     """
     ahead = Window.partitionBy(*keys).orderBy("day")
-    days = with_calendar(rain_daily(rain_log, keys)) \
+    days = with_calendar(by_station(rain_daily(rain_log, keys), keys)) \
         .withColumns({"rain_tomorrow": F.lead("rainy").over(ahead), "_next": F.lead("day").over(ahead)})
     adjacent, reported = F.col("_next") == F.date_add("day", 1), F.col("_next").isNotNull()
     columns = ["rainy", "season", "lunar_phase", "rain_tomorrow"]

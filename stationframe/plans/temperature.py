@@ -9,7 +9,7 @@ from ..functions.labels import fixed_band
 from ..functions.text import to_number
 from ..functions.timeparse import parse_day
 from ..operators.bands import band_by_range
-from ..operators.daily import Aside, collapse_repeats, fill_with_station_mean, with_unread
+from ..operators.daily import Aside, by_station, collapse_repeats, fill_with_station_mean, with_unread
 from .common import CORRECTED, LITERAL, STATION_KEYS, check_semantics
 
 TOP_BAND = "Alta"
@@ -36,7 +36,7 @@ def temperature_readings(temp_log: DataFrame, keys=STATION_KEYS, aside: Aside |
 
 
 def _midrange(temp_log: DataFrame, keys, semantics: str, aside: Aside | None = None) -> DataFrame:
-    daily = temperature_readings(temp_log, keys, aside)
+    daily = by_station(temperature_readings(temp_log, keys, aside), keys)
     if check_semantics(semantics) == CORRECTED:
         daily = fill_with_station_mean(daily, keys, ["tmax", "tmin"])
     return daily.withColumn("tmean", (F.col("tmax") + F.col("tmin")) / 2)
@@ -61,7 +61,7 @@ def temperature_features(temp_log: DataFrame, keys=STATION_KEYS, semantics: str
 def temperature_both(temp_log: DataFrame, keys=STATION_KEYS) -> DataFrame:
     """The temperature bands of both semantics from one scan: ``temp_band`` and ``temp_band_literal``."""
     mean = (F.col("tmax") + F.col("tmin")) / 2
-    unfilled = temperature_readings(temp_log, keys).withColumn("tmean_literal", mean)
+    unfilled = by_station(temperature_readings(temp_log, keys), keys).withColumn("tmean_literal", mean)
     means = fill_with_station_mean(unfilled, keys, ["tmax", "tmin"]).withColumn("tmean", mean)
     banded = band_by_range(band_by_range(means, "tmean", "temp_band", keys), "tmean_literal", "temp_band_literal", keys, TOP_BAND)
     return banded.select(*keys, "day", "temp_band", "temp_band_literal")

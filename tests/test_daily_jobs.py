@@ -8,11 +8,13 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from stationframe.operators.align import align_daily
 from stationframe.operators.bands import band_by_range
 from stationframe.plans import features as feat
 from stationframe.plans import quality, twin
+from stationframe.plans.humidity import humidity_features
 from stationframe.plans.rain import rain_daily, rain_features
-from stationframe.plans.temperature import temperature_daily
+from stationframe.plans.temperature import temperature_daily, temperature_features
 from stationframe.plans.thunder import thunder_daily
 from stationframe.plans.wind import wind_daily, wind_features, wind_rejects
 from stationframe.sources.feeds import FeedError, load_feed
@@ -208,3 +210,25 @@ def test_daily_tables_are_aggregated_by_hash(spark):
     for df in (feat.feature_table(empty), wind_features(empty["wind_log"])):
         plan = df._jdf.queryExecution().toString()
         assert "HashAggregate" in plan and "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
+
+
+def test_station_windows_are_spread_over_many_tasks(spark):
+    """Few rows of many stations stay in as many partitions as shuffles have, so that no task sorts a large part."""
+    f = feeds(spark, rain_log=[rain(k, f"{d}/1/2020", "2") for k in range(40) for d in (1, 2)],
+              temp_log=[(k, "1/1/2020", "20", "10") for k in range(40)],
+              humidity_log=[sub_daily(k, "1/1/2020 8:00", "40") for k in range(40)])
+    for days in (humidity_features(f["humidity_log"]), temperature_features(f["temp_log"]),
+                 rain_features(f["rain_log"], semantics=feat.LITERAL)):
+        used = {r[0] for r in days.select(F.spark_partition_id(), "*").collect()}
+        assert len(used) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_alignment_deals_rows_out_before_it_aggregates(spark, capsys):
+    """Before the shuffle a task holds days of one table only, which are unique already."""
+    one, two = (spark.createDataFrame([(1, D(2020, 1, 1), 5)], f"station_id long, day date, {c} int") for c in "ab")
+    aligned = align_daily([one, two], ["station_id"], ["a", "b"])
+    capsys.readouterr()
+    aligned.explain()
+    above, below = capsys.readouterr().out.split("Exchange", 1)
+    assert "Aggregate" in above and "Aggregate" not in below
+    assert aligned.collect() == [(1, D(2020, 1, 1), 5, 5)]
