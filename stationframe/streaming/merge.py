@@ -50,12 +50,12 @@ def write_stations(table: DataFrame, path: str) -> None:
     spark, folder = table.sparkSession, uuid.uuid4().hex
     release, stations = _current(spark, path)
     rows = f"{path}/rows/{folder}"
-    table.hint("rebalance", "station_id").write.partitionBy("station_id").parquet(rows)
+    table.write.parquet(rows)  # not divided by station: with many stations the files would cost more time than the rows
     written = spark.read.schema(table.schema).parquet(rows).select("station_id").distinct()
     listed = _of_stations(stations, written, "left_anti").select("folder", "station_id") \
         .unionByName(written.select(F.lit(folder).alias("folder"), "station_id"))
     listed.select(F.lit(release + 1).cast("long").alias("release"), "folder", "station_id") \
-        .coalesce(1).write.mode("append").parquet(f"{path}/stations")
+        .repartition(1).write.mode("append").parquet(f"{path}/stations")
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
@@ -63,7 +63,7 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     _, stations = _current(spark, path)
     parts = []
     for (folder,) in stations.select("folder").distinct().collect():
-        rows = spark.read.parquet(f"{path}/rows/{folder}").withColumn("station_id", F.col("station_id").cast("long"))
+        rows = spark.read.parquet(f"{path}/rows/{folder}")
         parts.append(_of_stations(rows, stations.where(F.col("folder") == folder), "left_semi"))
     if not parts:
         raise ValueError(f"no feature table is stored in {path}")

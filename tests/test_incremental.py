@@ -187,6 +187,14 @@ def test_feature_table_merge_equals_recomputation(spark, sf0001):
     assert_same_rows(a, e, context="merge")
 
 
+def test_merged_rows_need_few_files(spark):
+    """Invented readings of 40 stations: the number of files follows the rows, not the stations."""
+    path = new_run_dir(spark, "merge_files")
+    store_initial(feeds(spark, humidity_log=[sub_daily(k, "1/1/2020 8:00", "40") for k in range(40)]), path)
+    assert read_table(spark, path).count() == 40
+    assert len(read_table(spark, path).inputFiles()) < 20
+
+
 def test_upsert_touches_only_delivered_stations(spark, sf0001):
     f = load_feeds(spark, sf0001, DAILY_FEEDS)
     path = new_run_dir(spark, "merge_scope")
