@@ -274,11 +274,15 @@ def _exact_block(ids, chunk, copies, values, bounds):
         table = np.zeros((len(sizes), min(strip, int(column[-1]) + 1 - start)), np.float32)
         table[who[a:b], column[a:b] - start] = 1
         common += table @ table.T
-    linked = common * (1 + SIMILARITY) >= SIMILARITY * (sizes[:, None] + sizes[None, :]) - 1e-3
-    np.fill_diagonal(linked, False)
-    if chunk.min() != chunk.max():
-        linked &= chunk[:, None] != chunk[None, :]
-    return ids, linked @ copies, ids[roots(linked)]
+    linked, links = np.empty(common.shape, bool), np.empty(len(sizes), np.int64)
+    for start in range(0, len(sizes), 256):  # in strips, since the steps between need many times the memory of their result
+        rows = slice(start, start + 256)
+        linked[rows] = common[rows] * (1 + SIMILARITY) >= SIMILARITY * (sizes[rows, None] + sizes[None, :]) - 1e-3
+        if chunk.min() != chunk.max():
+            linked[rows] &= chunk[rows, None] != chunk[None, :]
+        np.fill_diagonal(linked[rows, start:], False)
+        links[rows] = linked[rows] @ copies
+    return ids, links, ids[roots(linked)]
 
 
 def _compare_families(table: pa.Table, bounds: np.ndarray) -> pa.RecordBatch:
