@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .daily import deal
+
 
 def align_daily(frames: list[DataFrame], keys: list[str], columns: list[str], day: str = "day",
                 labels: dict | None = None) -> DataFrame:
@@ -33,5 +35,5 @@ def align_daily(frames: list[DataFrame], keys: list[str], columns: list[str], da
         return df.withColumns({c: code(c) for c in df.columns if c in lists})
 
     union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(coded, frames))
-    aligned = union.repartition(*keys, day).groupBy(*keys, day).agg(*[F.max(c).alias(c) for c in columns])
+    aligned = deal(union, *keys, day).groupBy(*keys, day).agg(*[F.max(c).alias(c) for c in columns])
     return aligned.select(*keys, day, *[F.get(lists[c], F.col(c)).alias(c) if c in lists else c for c in columns])

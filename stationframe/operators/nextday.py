@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from .daily import deal
+
 
 def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str = "day",
                    keep_open: bool = False) -> DataFrame:
@@ -20,7 +22,7 @@ def next_day_label(df: DataFrame, flag: str, out: str, keys: list[str], day: str
     own = df.select(*keys, day, *carried, F.lit(None).cast(df.schema[flag].dataType).alias("_next"))
     nxt = df.select(*keys, F.date_sub(F.col(day), 1).alias(day),
                     *[F.lit(None).cast(df.schema[c].dataType).alias(c) for c in carried], F.col(flag).alias("_next"))
-    both = own.unionByName(nxt).repartition(*keys, day).groupBy(*keys, day).agg(
+    both = deal(own.unionByName(nxt), *keys, day).groupBy(*keys, day).agg(
         *[F.max(c).alias(c) for c in carried], F.max("_next").alias(out), F.count(F.col(flag)).alias("_own"))
     labelled = F.lit(True) if keep_open else F.col(out).isNotNull()
     return both.where((F.col("_own") > 0) & labelled).select(*keys, day, *carried, out)

@@ -51,8 +51,7 @@ def mode_from_counts(prefix: str = "n_"):
 def wind_features(wind_log: DataFrame, keys=STATION_KEYS, aside: Aside | None = None) -> DataFrame:
     """Most frequent sector of each station-day; ties to the alphabetically first.
 
-    Eight counters per station-day are summed before and after the shuffle, so
-    a busy station sends no raw rows.
+    Eight counters per station-day are summed, so no task holds a day's readings.
     """
     rows = with_unread(wind_rows(wind_log, keys, "ts_text"), ["ts_text"]) if aside else wind_rows(wind_log, keys)
     return per_day(rows, keys, sector_counts(), aside=aside).select(*keys, "day", mode_from_counts().alias("wind_sector"))

@@ -223,6 +223,17 @@ def test_station_windows_are_spread_over_many_tasks(spark):
         assert len(used) == int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def test_days_are_grouped_after_the_shuffle(spark, capsys):
+    """A task that groups the rows it reads would hold nearly every day of its part of the feed."""
+    f = feeds(spark, rain_log=[rain(1, "1/1/2020", "5")], wind_log=[wind(1, "1/1/2020 8:00", "40")])
+    for days in (rain_daily(f["rain_log"]), wind_features(f["wind_log"])):
+        capsys.readouterr()
+        days.explain()
+        above, below = capsys.readouterr().out.split("Exchange", 1)
+        assert "Aggregate" in above and "Aggregate" not in below
+        assert days.count() == 1
+
+
 def test_alignment_deals_rows_out_before_it_aggregates(spark, capsys):
     """Before the shuffle a task holds days of one table only, which are unique already."""
     one, two = (spark.createDataFrame([(1, D(2020, 1, 1), 5)], f"station_id long, day date, {c} int") for c in "ab")
