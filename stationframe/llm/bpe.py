@@ -3,7 +3,8 @@
 A text is cut into words, and a word into bytes.  The word's part boundaries and
 the merge rank of each adjacent pair lie in one contiguous array each.  The
 array is scanned for the lowest rank, that boundary is deleted, and only the
-ranks on either side of it are looked up again.  Long words use a heap instead,
+ranks on either side of it are looked up again.  New words of equal length take
+these steps together, as the rows of one array.  Long words use a heap instead,
 which finds the same merges.
 """
 
@@ -14,6 +15,7 @@ import json
 import os
 import re
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -37,6 +39,8 @@ LATIN_WORDS = re.compile(
 SHORT = 128
 #: Words whose tokens a worker remembers.  Idle workers keep them, about 13 MB each.
 REMEMBERED = 100_000
+#: Characters whose new words are merged together.
+BLOCK_CHARACTERS = 1 << 20
 
 _NONE = 1 << 40
 
@@ -66,28 +70,61 @@ class Vocabulary(dict):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.ranks[ids[left], ids[right]] = len(self.merged)
             self.merged.append(ids[left + right])
-
-    def __missing__(self, word: str) -> bytes:
-        parts = list(map(self.first.__getitem__, word.encode()))
-        tokens = array("i", self.merge(parts) if len(parts) <= SHORT else self.merge_long(parts)).tobytes()
-        if len(parts) <= SHORT:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = tokens
-        return tokens
-
-    def merge(self, parts: list[int]) -> list[int]:
-        rank_of = self.ranks.get
-        ranks = [rank_of(pair, _NONE) for pair in zip(parts, parts[1:])]
-        while ranks and (lowest := min(ranks)) < _NONE:
-            k = ranks.index(lowest)
-            parts[k] = self.merged[lowest]
-            del parts[k + 1], ranks[k]
-            if k < len(ranks):
-                ranks[k] = rank_of((parts[k], parts[k + 1]), _NONE)
-            if k:
-                ranks[k - 1] = rank_of((parts[k - 1], parts[k]), _NONE)
-        return parts
+        # The same as arrays; the last pair stands for none.
+        ordered = sorted((left << 32 | right, rank) for (left, right), rank in self.ranks.items())
+        self.pairs, self.pair_ranks = np.array([*ordered, (-1, _NONE)], np.int64).T.copy()
+        self.first_ids, self.merged_ids = np.array(self.first, np.int32), np.array(self.merged, np.int32)
+        self.byte_ranks = self.rank(self.first_ids[:, None], self.first_ids[None, :])
+
+    def __missing__(self, word: str | int) -> bytes:
+        """Tokens of what is not remembered: a long word, or the id of an added token."""
+        ids = [word] if isinstance(word, int) else self.merge_long(list(map(self.first.__getitem__, word.encode())))
+        return array("i", ids).tobytes()
+
+    def learn(self, words: set[str | int]) -> None:
+        """Remember the tokens of all ``words`` but long ones."""
+        if len(self) >= REMEMBERED:
+            self.clear()
+        by_size: dict[int, tuple[list[str], list[bytes]]] = {}
+        for word in words - self.keys():
+            raw = b"" if isinstance(word, int) else word.encode()
+            if 0 < len(raw) <= SHORT:
+                same = by_size.setdefault(len(raw), ([], []))
+                same[0].append(word)
+                same[1].append(raw)
+        for size, (same, raws) in by_size.items():
+            for rows, parts in self.merge(np.frombuffer(b"".join(raws), np.uint8).reshape(-1, size)):
+                tokens, width = parts.tobytes(), 4 * parts.shape[1]
+                for k, row in enumerate(rows.tolist()):
+                    self[same[row]] = tokens[k * width:(k + 1) * width]
+
+    def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The merge rank of each pair of tokens, ``_NONE`` if they do not merge."""
+        pairs = (left.astype(np.int64) << 32) | right
+        at = np.searchsorted(self.pairs[:-1], pairs)
+        return np.where(self.pairs[at] == pairs, self.pair_ranks[at], _NONE)
+
+    def merge(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Merge words of equal length, given as rows of bytes: rows that end with equally many tokens, and these."""
+        rows, parts, ranks = np.arange(len(words)), self.first_ids[words], self.byte_ranks[words[:, :-1], words[:, 1:]]
+        while len(rows) and ranks.shape[1]:
+            at = ranks.argmin(axis=1)
+            lowest = ranks[np.arange(len(rows)), at]
+            merges = lowest < _NONE
+            if not merges.all():
+                yield rows[~merges], parts[~merges]
+                rows, parts, ranks, at, lowest = (x[merges] for x in (rows, parts, ranks, at, lowest))
+            own, left = np.arange(len(rows)), np.ones(parts.shape, bool)
+            parts[own, at] = self.merged_ids[lowest]
+            left[own, at + 1] = False
+            parts = parts[left].reshape(len(rows), parts.shape[1] - 1)
+            left = np.ones(ranks.shape, bool)
+            left[own, at] = False
+            ranks = ranks[left].reshape(len(rows), ranks.shape[1] - 1)
+            for side in (at - 1, at):
+                k = np.flatnonzero((side >= 0) & (side < ranks.shape[1]))
+                ranks[k, side[k]] = self.rank(parts[k, side[k]], parts[k, side[k] + 1])
+        yield rows, parts
 
     def merge_long(self, parts: list[int]) -> list[int]:
         following, before = [*range(1, len(parts)), -1], [*range(-1, len(parts) - 1)]
@@ -107,8 +144,8 @@ class Vocabulary(dict):
                     heapq.heappush(heap, (r, a))
         return [p for p in parts if p >= 0]
 
-    def encode(self, text: str) -> bytes:
-        """The ids as 32-bit numbers; the added tokens' own spellings stand for those tokens."""
+    def cut(self, text: str) -> list[str | int]:
+        """The words of the text; the added tokens' own spellings stand for the ids of those tokens."""
         try:
             text.encode("latin-1")
             split = LATIN_WORDS.findall
@@ -116,11 +153,16 @@ class Vocabulary(dict):
             split = WORDS.findall
         out, at = [], 0
         for found in self.added_pattern.finditer(text):
-            out += map(self.__getitem__, split(text[at:found.start()]))
-            out.append(np.int32(self.added[found[0]]).tobytes())
+            out += split(text[at:found.start()])
+            out.append(self.added[found[0]])
             at = found.end()
-        out += map(self.__getitem__, split(text[at:] if at else text))
-        return b"".join(out)
+        return out + split(text[at:]) if at else split(text)
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as 32-bit numbers."""
+        cut = list(map(self.cut, texts))
+        self.learn(set().union(*cut))
+        return [b"".join(map(self.__getitem__, words)) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -145,9 +187,14 @@ def read_definition(folder: str | None = None, name: str = VOCABULARY) -> str:
 def encode(text: Column, definition: str) -> Column:
     """Token ids of the whole text, without added start or end tokens; null is empty."""
     def run(texts: pa.Array) -> pa.Array:
-        words, rows = vocabulary(definition), []
+        words, rows, held, size = vocabulary(definition), [], [], 0
         for text in texts:
-            rows.append(words.encode(text.as_py() or ""))
+            held.append(text.as_py() or "")
+            size += len(held[-1])
+            if size > BLOCK_CHARACTERS:
+                rows += words.encode(held)
+                held, size = [], 0
+        rows += words.encode(held)
         offsets = np.concatenate(([0], np.cumsum([len(r) // 4 for r in rows]))).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 

@@ -145,6 +145,18 @@ def test_encoding_matches_the_tokenizers_library(documents, rows):
         assert r.back == (rows[r.doc_id][1] or "")
 
 
+def test_new_words_are_merged_together(monkeypatch):
+    """5,000 made-up words take few steps, each for all words of one length."""
+    tokenizers = pytest.importorskip("tokenizers")
+    definition, steps = bpe.read_definition(), []
+    known, words = tokenizers.Tokenizer.from_str(definition), bpe.Vocabulary(definition)
+    monkeypatch.setattr(words, "rank", lambda *pair: steps.append(pair) or bpe.Vocabulary.rank(words, *pair))
+    text = " ".join("".join(random.Random(k).choices("abcdeinorstß", k=3 + k % 8)) for k in range(5000))
+    ids = np.frombuffer(words.encode([text])[0], np.int32).tolist()
+    assert ids == known.encode(text, add_special_tokens=False).ids
+    assert len(steps) < 500
+
+
 def test_base_scores_follow_word_counts(monkeypatch, documents, rows):
     monkeypatch.setattr(bit_mixing, "FREQUENT", 50)
     texts = {k: [*WORD.findall(lower(t)), None] for k, t, *_ in rows}
