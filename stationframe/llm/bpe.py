@@ -40,7 +40,7 @@ SHORT = 128
 #: Words whose tokens a worker remembers.  Idle workers keep them, about 13 MB each.
 REMEMBERED = 100_000
 #: Characters whose new words are merged together.
-BLOCK_CHARACTERS = 1 << 20
+BLOCK_CHARACTERS = 1 << 18
 
 _NONE = 1 << 40
 
