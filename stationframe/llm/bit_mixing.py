@@ -42,6 +42,7 @@ LEVELS = 257  # of a combined prediction, from -8 to 8 on the logistic scale
 END = 255  # the byte after each text; it never occurs in UTF-8
 _SCALE = 12.0  # of predictions that are stored as bytes
 _PIECE = 1 << 15
+COUNTED = 1 << 17  # bytes of text whose contexts are held while they are counted
 _STEPS = 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
@@ -135,6 +136,18 @@ def count_bytes(texts: DataFrame) -> np.ndarray:
     return counts
 
 
+def add_bits(seen: np.ndarray, texts: pa.Array, codes: Codes) -> None:
+    """Count all bits of ``texts`` in ``seen``: for each predictor, the zeros and the ones that follow each place.
+
+    The counts are changed in place and the texts taken in small pieces, since a task's tables are large as it is.
+    """
+    for _, block in text_blocks(texts, COUNTED):
+        for data, _, context, _ in _slices(block.lowered(), 1 << 15):
+            _, bit, at = bits(codes, data, context, seen.shape[1] // 2)
+            for row, place in zip(seen, at):
+                np.add.at(row, 2 * place + bit, np.int32(1))
+
+
 def _pack(seen: np.ndarray) -> pa.Array:
     """Pairs of counts as small numbers; those of frequent contexts are scaled down together."""
     fits = np.minimum(1, 60_000 / np.maximum(1, seen.max(axis=-1, keepdims=True)))
@@ -151,11 +164,7 @@ def count_bits(work: Workspace, texts: DataFrame, codes: Codes, places: int) ->
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros((PREDICTORS, 2 * places), np.int32)
         for batch in batches:
-            for _, block in text_blocks(batch.column(0)):
-                for data, _, context, _ in _slices(block.lowered(), 1 << 18):
-                    _, bit, at = bits(codes, data, context, places)
-                    for k in range(PREDICTORS):
-                        seen[k] += np.bincount(2 * at[k] + bit, minlength=2 * places)
+            add_bits(seen, batch.column(0), codes)
         for k in range(PREDICTORS):
             pieces = seen[k].reshape(-1, piece, 2)
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pieces)) + k * len(pieces)), pa.array(np.full(len(pieces), TaskContext.get().partitionId())),

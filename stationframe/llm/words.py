@@ -101,8 +101,8 @@ class TextBlock:
         return out
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, TextBlock]]:
-    """The texts (null: empty) in blocks, each with the row it begins at."""
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, TextBlock]]:
+    """The texts (null: empty) in blocks of ``size`` bytes, each with the row it begins at."""
     texts = texts.combine_chunks() if isinstance(texts, pa.ChunkedArray) else texts
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     if not len(texts):
@@ -111,7 +111,7 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, TextBlock]]:
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     row = 0
     while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         end = min(end, row + BLOCK_TEXTS)
         part = np.zeros(offsets[end] - offsets[row] + 8, np.uint8)
         part[:-8] = data[offsets[row]:offsets[end]]

@@ -8,6 +8,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -199,6 +200,24 @@ def test_chances_of_all_next_bytes_add_up_to_one():
     assert math.isclose((10 ** np.add.reduceat(logs, np.cumsum(sizes) - sizes)).sum(), 1)
 
 
+def most_memory(run) -> tuple:
+    """What ``run`` returns, and the most MB it held at once."""
+    tracemalloc.start()
+    try:
+        return run(), tracemalloc.get_traced_memory()[1] / 1e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_bits_holds_little_beside_its_tables():
+    rng = np.random.default_rng(5)
+    texts = pa.array(["".join(map(chr, rng.integers(97, 123, 2_000))) for _ in range(400)])  # letters drawn for the test
+    codes, seen = bit_mixing.byte_codes(np.ones(256)), np.zeros((bit_mixing.PREDICTORS, 1 << 17), np.int32)
+    _, mb = most_memory(lambda: bit_mixing.add_bits(seen, texts, codes))
+    assert (seen.sum(axis=1) == 8 * 400 * 2_001).all()
+    assert mb < 40
+
+
 def test_contexts_hold_only_what_comes_before_in_the_same_text():
     def read(*texts):
         (_, block), = text_blocks(pa.array(texts))
