@@ -41,6 +41,8 @@ SMALL_BUCKET = 64
 BLOCK_ROWS = 2000
 #: Shingles in a block of the exact comparison.
 BLOCK_SHINGLES = 400_000
+#: Texts of a block that are compared with the whole block at a time.
+TALLIED = 512
 #: Share of common sampled shingles from which two texts join a family.
 FAMILY = 0.6
 #: Two texts at the threshold share 0.89 of their samples on average, so their
@@ -267,21 +269,23 @@ def _exact_block(ids, chunk, copies, values, bounds):
     shared = np.bincount(column)[column] > 1 if len(v) else new
     who, column = who[shared], column[shared]
     column = np.cumsum(np.concatenate(([0], column[1:] != column[:-1]))) if len(column) else column
-    common = np.zeros((len(sizes), len(sizes)), np.float32)
-    strip = max(256, 4_000_000 // max(1, len(sizes)))
-    for start in range(0, int(column[-1]) + 1 if len(column) else 0, strip):
-        a, b = np.searchsorted(column, (start, start + strip))
-        table = np.zeros((len(sizes), min(strip, int(column[-1]) + 1 - start)), np.float32)
-        table[who[a:b], column[a:b] - start] = 1
-        common += table @ table.T
-    linked, links = np.empty(common.shape, bool), np.empty(len(sizes), np.int64)
-    for start in range(0, len(sizes), 256):  # in strips, since the steps between need many times the memory of their result
-        rows = slice(start, start + 256)
-        linked[rows] = common[rows] * (1 + SIMILARITY) >= SIMILARITY * (sizes[rows, None] + sizes[None, :]) - 1e-3
-        if chunk.min() != chunk.max():
-            linked[rows] &= chunk[rows, None] != chunk[None, :]
-        np.fill_diagonal(linked[rows, start:], False)
-        links[rows] = linked[rows] @ copies
+    columns = int(column[-1]) + 1 if len(column) else 0
+    strip = max(256, 2_000_000 // max(1, len(sizes)))
+    linked, links = np.empty((len(sizes), len(sizes)), bool), np.empty(len(sizes), np.int64)
+    for top in range(0, len(sizes), TALLIED):  # only some texts' counts of common shingles are held at a time
+        common = np.zeros((min(TALLIED, len(sizes) - top), len(sizes)), np.float32)
+        for first in range(0, columns, strip):
+            a, b = np.searchsorted(column, (first, first + strip))
+            table = np.zeros((len(sizes), min(strip, columns - first)), np.float32)
+            table[who[a:b], column[a:b] - first] = 1
+            common += table[top:top + TALLIED] @ table.T
+        for start in range(top, top + len(common), 128):  # the steps between need many times the memory of their result
+            rows = slice(start, min(start + 128, top + len(common)))
+            linked[rows] = common[start - top:rows.stop - top] * (1 + SIMILARITY) >= SIMILARITY * (sizes[rows, None] + sizes[None, :]) - 1e-3
+            if chunk.min() != chunk.max():
+                linked[rows] &= chunk[rows, None] != chunk[None, :]
+            np.fill_diagonal(linked[rows, start:], False)
+            links[rows] = linked[rows] @ copies
     return ids, links, ids[roots(linked)]
 
 

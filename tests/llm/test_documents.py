@@ -218,6 +218,16 @@ def test_counting_bits_holds_little_beside_its_tables():
     assert mb < 40
 
 
+def test_comparing_a_large_family_holds_few_counts_at_a_time():
+    n, width = 3_000, 40
+    values = np.arange(n * width, dtype=np.uint64).reshape(n, width)
+    values[:, :38] = values[::30, :38].repeat(30, axis=0)  # 30 texts each share 38 of 42 shingles
+    (_, links, root), mb = most_memory(lambda: ngram_join._exact_block(
+        np.arange(n), np.zeros(n, int), np.ones(n, int), values.ravel(), np.arange(n + 1) * width))
+    assert (links == 29).all() and (root == np.arange(n) // 30 * 30).all()
+    assert mb < 60
+
+
 def test_contexts_hold_only_what_comes_before_in_the_same_text():
     def read(*texts):
         (_, block), = text_blocks(pa.array(texts))
