@@ -13,6 +13,7 @@ Contexts are hashed into tables that grow with the corpus, but more slowly: thos
 
 from __future__ import annotations
 
+import functools
 import heapq
 import math
 from collections.abc import Iterator
@@ -31,6 +32,8 @@ from .words import SPACE, TextBlock, mix, text_blocks
 FREQUENT = 200_000
 #: Distinct words a task gathers before it passes them on.
 GATHERED = 600_000
+#: Bytes of text whose distinct words are found together.
+LISTED = 1 << 20
 #: One in so many training texts refines the weights instead of being counted.
 REFINING = 32
 
@@ -42,6 +45,7 @@ LEVELS = 257  # of a combined prediction, from -8 to 8 on the logistic scale
 END = 255  # the byte after each text; it never occurs in UTF-8
 _SCALE = 12.0  # of predictions that are stored as bytes
 _PIECE = 1 << 15
+NEAR = 64  # places beside each other for the first bits after a context, which are so read from memory together
 COUNTED = 1 << 17  # bytes of text whose contexts are held while they are counted
 _STEPS = 24
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -70,7 +74,16 @@ def byte_codes(counts: np.ndarray) -> Codes:
         heapq.heappush(heap, (low[0] + high[0], low[1], low[2] + high[2]))
     sizes = np.array([len(c) for c in codes])
     nodes = np.array([int("1" + c[:k], 2) for c in codes for k in range(len(c))], np.uint64)
-    return Codes(np.cumsum(sizes) - sizes, sizes, np.array([int(b) for c in codes for b in c], np.int64), mix(nodes))
+    nodes = np.where(nodes < NEAR, nodes, mix(nodes) >> np.uint64(1)).astype(np.int64)
+    return Codes(np.cumsum(sizes) - sizes, sizes, np.array([int(b) for c in codes for b in c], np.int64), nodes)
+
+
+@functools.lru_cache(1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``n`` powers of the factor that hashes words, and those of its inverse."""
+    powers = np.ones((2, n), np.uint64)
+    powers[0, 1:], powers[1, 1:] = _ODD, _BACK
+    return tuple(np.cumprod(powers, axis=1))
 
 
 def contexts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -90,28 +103,45 @@ def contexts(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.n
     for k in range(4):  # bytes of the text before do not count
         at = (opens + k)[opens + k <= ends]
         last[at] &= np.uint32((1 << 32) - (1 << (32 - 8 * k)))
-    found = [mix((last >> np.uint32(8 * (4 - k))).astype(np.uint64) + np.uint64(k << 32)) for k in ORDERS]
+    found = np.empty((PREDICTORS, len(data)), np.uint64)
+    for row, k in zip(found, ORDERS):
+        np.right_shift(last, np.uint32(8 * (4 - k)), out=row)
 
     begins = np.concatenate(([True], SPACE[data[:-1]]))  # a word begins after white space
     begins[opens] = True
     at = np.flatnonzero(begins)
     sizes = np.diff(np.append(at, len(data)))
-    power, back = (np.cumprod(np.where(np.arange(len(data)) > 0, x, np.uint64(1))) for x in (_ODD, _BACK))
-    total = np.concatenate((np.zeros(1, np.uint64), np.cumsum((data + np.uint64(1)) * power)))
+    power, back = _powers(1 << len(data).bit_length())
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((data + np.uint64(1)) * power[:len(data)], out=total[1:])
     back = back[at]
     before = np.concatenate((np.zeros(1, np.uint64), ((total[at + sizes] - total[at]) * back)[:-1]))
     before[np.searchsorted(at, opens)] = 0
-    so_far = (total[:-1] - np.repeat(total[at], sizes)) * np.repeat(back, sizes)
-    found += [mix(so_far + np.uint64(7)), mix(np.repeat(mix(before + _ODD), sizes) + so_far)]
-    return data, text, np.stack(found), np.minimum(np.arange(len(data)) - np.repeat(at, sizes), GATES - 1)
+    word = np.repeat(np.arange(len(at)), sizes)
+    so_far = (total[:-1] - total[at].take(word)) * back.take(word)
+    found[-2], found[-1] = so_far, mix(before + _ODD).take(word) + so_far
+    found *= _ODD  # their high bits are places in the tables
+    return data, text, found, np.minimum(np.arange(len(data)) - at.take(word), GATES - 1)
 
 
-def bits(codes: Codes, data: np.ndarray, context: np.ndarray, places: int) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
-    """How many bits each byte's code has, all bits, and their places in every predictor's table."""
-    sizes = codes.sizes[data]
-    at = np.arange(sizes.sum()) + np.repeat(codes.begins[data] - np.cumsum(sizes) + sizes, sizes)
-    shift, nodes = np.uint64(65 - places.bit_length()), codes.nodes[at]
-    return sizes, codes.bits[at], [(((np.repeat(c, sizes) ^ nodes) * _ODD) >> shift).view(np.int64) for c in context]
+def bits(codes: Codes, data: np.ndarray, context: np.ndarray, places: int, paired: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]:
+    """How many bits each byte's code has, the byte of each bit, all bits, and their places in every predictor's table.
+
+    If ``paired``, each place of a table is two: one for zeros and one for ones.
+    """
+    sizes = codes.sizes.take(data)
+    owner = np.repeat(np.arange(len(data)), sizes)
+    at = (codes.begins.take(data) - np.cumsum(sizes) + sizes).take(owner)
+    at += np.arange(len(owner))
+    bit, below, found = codes.bits.take(at), codes.nodes & (places - 1), []
+    rows = (context >> np.uint64(65 - places.bit_length())).view(np.int64)
+    if paired:
+        rows, below = 2 * rows, 2 * below + codes.bits
+    nodes = below.take(at)
+    for row in rows:
+        found.append(row.take(owner))
+        found[-1] ^= nodes
+    return sizes, owner, bit, found
 
 
 def _slices(block: TextBlock, step: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
@@ -142,10 +172,9 @@ def add_bits(seen: np.ndarray, texts: pa.Array, codes: Codes) -> None:
     The counts are changed in place and the texts taken in small pieces, since a task's tables are large as it is.
     """
     for _, block in text_blocks(texts, COUNTED):
-        for data, _, context, _ in _slices(block.lowered(), 1 << 15):
-            _, bit, at = bits(codes, data, context, seen.shape[1] // 2)
-            for row, place in zip(seen, at):
-                np.add.at(row, 2 * place + bit, np.int32(1))
+        for data, _, context, _ in _slices(block.lowered(), 1 << 13):
+            for row, place in zip(seen, bits(codes, data, context, seen.shape[1] // 2, paired=True)[-1]):
+                np.add.at(row, place, np.int32(1))
 
 
 def _pack(seen: np.ndarray) -> pa.Array:
@@ -204,10 +233,12 @@ class Mixer:
 
     def combine(self, data: np.ndarray, context: np.ndarray, gate: np.ndarray) -> tuple[np.ndarray, ...]:
         """Bits of each byte; for each bit itself, its gate, the predictions and the level of their combination."""
-        sizes, bit, at = bits(self.codes, data, context, self.tables.shape[1])
+        sizes, owner, bit, at = bits(self.codes, data, context, self.tables.shape[1])
         inputs = [table.take(k) * np.float32(1 / _SCALE) for table, k in zip(self.tables, at)]
-        score = sum(x * np.repeat(w[gate], sizes) for x, w in zip(inputs, self.weights))
-        return sizes, bit, np.repeat(gate, sizes), inputs, (np.clip(score, -8, 8) * 16 + 128.5).astype(np.int64)
+        gates, score = gate.take(owner), np.zeros(len(owner), np.float32)
+        for x, w in zip(inputs, self.weights):
+            score += x * w.take(gates)
+        return sizes, bit, gates, inputs, (np.clip(score, -8, 8) * 16 + 128.5).astype(np.int64)
 
     def refine(self, block: TextBlock, seen: np.ndarray, rate: float = 0.15, step: int = 1024) -> None:
         """Move the weights after every ``step`` bytes, and add to ``seen`` what followed each level."""
@@ -223,8 +254,12 @@ class Mixer:
         out = np.zeros(block.n)
         for data, text, context, gate in _slices(block, 1 << 13):
             sizes, bit, gates, _, level = self.combine(data, context, gate)
-            logs = np.add.reduceat(self.logs.take(2 * (gates * LEVELS + level) + bit), np.cumsum(sizes) - sizes)
-            out[text[0]:text[-1] + 1] += np.bincount(text - text[0], logs)
+            gates *= LEVELS
+            gates += level
+            gates *= 2
+            gates += bit
+            first = np.flatnonzero(np.diff(text, prepend=-1))
+            out[text[first]] += np.add.reduceat(self.logs.take(gates), (np.cumsum(sizes) - sizes)[first])
         return out
 
 
@@ -270,7 +305,7 @@ def count_words(documents: DataFrame, training: Column) -> DataFrame:
 
         for batch in batches:
             learns = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
-            for row, block in text_blocks(batch.column(0)):
+            for row, block in text_blocks(batch.column(0), LISTED):
                 block = block.lowered()
                 starts, ends, text = block.words()
                 if not len(starts):

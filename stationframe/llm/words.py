@@ -24,7 +24,7 @@ LOWER[65:91] += 32
 
 # Texts are handled this many bytes at a time (or one text, if longer), which
 # bounds the memory of a task whatever the size of its Arrow batches.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BLOCK_TEXTS = 4096
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -35,9 +35,12 @@ _KEEP = np.array([(1 << (8 * k)) - 1 for k in range(8)] + [(1 << 64) - 1], np.ui
 
 def mix(x: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values so that every input bit moves every output bit."""
-    x = (x ^ (x >> np.uint64(30))) * _MUL
-    x = (x ^ (x >> np.uint64(27))) * _MUL2
-    return x ^ (x >> np.uint64(31))
+    x = x ^ (x >> np.uint64(30))
+    x *= _MUL  # in place from here on, on an array of its own
+    x ^= x >> np.uint64(27)
+    x *= _MUL2
+    x ^= x >> np.uint64(31)
+    return x
 
 
 class TextBlock:

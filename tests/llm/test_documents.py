@@ -200,6 +200,17 @@ def test_chances_of_all_next_bytes_add_up_to_one():
     assert math.isclose((10 ** np.add.reduceat(logs, np.cumsum(sizes) - sizes)).sum(), 1)
 
 
+def test_first_bits_after_a_context_lie_beside_each_other():
+    codes, places = bit_mixing.byte_codes(np.ones(256)), 1 << 20
+    context = np.random.default_rng(4).integers(0, 1 << 63, (bit_mixing.PREDICTORS, 256)).astype(np.uint64)
+    context[:] = context[:, :1]
+    sizes, owner, _, at = bit_mixing.bits(codes, np.arange(256, dtype=np.uint8), context, places)
+    first = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner] < 6
+    for place in at:
+        assert len(np.unique(place[first])) == 63 and len(np.unique(place[first] // 64)) == 1
+        assert len(np.unique(place)) == 255 and 0 <= place.min() and place.max() < places
+
+
 def most_memory(run) -> tuple:
     """What ``run`` returns, and the most MB it held at once."""
     tracemalloc.start()
@@ -218,6 +229,14 @@ def test_counting_bits_holds_little_beside_its_tables():
     assert mb < 40
 
 
+def test_signing_many_texts_holds_few_words_at_a_time():
+    rng = np.random.default_rng(6)
+    texts = pa.array([" ".join(map(str, rng.integers(0, 5_000, 400))) for _ in range(2_000)])  # numbers drawn for the test
+    signed, mb = most_memory(lambda: ngram_join.signature(texts))
+    assert signed.field("n").to_pylist() == [396] * 2_000
+    assert mb < 12
+
+
 def test_comparing_a_large_family_holds_few_counts_at_a_time():
     n, width = 3_000, 40
     values = np.arange(n * width, dtype=np.uint64).reshape(n, width)
